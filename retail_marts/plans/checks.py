@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from retail_marts.operators import marts as M
 from retail_marts.operators.ranking import approx_percentile, interpolated_percentile
 from retail_marts.plans.context import Layers
+from retail_marts.plans.sql_common import over
 
 
 def order_grain_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +64,55 @@ def _lifetime_values(layers: Layers) -> DataFrame:
 def order_recency(spark: SparkSession, folder: str, as_of: str = "2025-01-01") -> DataFrame:
     """Age in days of every clean order as of a date."""
     return M.order_recency(Layers(spark, folder).sales_clean, as_of)
+
+
+# Reference SQL over the raw tables, one statement per query, for tests.
+
+ORDER_GRAIN_PROFILE_SQL = """
+WITH per_key AS (SELECT OrderNumber, OrderLineItem, count(*) AS n FROM sales_raw GROUP BY OrderNumber, OrderLineItem),
+per_order AS (SELECT OrderNumber, count(*) AS lines FROM per_key GROUP BY OrderNumber)
+SELECT (SELECT count(*) FROM sales_raw) AS row_count, (SELECT count(*) FROM per_key) AS line_keys,
+       (SELECT count(*) FROM per_order) AS order_count, (SELECT max(lines) FROM per_order) AS max_lines_per_order"""
+
+DUPLICATE_LINE_KEYS_SQL = """
+SELECT OrderNumber AS order_number, OrderLineItem AS order_line_item, count(*) AS row_count,
+       count(DISTINCT _source_file) AS file_count
+FROM sales_raw GROUP BY OrderNumber, OrderLineItem HAVING count(*) > 1"""
+
+ORPHAN_KEYS_SQL = (
+    over("sales_clean", "product_dimension", "customers_clean", "territories_clean")
+    + """SELECT DISTINCT 'product' AS relation, product_id AS key_value FROM sales_clean
+  WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM product_dimension WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'customer', customer_id FROM sales_clean
+  WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers_clean WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'territory', territory_id FROM sales_clean
+  WHERE territory_id IS NULL OR territory_id NOT IN (SELECT territory_id FROM territories_clean WHERE territory_id IS NOT NULL)"""
+)
+
+RECONCILE_REVENUE_SQL = (
+    over("sales_clean", "products_clean", "sales_by_month")
+    + """, t AS (
+  SELECT coalesce((SELECT sum(s.order_quantity * p.price_d) FROM sales_clean s JOIN products_clean p
+                   ON s.product_id = p.product_id), 0) AS silver,
+         coalesce((SELECT sum(revenue_d) FROM sales_by_month), 0) AS gold)
+SELECT CAST(silver AS DOUBLE) AS silver_revenue, CAST(gold AS DOUBLE) AS gold_revenue,
+       CAST(abs(silver - gold) AS DOUBLE) AS difference,
+       CASE WHEN abs(silver - gold) < 0.01 THEN 'PASS' ELSE 'FAIL' END AS status FROM t"""
+)
+
+HIGH_VALUE_CUTOFF_INTERPOLATED_SQL = (
+    over("customer_value")
+    + """SELECT CAST(quantile_cont(lifetime_value, 0.75) AS DOUBLE) AS cutoff,
+       (SELECT count(*) FROM customer_value WHERE lifetime_value >= (SELECT quantile_cont(lifetime_value, 0.75)
+                                                                     FROM customer_value)) AS high_value_customers
+FROM customer_value"""
+)
+
+ORDER_RECENCY_SQL = (
+    over("sales_clean")
+    + """SELECT order_number, max(order_date) AS order_date,
+       CAST(DATE '2025-01-01' - max(order_date) AS INTEGER) AS days_since_order
+FROM sales_clean GROUP BY order_number"""
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.operators import marts as M
 from retail_marts.plans.context import Layers, publish, work_store
+from retail_marts.plans.sql_common import over, pct
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +80,42 @@ def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product scorecard of sales performance and returns."""
     layers = Layers(spark, folder)
     return M.as_output(M.product_scorecard(layers.product_performance, layers.return_by_product))
+
+
+# Reference SQL over the raw tables, one statement per query, for tests.
+
+SALES_BY_MONTH_SQL = (
+    over("sales_by_month")
+    + """SELECT order_year, order_month, order_month_start, revenue, cost, gross_profit, units_sold, order_count,
+       active_customers, gross_margin_pct, average_order_value FROM sales_by_month"""
+)
+
+PRODUCT_PERFORMANCE_SQL = (
+    over("product_performance")
+    + """SELECT product_id, product_name, category_name, subcategory_name, units_sold, order_count, revenue, cost,
+       gross_profit, gross_margin_pct, profit_rank, revenue_rank FROM product_performance"""
+)
+
+CATEGORY_PERFORMANCE_SQL = over("category_performance") + "SELECT * FROM category_performance"
+
+CUSTOMER_VALUE_SQL = (
+    over("customer_value")
+    + """SELECT customer_id, order_count, units_purchased, lifetime_value, last_order_date, full_name, gender,
+       annual_income, occupation, education_level, customer_segment, lifetime_value_rank FROM customer_value"""
+)
+
+CUSTOMER_SEGMENTS_SQL = over("customer_segments") + "SELECT * FROM customer_segments"
+
+TERRITORY_PERFORMANCE_SQL = over("territory_performance") + "SELECT * FROM territory_performance"
+
+RETURN_BY_PRODUCT_SQL = over("return_by_product") + "SELECT * FROM return_by_product"
+
+RETURN_BY_CATEGORY_SQL = over("return_by_category") + "SELECT * FROM return_by_category"
+
+PRODUCT_SCORECARD_SQL = (
+    over("product_performance", "return_by_product")
+    + f"""SELECT p.product_id, p.product_name, p.category_name, p.units_sold, p.order_count AS orders, p.revenue,
+       p.gross_profit, coalesce(r.returned_units, 0) AS returned_units,
+       {pct('coalesce(r.returned_units, 0)', 'p.units_sold')} AS return_rate_pct, p.gross_margin_pct
+FROM product_performance p LEFT JOIN return_by_product r ON p.product_id IS NOT DISTINCT FROM r.product_id"""
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_marts.operators import marts as M
 from retail_marts.operators import reports as R
 from retail_marts.plans.context import Layers
+from retail_marts.plans.sql_common import over, pct
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +86,133 @@ def orders_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
 def headline_ratios(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     return R.headline_ratios(layers.sales_by_month, layers.return_by_product)
+
+
+# Reference SQL over the raw tables, one statement per query, for tests.
+
+EXECUTIVE_KPIS_SQL = (
+    over("sales_by_month")
+    + """SELECT CAST(sum(revenue_d) AS DOUBLE) AS total_revenue, CAST(sum(order_count) AS BIGINT) AS total_orders,
+       CAST(sum(units_sold) AS BIGINT) AS total_units,
+       CAST(sum(CAST(gross_profit AS DECIMAL(38,2))) AS DOUBLE) AS total_gross_profit
+FROM sales_by_month"""
+)
+
+MONTHLY_TREND_SQL = (
+    over("sales_by_month")
+    + """SELECT order_month_start, revenue, gross_profit, order_count, active_customers, gross_margin_pct
+FROM sales_by_month ORDER BY order_month_start"""
+)
+
+CATEGORY_REVENUE_SQL = (
+    over("category_performance")
+    + "SELECT * FROM category_performance ORDER BY revenue DESC NULLS LAST, category_name ASC NULLS LAST"
+)
+
+TERRITORY_RANKING_SQL = (
+    over("territory_performance")
+    + """SELECT territory_id, region, country, continent, revenue, units_sold, order_count, return_rate, revenue_rank
+FROM territory_performance ORDER BY revenue_rank ASC NULLS LAST, territory_id ASC NULLS LAST LIMIT 10"""
+)
+
+TOP_PRODUCTS_BY_PROFIT_SQL = (
+    over("product_performance")
+    + """SELECT product_id, product_name, category_name, subcategory_name, revenue, gross_profit, gross_margin_pct
+FROM product_performance ORDER BY gross_profit DESC NULLS LAST, product_id ASC NULLS LAST LIMIT 20"""
+)
+
+PRODUCT_DETAIL_SQL = (
+    over("product_performance")
+    + """SELECT product_id, product_name, category_name, subcategory_name, units_sold, order_count, revenue,
+       gross_profit, gross_margin_pct, profit_rank
+FROM product_performance ORDER BY profit_rank ASC NULLS LAST, product_id ASC NULLS LAST LIMIT 100"""
+)
+
+SEGMENT_VALUE_SQL = (
+    over("customer_segments")
+    + "SELECT * FROM customer_segments ORDER BY revenue DESC NULLS LAST, customer_segment ASC NULLS LAST"
+)
+
+TOP_CUSTOMERS_SQL = (
+    over("customer_value")
+    + """SELECT customer_id, full_name, customer_segment, order_count, units_purchased, lifetime_value,
+       last_order_date, occupation
+FROM customer_value ORDER BY lifetime_value DESC NULLS LAST, customer_id ASC NULLS LAST LIMIT 100"""
+)
+
+RETURN_HOTSPOTS_SQL = (
+    over("return_by_product")
+    + """SELECT product_id, product_name, category_name, subcategory_name, sold_units, returned_units, return_rate_pct
+FROM return_by_product ORDER BY return_rate_pct DESC NULLS LAST, product_id ASC NULLS LAST LIMIT 20"""
+)
+
+RETURN_RATE_RANKING_SQL = (
+    over("return_by_category")
+    + """SELECT * FROM return_by_category
+ORDER BY return_rate_pct DESC NULLS LAST, category_name ASC NULLS LAST, subcategory_name ASC NULLS LAST"""
+)
+
+PRODUCT_RETURN_DETAIL_SQL = (
+    over("return_by_product")
+    + """SELECT product_id, product_name, sold_units, returned_units, return_rate_pct
+FROM return_by_product ORDER BY sold_units DESC NULLS LAST, product_id ASC NULLS LAST LIMIT 30"""
+)
+
+CUSTOMER_KPIS_SQL = (
+    over("customer_value")
+    + """SELECT count(*) AS total_customers,
+       count(*) FILTER (WHERE customer_segment = 'High Value') AS high_value_customers,
+       count(*) FILTER (WHERE customer_segment = 'Repeat') AS repeat_customers,
+       count(*) FILTER (WHERE customer_segment = 'Standard') AS standard_customers,
+       CAST(sum(lifetime_value_d) AS DOUBLE) AS customer_revenue,
+       CAST(sum(lifetime_value_d) AS DOUBLE) / count(lifetime_value_d) AS average_customer_value
+FROM customer_value"""
+)
+
+PRODUCT_KPIS_SQL = (
+    over("product_performance", "products_clean")
+    + """SELECT count(*) AS total_products, (SELECT count(DISTINCT product_id) FROM products_clean) AS catalog_products,
+       CAST(sum(revenue_d) AS DOUBLE) AS product_revenue, CAST(sum(gross_profit_d) AS DOUBLE) AS product_gross_profit,
+       avg(gross_margin_pct) AS average_product_margin
+FROM product_performance"""
+)
+
+ORDERS_BY_CATEGORY_SQL = (
+    over("category_performance")
+    + """SELECT category_name, units_sold AS total_orders FROM category_performance
+ORDER BY total_orders DESC NULLS LAST, category_name ASC NULLS LAST"""
+)
+
+ORDERS_BY_SUBCATEGORY_SQL = (
+    over("product_performance")
+    + """SELECT subcategory_name, CAST(sum(units_sold) AS BIGINT) AS total_orders, CAST(sum(revenue_d) AS DOUBLE) AS revenue
+FROM product_performance GROUP BY subcategory_name
+ORDER BY total_orders DESC NULLS LAST, subcategory_name ASC NULLS LAST LIMIT 20"""
+)
+
+ORDERS_BY_GENDER_SQL = (
+    over("customer_value")
+    + """SELECT coalesce(gender, 'Unknown') AS gender, CAST(sum(order_count) AS BIGINT) AS total_orders
+FROM customer_value GROUP BY 1 ORDER BY total_orders DESC, gender ASC"""
+)
+
+ORDERS_BY_INCOME_BAND_SQL = (
+    over("customer_value")
+    + """SELECT CASE WHEN annual_income < 50000 THEN 'Low' WHEN annual_income < 100000 THEN 'Average' ELSE 'High' END
+         AS income_band, CAST(sum(order_count) AS BIGINT) AS total_orders
+FROM customer_value GROUP BY 1 ORDER BY total_orders DESC, income_band ASC"""
+)
+
+ORDERS_BY_OCCUPATION_SQL = (
+    over("customer_value")
+    + """SELECT coalesce(occupation, 'Unknown') AS occupation, CAST(sum(order_count) AS BIGINT) AS total_orders
+FROM customer_value GROUP BY 1 ORDER BY total_orders DESC, occupation ASC"""
+)
+
+HEADLINE_RATIOS_SQL = (
+    over("sales_by_month", "return_by_product")
+    + f"""SELECT {pct('(SELECT sum(revenue_d) FROM sales_by_month)', '(SELECT sum(order_count) FROM sales_by_month)', 1)}
+         AS average_order_value,
+       {pct('(SELECT sum(returned_units) FROM return_by_product)', '(SELECT sum(sold_units) FROM return_by_product)')}
+         AS return_rate_pct"""
+)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_marts.operators import conform as C
 from retail_marts.operators import marts as M
 from retail_marts.plans.context import Layers, publish, work_store
+from retail_marts.plans.sql_common import mask_email as _sql_mask_email
+from retail_marts.plans.sql_common import over as _over
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +82,46 @@ def customers_safe_view(spark: SparkSession, folder: str, privileged: bool = Fal
     """Customers with contact data masked unless the reader is privileged."""
     layers = Layers(spark, folder)
     return C.customers_safe_view(layers.raw("customers_raw"), privileged)
+
+
+# Reference SQL over the raw tables, one statement per query, for tests.
+
+CLEAN_SALES_SQL = _over("sales_clean") + "SELECT * FROM sales_clean"
+
+CLEAN_CUSTOMERS_SQL = _over("customers_clean") + "SELECT * FROM customers_clean"
+
+CLEAN_PRODUCTS_SQL = (
+    _over("products_clean")
+    + """SELECT product_id, product_subcategory_id, product_sku, product_name, model_name, product_description,
+       product_color, product_size, CAST(cost_d AS DOUBLE) AS product_cost, CAST(price_d AS DOUBLE) AS product_price
+FROM products_clean"""
+)
+
+CLEAN_CATEGORIES_SQL = "SELECT ProductCategoryKey AS product_category_id, CategoryName AS category_name FROM categories_raw"
+
+CLEAN_SUBCATEGORIES_SQL = """SELECT ProductSubcategoryKey AS product_subcategory_id, SubcategoryName AS subcategory_name,
+       ProductCategoryKey AS product_category_id FROM subcategories_raw"""
+
+PRODUCT_DIMENSION_SQL = _over("product_dimension") + "SELECT * FROM product_dimension"
+
+CLEAN_TERRITORIES_SQL = _over("territories_clean") + "SELECT * FROM territories_clean"
+
+CLEAN_RETURNS_SQL = _over("returns_clean") + "SELECT * FROM returns_clean"
+
+SALES_LINE_VALUES_SQL = (
+    _over("lines")
+    + """SELECT order_number, order_line_item, order_date, product_id, customer_id, territory_id, order_quantity,
+       CAST(revenue AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS cost, CAST(gross_profit AS DOUBLE) AS gross_profit
+FROM lines"""
+)
+
+CUSTOMERS_SAFE_VIEW_SQL = (
+    _over("customers_clean").replace("customers_clean AS (", "customers_unused AS (")
+    + f"""SELECT CustomerKey AS customer_id,
+       array_to_string(list_transform(string_split(lower(concat_ws(' ', Prefix, FirstName, LastName)), ' '),
+                       lambda w: upper(w[1]) || w[2:]), ' ') AS full_name,
+       {_sql_mask_email('EmailAddress')} AS email_address,
+       CASE WHEN length(EmailAddress) > 4 THEN repeat('*', length(EmailAddress) - 4) || right(EmailAddress, 4)
+            ELSE EmailAddress END AS email_tail
+FROM customers_ranked WHERE rn = 1"""
+)

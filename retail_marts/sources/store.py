@@ -123,7 +123,11 @@ class TableStore:
             target_keys = self.read(layer, name).select(*[F.col(k).alias(f"_t_{k}") for k in keys])
             cond = [df[k].eqNullSafe(target_keys[f"_t_{k}"]) for k in keys]
             rows = df.join(target_keys, cond, "left_anti")
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.append_rows(rows, layer, name)
+
+    def append_rows(self, df: DataFrame, layer: str, name: str) -> int:
+        """Append rows as they are; nothing is written when there are none."""
+        rows = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n = rows.count()
             if n:
