@@ -24,13 +24,19 @@ def filter_valid_rows(df: DataFrame, date_col: str, qty_col: str) -> DataFrame:
     return df.where(F.col(date_col).isNotNull() & (F.col(qty_col) >= 1))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], partitioned: bool = False) -> DataFrame:
     """The first row per key under ``order``; NULL keys group together.
 
     ``order`` must be a total order within a key for a repeatable result.
-    Spark plans ``row_number() == 1`` with a partial group limit before the
-    shuffle, so each task ships at most one row per key.
+    Rows are hash-partitioned on the key first (skipped when the caller has
+    already done so on the same keys), and the window then sorts each
+    partition once. Without the explicit partitioning Spark would also sort
+    every input split for a partial group limit, which costs a full extra
+    sort when the copies of a key arrive in different files, as re-sent and
+    restated lines do.
     """
+    if not partitioned:
+        df = df.repartition(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
