@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from retail_marts.operators import marts as M
-from retail_marts.operators.ranking import approx_percentile, interpolated_percentile
+from retail_marts.operators.ranking import approx_percentile, interpolated_percentile, nearest_rank_percentile
+from retail_marts.operators.relational import materialize
 from retail_marts.plans.context import Layers
 from retail_marts.plans.sql_common import over
 
@@ -42,10 +43,25 @@ def high_value_cutoff(spark: SparkSession, folder: str, p: float = 0.75) -> Data
     return approx_percentile(_lifetime_values(layers), "lifetime_value", p)
 
 
+def high_value_cutoff_exact(spark: SparkSession, folder: str, p: float = 0.75) -> DataFrame:
+    """Exact nearest-rank p-percentile of lifetime value and the customers at or above it.
+
+    This is the cutoff the customer value mart uses for its High Value segment.
+    """
+    layers = Layers(spark, folder)
+    values = materialize(_lifetime_values(layers))
+    cutoff, n = nearest_rank_percentile(values, "lifetime_value", p)
+    count = 0 if cutoff is None else values.where(F.col("lifetime_value") >= cutoff).count()
+    schema = StructType(
+        [StructField("cutoff", DoubleType()), StructField("customers", LongType()), StructField("high_value_customers", LongType())]
+    )
+    return spark.createDataFrame([(None if cutoff is None else float(cutoff), n, count)], schema)
+
+
 def high_value_cutoff_interpolated(spark: SparkSession, folder: str, p: float = 0.75) -> DataFrame:
     """Interpolated p-percentile of lifetime value and the customers at or above it."""
     layers = Layers(spark, folder)
-    values = _lifetime_values(layers)
+    values = materialize(_lifetime_values(layers))
     cutoff, n = interpolated_percentile(values, "lifetime_value", p)
     count = 0 if cutoff is None else values.where(F.col("lifetime_value") >= cutoff).count()
     schema = StructType([StructField("cutoff", DoubleType()), StructField("high_value_customers", LongType())])
@@ -110,6 +126,13 @@ HIGH_VALUE_CUTOFF_INTERPOLATED_SQL = (
 FROM customer_value"""
 )
 
+HIGH_VALUE_CUTOFF_EXACT_SQL = (
+    over("customer_value")
+    + """SELECT CAST((SELECT cutoff FROM cv_cutoff) AS DOUBLE) AS cutoff,
+       (SELECT count(lifetime_value) FROM customer_value) AS customers,
+       (SELECT count(*) FROM customer_value WHERE lifetime_value_d >= (SELECT cutoff FROM cv_cutoff)) AS high_value_customers"""
+)
+
 ORDER_RECENCY_SQL = (
     over("sales_clean")
     + """SELECT order_number, max(order_date) AS order_date,

@@ -42,6 +42,7 @@ CASES = {
     "orphan_keys": (checks.orphan_keys, checks.ORPHAN_KEYS_SQL),
     "reconcile_revenue": (checks.reconcile_revenue, checks.RECONCILE_REVENUE_SQL),
     "high_value_cutoff_interpolated": (checks.high_value_cutoff_interpolated, checks.HIGH_VALUE_CUTOFF_INTERPOLATED_SQL),
+    "high_value_cutoff_exact": (checks.high_value_cutoff_exact, checks.HIGH_VALUE_CUTOFF_EXACT_SQL),
     "order_recency": (checks.order_recency, checks.ORDER_RECENCY_SQL),
     "executive_kpis": (reports.executive_kpis, reports.EXECUTIVE_KPIS_SQL),
     "monthly_trend": (reports.monthly_trend, reports.MONTHLY_TREND_SQL),
