@@ -54,9 +54,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     valid order date or a quantity below 1: an older row never stands in for
     an invalid restatement, and a quantity of 0 withdraws the line.
     """
-    # Partition on the line key before parsing: the dates are then parsed
-    # after the shuffle, in parallel, and the window needs no second exchange.
-    typed = raw.repartition("OrderNumber", "OrderLineItem").select(
+    typed = raw.select(
         F.col("OrderNumber").alias("order_number"),
         F.col("OrderLineItem").cast("long").alias("order_line_item"),
         parse_date("OrderDate").alias("order_date"),
@@ -80,7 +78,6 @@ def clean_sales(raw: DataFrame) -> DataFrame:
             F.col("territory_id").asc_nulls_last(),
             F.col("_order_date_text").asc_nulls_last(),
         ],
-        partitioned=True,
     )
     valid = filter_valid_rows(latest, "order_date", "order_quantity")
     return valid.select(

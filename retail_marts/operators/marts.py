@@ -221,7 +221,8 @@ def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75
         round_half_up(F.sum("revenue").cast(MONEY), 2).cast(MONEY).alias("lifetime_value"),
         F.max("order_date").alias("last_order_date"),
     )
-    g = materialize(enrich(g, customers, "customer_id", CUSTOMER_ATTRIBUTES, "customer_id"))
+    # Customers grow with the business: join on measured sizes, no count up front.
+    g = materialize(enrich(g, customers, "customer_id", CUSTOMER_ATTRIBUTES, "customer_id", max_broadcast_rows=None))
     cutoff, _ = nearest_rank_percentile(g, "lifetime_value", p)
     cutoff_col = F.lit(cutoff).cast(MONEY) if cutoff is not None else F.lit(None).cast(MONEY)
     segmented = g.select(

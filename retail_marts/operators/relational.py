@@ -24,19 +24,15 @@ def filter_valid_rows(df: DataFrame, date_col: str, qty_col: str) -> DataFrame:
     return df.where(F.col(date_col).isNotNull() & (F.col(qty_col) >= 1))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], partitioned: bool = False) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row per key under ``order``; NULL keys group together.
 
     ``order`` must be a total order within a key for a repeatable result.
-    Rows are hash-partitioned on the key first (skipped when the caller has
-    already done so on the same keys), and the window then sorts each
-    partition once. Without the explicit partitioning Spark would also sort
-    every input split for a partial group limit, which costs a full extra
-    sort when the copies of a key arrive in different files, as re-sent and
-    restated lines do.
+    Spark plans ``row_number() == 1`` with a partial group limit on every
+    input split before the shuffle, so each task ships at most one row per
+    key: a key with a huge group of copies reaches its reducer as one row per
+    task, not as the whole group.
     """
-    if not partitioned:
-        df = df.repartition(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -59,24 +55,37 @@ def fill_nulls(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its measured row count is within ``max_rows``.
 
-    Dimensions grow with the business; above the limit the join falls back
-    to a shuffle join that adaptive execution can still re-plan at run time.
+    Dimensions grow with the business; above the limit, or with
+    ``max_rows=None``, no hint is given and the join is planned on measured
+    sizes: adaptive execution turns it into a broadcast join only if the
+    dimension's shuffle output is small, and splits skewed partitions.
     """
+    if max_rows is None:
+        return df
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def enrich(facts: DataFrame, dim: DataFrame, key: str, cols: list[str], dim_key: str | None = None) -> DataFrame:
+def enrich(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    cols: list[str],
+    dim_key: str | None = None,
+    max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """Left-join dimension attributes onto already aggregated rows.
 
     The dimension is expected to be unique on its key, so no row fans out.
-    A NULL fact key finds no match and keeps NULL attributes.
+    A NULL fact key finds no match and keeps NULL attributes. Pass
+    ``max_broadcast_rows=None`` for a dimension as large as the facts, so it
+    is not counted up front.
     """
     dim_key = dim_key or key
     side = dim.select(F.col(dim_key).alias("_dim_key"), *cols)
-    joined = facts.join(broadcast_if_small(side), facts[key] == F.col("_dim_key"), "left")
+    joined = facts.join(broadcast_if_small(side, max_broadcast_rows), facts[key] == F.col("_dim_key"), "left")
     return joined.drop("_dim_key")
 
 

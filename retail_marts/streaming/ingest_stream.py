@@ -14,7 +14,7 @@ because its rows are then already in the table under the same file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,10 +58,20 @@ def read_sales_stream(
 
 
 def first_landing_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose landing time is the earliest of their key within the batch."""
-    w = Window.partitionBy(*keys)
-    earliest = F.min("_ingestion_timestamp").over(w)
-    return batch.withColumn("_first", earliest).where(F.col("_ingestion_timestamp") == F.col("_first")).drop("_first")
+    """Rows whose landing time is the earliest of their key within the batch.
+
+    The earliest time per key is an aggregate, combined on each task before
+    its shuffle, then joined back null-safely on the key; a key with very
+    many rows is split by adaptive execution's skew handling, not sorted in
+    one task.
+    """
+    firsts = batch.groupBy(*[F.col(k).alias(f"_f_{k}") for k in keys]).agg(
+        F.min("_ingestion_timestamp").alias("_f_ts")
+    )
+    cond = [batch[k].eqNullSafe(firsts[f"_f_{k}"]) for k in keys] + [
+        batch["_ingestion_timestamp"] == firsts["_f_ts"]
+    ]
+    return batch.join(firsts, cond, "left_semi")
 
 
 def append_first_landings(batch: DataFrame, store: TableStore, keys: list[str]) -> int:
