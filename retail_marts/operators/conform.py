@@ -23,6 +23,7 @@ from retail_marts.operators.relational import (
     broadcast_if_small,
     dedup_by_key,
     filter_valid_rows,
+    has_few_splits,
     latest_per_key,
 )
 
@@ -54,6 +55,12 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     valid order date or a quantity below 1: an older row never stands in for
     an invalid restatement, and a quantity of 0 withdraws the line.
     """
+    # A small input read in few splits (one large row group, say) would run
+    # the partial group limit in a handful of tasks: spread it by line key
+    # first, which is safe because few splits bound its size. Large inputs
+    # keep the partial group limit, which guards against hot keys.
+    if has_few_splits(raw):
+        raw = raw.repartition("OrderNumber", "OrderLineItem")
     typed = raw.select(
         F.col("OrderNumber").alias("order_number"),
         F.col("OrderLineItem").cast("long").alias("order_line_item"),

@@ -24,6 +24,15 @@ def filter_valid_rows(df: DataFrame, date_col: str, qty_col: str) -> DataFrame:
     return df.where(F.col(date_col).isNotNull() & (F.col(qty_col) >= 1))
 
 
+def has_few_splits(df: DataFrame) -> bool:
+    """True when ``df`` is read in fewer splits than the cluster runs tasks at once.
+
+    Splits are capped in size (a file block or a Parquet row group), so an
+    input with few splits is small.
+    """
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row per key under ``order``; NULL keys group together.
 
@@ -31,7 +40,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     Spark plans ``row_number() == 1`` with a partial group limit on every
     input split before the shuffle, so each task ships at most one row per
     key: a key with a huge group of copies reaches its reducer as one row per
-    task, not as the whole group.
+    task, not as the whole group. When ``df`` is already hash-partitioned
+    on the keys, the window reuses that partitioning and adds no shuffle.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

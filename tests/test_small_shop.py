@@ -75,3 +75,27 @@ def test_reports_on_the_shop(layers):
     assert (ratios.average_order_value, ratios.return_rate_pct) == (74.0, 15.38)
     top = [r.product_id for r in R.top_products_by_profit(M.as_output(layers.product_performance), k=2).collect()]
     assert top == [1, 2]
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_dedup_plan_depends_on_input_splits(spark):
+    from retail_marts.operators.conform import clean_sales
+    from tests.shop import sales_raw
+
+    raw = sales_raw(spark)
+    parallel = spark.sparkContext.defaultParallelism
+    # Many splits: Spark's partial group limit runs on every split before the shuffle.
+    many = _plan(clean_sales(raw.repartition(parallel * 2)))
+    assert "WindowGroupLimit" in many and "Partial" in many
+    # Few splits: the input is spread by line key once, and the window reuses it.
+    few = _plan(clean_sales(raw.coalesce(1)))
+    assert "Partial" not in few and few.count("Exchange hashpartitioning(OrderNumber") == 1
