@@ -124,3 +124,14 @@ def test_unpack_json_field_by_field(spark):
         (None, None, None, None),
         ("5/5/2021 café", 1, 9, 3),
     ]
+
+
+def test_sql_functions_match_column_functions(spark):
+    from retail_marts.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    row = spark.sql(
+        "SELECT mask_string('abcdefg', 4) AS a, mask_string('abc', 4) AS b, mask_email('a@b@c') AS c, "
+        "mask_email('nope') AS d, parse_source_date('2/29/2020') AS e, parse_source_date('2/30/2020') AS f"
+    ).first()
+    assert (row.a, row.b, row.c, row.d, row.e.isoformat(), row.f) == ("***defg", "abc", "***@b@c", "***@", "2020-02-29", None)

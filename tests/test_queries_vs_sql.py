@@ -112,3 +112,17 @@ def test_query_equals_reference_sql(spark, duck, sf_small, name):
                 assert a == pytest.approx(b, rel=1e-9, abs=1e-6), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def test_approximate_cutoff_is_within_rank_error(spark, duck, sf_small):
+    values = sorted(
+        r[0]
+        for r in duck.sql(f"SELECT lifetime_value FROM ({gold.CUSTOMER_VALUE_SQL})").fetchall()
+        if r[0] is not None
+    )
+    row = checks.high_value_cutoff(spark, sf_small).first()
+    n = len(values)
+    assert row.customers == n
+    target = math.ceil(0.75 * n)
+    positions = [i + 1 for i, v in enumerate(values) if v == row.cutoff]
+    assert any(abs(p - target) <= 1e-4 * n for p in positions)
