@@ -43,7 +43,8 @@ def as_output(df: DataFrame) -> DataFrame:
 
 
 def _money_sum(col: str):
-    return round_half_up(F.sum(F.col(col)).cast(MONEY), 2).cast(MONEY).alias(col)
+    """Exact sum of a money column; doubles holding whole cents convert exactly."""
+    return round_half_up(F.sum(F.col(col).cast(MONEY)).cast(MONEY), 2).cast(MONEY).alias(col)
 
 
 # --- line values --------------------------------------------------------------
@@ -245,7 +246,7 @@ def customer_segments_exact(customers: DataFrame) -> DataFrame:
     """Per segment present: customers, total and mean lifetime value (NULL skipped)."""
     g = customers.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        F.sum("lifetime_value").cast(MONEY).alias("_sum"),
+        F.sum(F.col("lifetime_value").cast(MONEY)).cast(MONEY).alias("_sum"),
         F.count("lifetime_value").alias("_n"),
     )
     return g.select(

@@ -33,7 +33,7 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Silver line revenue against the monthly mart's total."""
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=("sales_clean",))
     return M.reconcile_revenue(layers.sales_clean, layers.products_clean, layers.sales_by_month)
 
 

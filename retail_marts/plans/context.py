@@ -83,13 +83,26 @@ class Layers:
 
     ``raw`` maps raw table names to DataFrames; missing ones are read from
     ``folder``. Each derived DataFrame is built once per instance, so the
-    marts of one job share their silver inputs.
+    marts of one job share their silver inputs. Names in ``reuse``
+    (``sales_clean``, ``lines``, ``return_by_product``) are checkpointed when
+    first built, for jobs that read them in several actions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, raw: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        raw: dict[str, DataFrame] | None = None,
+        reuse: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self._raw = dict(raw or {})
+        self._reuse = set(reuse)
+
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` when the caller said ``name`` is read by several actions."""
+        return materialize(df) if name in self._reuse else df
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -101,7 +114,7 @@ class Layers:
     # silver
     @cached_property
     def sales_clean(self) -> DataFrame:
-        return C.clean_sales(self.raw("sales_raw"))
+        return self._kept("sales_clean", C.clean_sales(self.raw("sales_raw")))
 
     @cached_property
     def customers_clean(self) -> DataFrame:
@@ -133,7 +146,7 @@ class Layers:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return M.sales_line_values(self.sales_clean, self.products_clean)
+        return self._kept("lines", M.sales_line_values(self.sales_clean, self.products_clean))
 
     # gold, exact decimals
     @cached_property
@@ -162,7 +175,9 @@ class Layers:
 
     @cached_property
     def return_by_product(self) -> DataFrame:
-        return M.return_by_product(self.sales_clean, self.returns_clean, self.product_dimension)
+        return self._kept(
+            "return_by_product", M.return_by_product(self.sales_clean, self.returns_clean, self.product_dimension)
+        )
 
     @cached_property
     def return_by_category(self) -> DataFrame:

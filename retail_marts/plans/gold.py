@@ -29,7 +29,7 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     mart = publish(
         store, M.as_output(layers.product_performance), "gold", "product_performance", M.product_performance_checks
     )
-    publish(store, M.as_output(layers.category_performance), "gold", "category_performance", keep_schema=True)
+    publish(store, M.as_output(M.category_performance_exact(mart)), "gold", "category_performance", keep_schema=True)
     return mart
 
 
@@ -44,7 +44,7 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     store = work_store(spark, "customer_value")
     mart = publish(store, M.as_output(layers.customer_value), "gold", "customer_value", M.customer_value_checks)
-    publish(store, M.as_output(layers.customer_segments), "gold", "customer_segments", keep_schema=True)
+    publish(store, M.as_output(M.customer_segments_exact(mart)), "gold", "customer_segments", keep_schema=True)
     return mart
 
 
@@ -66,7 +66,7 @@ def return_by_product(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     store = work_store(spark, "return_by_product")
     mart = publish(store, layers.return_by_product, "gold", "return_by_product", M.return_by_product_checks)
-    publish(store, layers.return_by_category, "gold", "return_by_category", keep_schema=True)
+    publish(store, M.return_by_category(mart), "gold", "return_by_category", keep_schema=True)
     return mart
 
 
@@ -78,7 +78,7 @@ def return_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product scorecard of sales performance and returns."""
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=("sales_clean",))
     return M.as_output(M.product_scorecard(layers.product_performance, layers.return_by_product))
 
 

@@ -18,6 +18,9 @@ deduplication of the raw sales.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.operators import conform as C
@@ -36,31 +39,52 @@ DERIVED_GOLD = {
 }
 STAGING = "gold_staging"
 
+# Independent steps of one phase run as concurrent Spark jobs, so small
+# tables do not leave the cluster idle while they run one after another.
+CONCURRENT_JOBS = 8
+
+
+def run_concurrently(steps: dict[str, Callable[[], object]], workers: int = CONCURRENT_JOBS) -> dict[str, object]:
+    """Run independent steps from a thread pool; each may submit Spark jobs.
+
+    Spark schedules jobs from several threads of one application side by
+    side. The first failure is raised after every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def land_bronze(spark: SparkSession, sources: dict[str, tuple[str, str | None]], store: TableStore) -> dict[str, DataFrame]:
-    """Run the seven landing jobs; ``sources`` maps source name to (path, format)."""
-    out = {}
-    for name, job in I.INGEST_JOBS.items():
+    """Run the seven landing jobs concurrently; ``sources`` maps source name to (path, format)."""
+
+    def step(name):
+        job = I.INGEST_JOBS[name]
         path, fmt = sources[name]
-        out[name] = job(spark, path, store, fmt)
-    return out
+        return lambda: job(spark, path, store, fmt)
+
+    return run_concurrently({name: step(name) for name in I.INGEST_JOBS})
 
 
 def build_silver(layers: Layers, store: TableStore) -> dict[str, DataFrame]:
-    """Write the silver tables, each after its own assertions; return them as written."""
-    return {
-        "customers_clean": publish(store, layers.customers_clean, "silver", "customers_clean", C.customers_clean_checks),
-        "sales_clean": publish(store, layers.sales_clean, "silver", "sales_clean", C.sales_clean_checks),
-        "products_clean": publish(store, layers.products_clean, "silver", "products_clean", C.products_clean_checks),
-        "categories_clean": publish(store, layers.categories_clean, "silver", "categories_clean", keep_schema=True),
-        "subcategories_clean": publish(
-            store, layers.subcategories_clean, "silver", "subcategories_clean", keep_schema=True
-        ),
-        "product_dimension": publish(store, layers.product_dimension, "silver", "product_dimension"),
-        "territories_clean": publish(store, layers.territories_clean, "silver", "territories_clean", C.territories_clean_checks),
-        "returns_clean": publish(store, layers.returns_clean, "silver", "returns_clean", C.returns_clean_checks),
+    """Write the silver tables concurrently, each after its own assertions; return them as written."""
+    specs = {
+        "customers_clean": (layers.customers_clean, C.customers_clean_checks, False),
+        "sales_clean": (layers.sales_clean, C.sales_clean_checks, False),
+        "products_clean": (layers.products_clean, C.products_clean_checks, False),
+        "categories_clean": (layers.categories_clean, None, True),
+        "subcategories_clean": (layers.subcategories_clean, None, True),
+        "product_dimension": (layers.product_dimension, None, False),
+        "territories_clean": (layers.territories_clean, C.territories_clean_checks, False),
+        "returns_clean": (layers.returns_clean, C.returns_clean_checks, False),
     }
 
+    def step(name):
+        df, checks, keep = specs[name]
+        return lambda: publish(store, df, "silver", name, checks, keep_schema=keep)
+
+    return run_concurrently({name: step(name) for name in specs})
+
 
 def silver_layers(spark: SparkSession, silver: dict[str, DataFrame]) -> Layers:
     """Layers whose silver tables are the written ones, for building gold from them."""
@@ -71,18 +95,39 @@ def silver_layers(spark: SparkSession, silver: dict[str, DataFrame]) -> Layers:
 
 
 def stage_gold(layers: Layers, store: TableStore) -> dict[str, DataFrame]:
-    """Write the eight marts to the staging layer; return them as written."""
-    marts = {
-        "sales_by_month": M.as_output(layers.sales_by_month),
-        "product_performance": M.as_output(layers.product_performance),
-        "category_performance": M.as_output(layers.category_performance),
-        "customer_value": M.as_output(layers.customer_value),
-        "customer_segments": M.as_output(layers.customer_segments),
-        "territory_performance": M.as_output(layers.territory_performance),
-        "return_by_product": layers.return_by_product,
-        "return_by_category": layers.return_by_category,
+    """Write the eight marts to the staging layer; return them as written.
+
+    Marts derived from another mart are built in the same step as it; the
+    steps run concurrently. Shared inputs are resolved first, in this thread.
+    """
+    for shared in ("sales_clean", "lines", "product_dimension", "customers_clean", "returns_clean", "territories_clean"):
+        getattr(layers, shared)
+
+    def write(name, df):
+        return store.overwrite(df, STAGING, name)
+
+    steps = {
+        "sales_by_month": lambda: {"sales_by_month": write("sales_by_month", M.as_output(layers.sales_by_month))},
+        "products": lambda: {
+            "product_performance": write("product_performance", M.as_output(layers.product_performance)),
+            "category_performance": write("category_performance", M.as_output(layers.category_performance)),
+        },
+        "customers": lambda: {
+            "customer_value": write("customer_value", M.as_output(layers.customer_value)),
+            "customer_segments": write("customer_segments", M.as_output(layers.customer_segments)),
+        },
+        "territories": lambda: {
+            "territory_performance": write("territory_performance", M.as_output(layers.territory_performance))
+        },
+        "returns": lambda: {
+            "return_by_product": write("return_by_product", layers.return_by_product),
+            "return_by_category": write("return_by_category", layers.return_by_category),
+        },
     }
-    return {name: store.overwrite(df, STAGING, name) for name, df in marts.items()}
+    staged: dict[str, DataFrame] = {}
+    for written in run_concurrently(steps).values():
+        staged.update(written)
+    return staged
 
 
 def gate_checks(spark: SparkSession, silver: dict[str, DataFrame | None], gold: dict[str, DataFrame | None]) -> list[DataFrame]:
@@ -162,12 +207,14 @@ def run_gate(spark: SparkSession, silver: dict, gold: dict, store: TableStore) -
 
 
 def publish_gold(store: TableStore, staged: dict[str, DataFrame]) -> None:
-    """Copy the staged marts to gold; derived marts keep their published schema."""
-    for name, df in staged.items():
+    """Copy the staged marts to gold concurrently; derived marts keep their published schema."""
+
+    def step(name, df):
         if name in DERIVED_GOLD:
-            store.overwrite_keep_schema(df, "gold", name)
-        else:
-            store.overwrite(df, "gold", name)
+            return lambda: store.overwrite_keep_schema(df, "gold", name)
+        return lambda: store.overwrite(df, "gold", name)
+
+    run_concurrently({name: step(name, df) for name, df in staged.items()})
 
 
 def refresh_marts_job(spark: SparkSession, sources: dict[str, tuple[str, str | None]], store: TableStore) -> DataFrame:

@@ -84,7 +84,7 @@ def orders_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=("sales_clean",))
     return R.headline_ratios(layers.sales_by_month, layers.return_by_product)
 
 
