@@ -94,7 +94,7 @@ class TableStore:
 
     def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace the table's rows; the new rows may bring a new schema."""
-        old = self.schema_of(layer, name)
+        old = self.schema_of(layer, name) if self.register_in_catalog else None
         df.write.mode("overwrite").parquet(self.path(layer, name))
         self._register(layer, name, replaced_schema=old is not None and not _same_schema(old, df.schema))
         return self.read(layer, name)

@@ -124,3 +124,14 @@ def test_partitioned_write_prunes_by_year(spark, scratch):
     with contextlib.redirect_stdout(buf):
         filtered.explain()
     assert "PartitionFilters: [isnotnull(order_year" in buf.getvalue()
+
+
+def test_catalog_registration(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", register_in_catalog=True)
+    store.overwrite(spark.createDataFrame([(1, "a")], "k long, v string"), "silver", "reg_test")
+    assert spark.table("silver.reg_test").count() == 1
+    store.overwrite(spark.createDataFrame([(2, 2.0), (3, 3.0)], "k long, w double"), "silver", "reg_test")
+    assert spark.table("silver.reg_test").columns == ["k", "w"]
+    store.append_new_keys(spark.createDataFrame([(3, 9.0), (4, 4.0)], "k long, w double"), "silver", "reg_test", ["k"])
+    assert sorted(r.k for r in spark.sql("SELECT k FROM silver.reg_test").collect()) == [2, 3, 4]
+    spark.sql("DROP TABLE silver.reg_test")
