@@ -81,7 +81,7 @@ def unpack_return_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.select("message_id", "received_at", *unpack_json("body", RETURN_MESSAGE_BODY))
 
 
-# Reference SQL over the raw tables, one statement per query, for tests.
+# Expected-result SQL over the raw tables, one statement per query, for tests.
 
 INGEST_SALES_SQL = "SELECT * FROM sales_raw"
 

@@ -82,7 +82,7 @@ def order_recency(spark: SparkSession, folder: str, as_of: str = "2025-01-01") -
     return M.order_recency(Layers(spark, folder).sales_clean, as_of)
 
 
-# Reference SQL over the raw tables, one statement per query, for tests.
+# Expected-result SQL over the raw tables, one statement per query, for tests.
 
 ORDER_GRAIN_PROFILE_SQL = """
 WITH per_key AS (SELECT OrderNumber, OrderLineItem, count(*) AS n FROM sales_raw GROUP BY OrderNumber, OrderLineItem),

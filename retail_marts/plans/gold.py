@@ -82,7 +82,7 @@ def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return M.as_output(M.product_scorecard(layers.product_performance, layers.return_by_product))
 
 
-# Reference SQL over the raw tables, one statement per query, for tests.
+# Expected-result SQL over the raw tables, one statement per query, for tests.
 
 SALES_BY_MONTH_SQL = (
     over("sales_by_month")

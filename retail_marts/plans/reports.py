@@ -88,7 +88,7 @@ def headline_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return R.headline_ratios(layers.sales_by_month, layers.return_by_product)
 
 
-# Reference SQL over the raw tables, one statement per query, for tests.
+# Expected-result SQL over the raw tables, one statement per query, for tests.
 
 EXECUTIVE_KPIS_SQL = (
     over("sales_by_month")

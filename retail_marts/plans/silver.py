@@ -84,7 +84,7 @@ def customers_safe_view(spark: SparkSession, folder: str, privileged: bool = Fal
     return C.customers_safe_view(layers.raw("customers_raw"), privileged)
 
 
-# Reference SQL over the raw tables, one statement per query, for tests.
+# Expected-result SQL over the raw tables, one statement per query, for tests.
 
 CLEAN_SALES_SQL = _over("sales_clean") + "SELECT * FROM sales_clean"
 

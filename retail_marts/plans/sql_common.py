@@ -1,6 +1,6 @@
-"""Reference SQL shared by the query tests: the silver tables as DuckDB CTEs.
+"""Expected-result SQL shared by the query tests: the silver tables as DuckDB CTEs.
 
-Each query module composes its reference SQL from these fragments. The SQL
+Each query module composes its expected-result SQL from these fragments. The SQL
 restates each table's definition independently of the Spark code, over the
 raw tables registered as views under their own names. Money is held as
 decimals and ratios are computed on whole cents, so the results are exact.

@@ -1,4 +1,4 @@
-"""Each query over the smallest sample folder equals its reference SQL in DuckDB."""
+"""Each query over the smallest sample folder equals its expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -95,7 +95,7 @@ def order_key(row):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, duck, sf_small, name):
+def test_query_equals_expected_sql(spark, duck, sf_small, name):
     fn, sql = CASES[name]
     df = fn(spark, sf_small)
     got = [tuple(norm(v) for v in r) for r in df.collect()]
