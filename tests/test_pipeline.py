@@ -19,7 +19,14 @@ GATE_CHECKS = 23
 def write_sources(spark, folder: str, tables: dict) -> dict[str, tuple[str, str]]:
     """Write raw tables in the formats the sources arrive in."""
     os.makedirs(folder, exist_ok=True)
-    opts = {"header": "true", "quote": '"', "escape": '"'}
+    # Keep surrounding spaces: padded values are part of the dirty input.
+    opts = {
+        "header": "true",
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     tables["sales_raw"].drop("_source_file", "_ingestion_timestamp").write.options(**opts).csv(f"{folder}/sales")
     tables["customers_raw"].write.options(sep="|", **opts).csv(f"{folder}/customers")
     tables["products_raw"].write.options(**opts).csv(f"{folder}/products")
