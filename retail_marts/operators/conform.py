@@ -30,20 +30,6 @@ from retail_marts.operators.relational import (
 # Unit prices and costs are held to the cent as exact decimals.
 PRICE = "decimal(18,2)"
 
-SALES_CLEAN_COLUMNS = [
-    "order_number",
-    "order_line_item",
-    "order_date",
-    "stock_date",
-    "order_year",
-    "order_month",
-    "order_month_start",
-    "product_id",
-    "customer_id",
-    "territory_id",
-    "order_quantity",
-]
-
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The clean sales fact: the latest version of each order line, valid lines only.

@@ -22,7 +22,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 CHECK_SCHEMA = StructType(
     [StructField("check_name", StringType(), False), StructField("violations", LongType(), True)]
 )
-REPORT_COLUMNS = ("check_name", "status", "detail", "checked_at")
 
 
 class DataQualityError(RuntimeError):

@@ -13,17 +13,6 @@ from retail_marts.operators import quality as Q
 from retail_marts.operators.relational import materialize
 from retail_marts.sources.store import TableStore, new_work_dir
 
-RAW_TABLES = (
-    "sales_raw",
-    "customers_raw",
-    "products_raw",
-    "categories_raw",
-    "subcategories_raw",
-    "territories_raw",
-    "returns_raw",
-    "return_messages",
-)
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting one only where none is configured.

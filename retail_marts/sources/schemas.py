@@ -83,10 +83,9 @@ RETURNS = _schema(
 # The JSON body of one return event on the message feed.
 RETURN_MESSAGE_BODY = RETURNS
 
-AUDIT_COLUMNS = ("_source_file", "_ingestion_timestamp")
 AUDIT_FIELDS = [StructField("_source_file", S, True), StructField("_ingestion_timestamp", TimestampType(), True)]
 
-# Line key of a sales order line, in source and in silver naming.
+# Line key of a sales order line, in source naming.
 SALES_LINE_KEY = ("OrderNumber", "OrderLineItem")
 
 
