@@ -12,7 +12,7 @@ large share of all lines still contributes one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -408,3 +408,70 @@ def order_recency(sales: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     return g.select(
         "order_number", "order_date", F.datediff(F.to_date(F.lit(as_of)), F.col("order_date")).cast("int").alias("days_since_order")
     )
+
+
+# --- trends and cohorts ---------------------------------------------------------
+
+
+def monthly_category_trend(lines: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per month and product category (NULL is a group): revenue, profit, units, orders, margin.
+
+    The product dimension is small and measured before it is broadcast, so
+    the lines are labelled without a shuffle and then aggregated once.
+    """
+    cats = dimension.select(F.col("product_id").alias("_cat_product_id"), "category_name")
+    labelled = lines.join(broadcast_if_small(cats), lines["product_id"] == F.col("_cat_product_id"), "left")
+    g = labelled.groupBy("order_month_start", "category_name").agg(
+        _money_sum("revenue"),
+        _money_sum("gross_profit"),
+        F.sum("order_quantity").cast("long").alias("units_sold"),
+        F.countDistinct("order_number").alias("order_count"),
+    )
+    return g.select(
+        "order_month_start",
+        "category_name",
+        "revenue",
+        "gross_profit",
+        "units_sold",
+        "order_count",
+        ratio_pct("gross_profit", "revenue").alias("gross_margin_pct"),
+    )
+
+
+def customer_cohort_activity(lines: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    One row per cohort month and months since the first order with activity:
+    the customers of the cohort who ordered that month, their revenue, the
+    cohort's size and the share still active. Lines without a customer
+    belong to no cohort.
+
+    Lines are first reduced to one row per customer and month, so a customer
+    with a huge share of all lines brings at most one row per month to the
+    per-customer window that finds the first month.
+    """
+    per_month = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_month_start")
+        .agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+    )
+    first = F.min("order_month_start").over(Window.partitionBy("customer_id"))
+    aged = per_month.withColumn("cohort_month", first).withColumn(
+        "months_since_first", F.months_between("order_month_start", "cohort_month").cast("int")
+    )
+    g = aged.groupBy("cohort_month", "months_since_first").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        _money_sum("revenue"),
+    )
+    # One row per cohort and month offset: small, so a per-cohort window is cheap.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return g.withColumn("cohort_customers", size).select(
+        "cohort_month",
+        "months_since_first",
+        "cohort_customers",
+        "active_customers",
+        ratio_pct("active_customers", "cohort_customers").alias("retention_pct"),
+        "revenue",
+    )

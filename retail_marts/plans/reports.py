@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_marts.operators import marts as M
 from retail_marts.operators import reports as R
@@ -83,6 +84,20 @@ def orders_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
     return R.orders_by_occupation(Layers(spark, folder).customer_value)
 
 
+def monthly_category_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit, units, orders and margin per month and category, oldest month first."""
+    layers = Layers(spark, folder)
+    trend = M.as_output(M.monthly_category_trend(layers.lines, layers.product_dimension))
+    return trend.orderBy("order_month_start", F.col("category_name").asc_nulls_last())
+
+
+def customer_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers, retention and revenue per first-order cohort and month since."""
+    layers = Layers(spark, folder)
+    cohorts = M.as_output(M.customer_cohort_activity(layers.lines))
+    return cohorts.orderBy("cohort_month", "months_since_first")
+
+
 def headline_ratios(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder, reuse=("sales_clean",))
     return R.headline_ratios(layers.sales_by_month, layers.return_by_product)
@@ -216,3 +231,35 @@ HEADLINE_RATIOS_SQL = (
        {pct('(SELECT sum(returned_units) FROM return_by_product)', '(SELECT sum(sold_units) FROM return_by_product)')}
          AS return_rate_pct"""
 )
+
+MONTHLY_CATEGORY_TREND_SQL = (
+    over("lines", "product_dimension")
+    + f"""SELECT order_month_start, category_name, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(gross_profit AS DOUBLE) AS gross_profit, units_sold, order_count,
+       {pct('gross_profit', 'revenue')} AS gross_margin_pct
+FROM (SELECT l.order_month_start, d.category_name, sum(l.revenue) AS revenue, sum(l.gross_profit) AS gross_profit,
+             CAST(sum(l.order_quantity) AS BIGINT) AS units_sold, count(DISTINCT l.order_number) AS order_count
+      FROM lines l LEFT JOIN product_dimension d ON l.product_id = d.product_id
+      GROUP BY l.order_month_start, d.category_name)
+ORDER BY order_month_start, category_name NULLS LAST"""
+)
+
+CUSTOMER_COHORT_ACTIVITY_SQL = (
+    over("lines")
+    + f""", per_month AS (
+  SELECT customer_id, order_month_start, sum(revenue) AS revenue FROM lines
+  WHERE customer_id IS NOT NULL GROUP BY customer_id, order_month_start),
+aged AS (
+  SELECT *, min(order_month_start) OVER (PARTITION BY customer_id) AS cohort_month FROM per_month),
+g AS (
+  SELECT cohort_month,
+         CAST(datediff('month', cohort_month, order_month_start) AS INTEGER) AS months_since_first,
+         count(*) AS active_customers, sum(revenue) AS revenue
+  FROM aged GROUP BY 1, 2),
+sized AS (
+  SELECT *, max(CASE WHEN months_since_first = 0 THEN active_customers END)
+              OVER (PARTITION BY cohort_month) AS cohort_customers FROM g)
+SELECT cohort_month, months_since_first, cohort_customers, active_customers,
+       {pct('active_customers', 'cohort_customers')} AS retention_pct, CAST(revenue AS DOUBLE) AS revenue
+FROM sized ORDER BY cohort_month, months_since_first"""
+)

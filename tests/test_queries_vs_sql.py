@@ -63,6 +63,8 @@ CASES = {
     "orders_by_income_band": (reports.orders_by_income_band, reports.ORDERS_BY_INCOME_BAND_SQL),
     "orders_by_occupation": (reports.orders_by_occupation, reports.ORDERS_BY_OCCUPATION_SQL),
     "headline_ratios": (reports.headline_ratios, reports.HEADLINE_RATIOS_SQL),
+    "monthly_category_trend": (reports.monthly_category_trend, reports.MONTHLY_CATEGORY_TREND_SQL),
+    "customer_cohort_activity": (reports.customer_cohort_activity, reports.CUSTOMER_COHORT_ACTIVITY_SQL),
 }
 
 

@@ -99,3 +99,16 @@ def test_dedup_plan_depends_on_input_splits(spark):
     # Few splits: the input is spread by line key once, and the window reuses it.
     few = _plan(clean_sales(raw.coalesce(1)))
     assert "Partial" not in few and few.count("Exchange hashpartitioning(OrderNumber") == 1
+
+
+def test_customer_cohorts(layers):
+    rows = [tuple(r) for r in M.as_output(M.customer_cohort_activity(layers.lines)).orderBy("cohort_month", "months_since_first").collect()]
+    jan, feb = rows[0][0], rows[2][0]
+    # January cohort: customers 1 and 2; only customer 2 orders again in February.
+    assert [r[1:] for r in rows] == [(0, 2, 2, 100.0, 230.0), (1, 2, 1, 50.0, 10.0), (0, 2, 2, 100.0, 130.0)]
+    assert (jan.month, feb.month) == (1, 2)
+
+
+def test_monthly_category_trend(layers):
+    got = {(r.order_month_start.month, r.category_name): (r.revenue, r.units_sold) for r in M.as_output(M.monthly_category_trend(layers.lines, layers.product_dimension)).collect()}
+    assert got == {(1, "Gear"): (230.0, 5), (2, "Gear"): (110.0, 2), (2, None): (30.0, 6)}
