@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -146,4 +147,9 @@ class TableStore:
         path = self.path(layer, name)
         df.write.mode("overwrite").partitionBy(*cols).parquet(path)
         self._register(layer, name, replaced_schema=True)
-        return self.spark.read.option("basePath", path).parquet(path)
+        # Partition columns come back after the data columns, typed as written
+        # rather than by inference from the folder names.
+        data_cols = [f for f in df.schema.fields if f.name not in cols]
+        part_cols = [df.schema[c] for c in cols]
+        schema = StructType(data_cols + part_cols)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
