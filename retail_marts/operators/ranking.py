@@ -58,7 +58,8 @@ def ordered_values(
     keyed = counts.withColumn("_vd", F.col("_v").cast("double"))
     cuts = sorted(set(keyed.approxQuantile("_vd", probs, 1.0 / (4 * ranges))))
     splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_b").transform(keyed)
+    # NaN, which Spark orders above every number, gets its own last range.
+    bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_b", handleInvalid="keep").transform(keyed)
 
     # One row per range: small by construction, so ordering it in one task
     # and broadcasting it is bounded by the number of ranges.

@@ -58,3 +58,12 @@ def test_empty_column(spark):
     assert nearest_rank_percentile(empty, "v") == (None, 0)
     assert interpolated_percentile(empty, "v") == (None, 0)
     assert [r.r for r in dense_rank_desc(empty, "v", "r").collect()] == [1]
+
+
+def test_rank_with_nan_on_the_range_path(spark):
+    rows = [(i, float("nan") if i % 7 == 0 else float(i % 50)) for i in range(400)] + [(1000, None)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    plain = df.withColumn("r", F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
+    want = {r.id: r.r for r in plain.collect()}
+    got = {r.id: r.r for r in dense_rank_desc(df, "v", "r", single_task_values=3, values_per_range=7).collect()}
+    assert got == want
