@@ -156,3 +156,15 @@ def approx_percentile(df: DataFrame, col: str, p: float = 0.75, accuracy: int =
         F.percentile_approx(F.col(col), p, accuracy).cast("double").alias("cutoff"),
         F.count(F.lit(1)).cast("long").alias("customers"),
     )
+
+
+def percentile_threshold(df: DataFrame, col: str, p: float = 0.75, exact: bool = False):
+    """A cutoff taken from the data: the nearest-rank value if ``exact``, else a sketch's.
+
+    Returns ``(value, n)``. The sketch merges per task and never gathers the
+    values; the exact form orders them by ranges as in :func:`kth_smallest`.
+    """
+    if exact:
+        return nearest_rank_percentile(df, col, p)
+    row = approx_percentile(df, col, p).first()
+    return row["cutoff"], row["customers"]

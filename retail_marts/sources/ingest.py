@@ -123,3 +123,10 @@ INGEST_JOBS = {
     "territories": ingest_territories,
     "returns": ingest_returns,
 }
+
+
+def ingest_source(spark: SparkSession, name: str, path: str, store: TableStore, fmt: str | None = None) -> DataFrame:
+    """Land one named source (``customers``, ``sales``, ...) with its own rules."""
+    if name not in INGEST_JOBS:
+        raise ValueError(f"unknown source {name!r}; expected one of {sorted(INGEST_JOBS)}")
+    return INGEST_JOBS[name](spark, path, store, fmt)

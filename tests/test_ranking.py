@@ -67,3 +67,15 @@ def test_rank_with_nan_on_the_range_path(spark):
     want = {r.id: r.r for r in plain.collect()}
     got = {r.id: r.r for r in dense_rank_desc(df, "v", "r", single_task_values=3, values_per_range=7).collect()}
     assert got == want
+
+
+def test_percentile_threshold_both_ways(values):
+    from retail_marts.operators.ranking import percentile_threshold
+
+    exact = percentile_threshold(values, "v", 0.75, exact=True)
+    approx = percentile_threshold(values, "v", 0.75)
+    assert exact[1] == approx[1]
+    xs = sorted(r.v for r in values.collect() if r.v is not None)
+    assert exact[0] == xs[math.ceil(0.75 * len(xs)) - 1]
+    positions = [i + 1 for i, x in enumerate(xs) if x == approx[0]]
+    assert any(abs(p - math.ceil(0.75 * len(xs))) <= len(xs) / 10_000 for p in positions)
