@@ -43,8 +43,8 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     """
     # A small input read in few splits (one large row group, say) would run
     # the partial group limit in a handful of tasks: spread it by line key
-    # first, which is safe because few splits bound its size. Large inputs
-    # keep the partial group limit, which guards against hot keys.
+    # first, which is safe because so few splits bound its size to a few GB.
+    # Large inputs keep the partial group limit, which guards against hot keys.
     if has_few_splits(raw):
         raw = raw.repartition("OrderNumber", "OrderLineItem")
     typed = raw.select(

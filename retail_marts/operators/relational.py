@@ -24,13 +24,15 @@ def filter_valid_rows(df: DataFrame, date_col: str, qty_col: str) -> DataFrame:
     return df.where(F.col(date_col).isNotNull() & (F.col(qty_col) >= 1))
 
 
-def has_few_splits(df: DataFrame) -> bool:
-    """True when ``df`` is read in fewer splits than the cluster runs tasks at once.
+# An input read in at most this many splits is small (a split is at most a
+# file block or a Parquet row group, typically 128-256 MB).
+FEW_SPLITS = 16
 
-    Splits are capped in size (a file block or a Parquet row group), so an
-    input with few splits is small.
-    """
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+def has_few_splits(df: DataFrame, limit: int = FEW_SPLITS) -> bool:
+    """True when ``df`` is read in fewer splits than both ``limit`` and the
+    number of tasks the cluster runs at once, so its size is small and bounded."""
+    return df.rdd.getNumPartitions() < min(limit, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
