@@ -19,7 +19,15 @@ from pyspark.sql.types import DecimalType
 from retail_marts.functions.scalar import classify_customer, ratio_pct, round_half_up
 from retail_marts.operators import quality as Q
 from retail_marts.operators.conform import unit_prices
-from retail_marts.operators.ranking import dense_rank_desc, nearest_rank_percentile
+from retail_marts.operators.ranking import (
+    SINGLE_TASK_VALUES,
+    dense_rank_desc,
+    join_dense_rank,
+    nearest_rank,
+    ordered_values,
+    value_counts,
+    values_at,
+)
 from retail_marts.operators.relational import (
     broadcast_if_small,
     enrich,
@@ -224,7 +232,9 @@ def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75
     )
     # Customers grow with the business: join on measured sizes, no count up front.
     g = materialize(enrich(g, customers, "customer_id", CUSTOMER_ATTRIBUTES, "customer_id", max_broadcast_rows=None))
-    cutoff, _ = nearest_rank_percentile(g, "lifetime_value", p)
+    # One ordering of the distinct lifetime values serves the cutoff and the rank.
+    ordered, d, n = ordered_values(value_counts(g, "lifetime_value"))
+    cutoff = values_at(ordered, [nearest_rank(p, n)])[0] if n else None
     cutoff_col = F.lit(cutoff).cast(MONEY) if cutoff is not None else F.lit(None).cast(MONEY)
     segmented = g.select(
         "customer_id",
@@ -235,7 +245,9 @@ def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75
         *CUSTOMER_ATTRIBUTES,
         classify_customer("lifetime_value", "order_count", cutoff_col).alias("customer_segment"),
     )
-    return dense_rank_desc(segmented, "lifetime_value", "lifetime_value_rank")
+    return join_dense_rank(
+        segmented, "lifetime_value", "lifetime_value_rank", ordered, d, broadcast=d <= SINGLE_TASK_VALUES
+    )
 
 
 def customer_value_checks(mart: DataFrame) -> list[DataFrame]:

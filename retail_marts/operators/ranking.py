@@ -84,6 +84,19 @@ def ordered_values(
     return ordered, d, n
 
 
+def join_dense_rank(df: DataFrame, col: str, name: str, ordered: DataFrame, d: int, broadcast: bool) -> DataFrame:
+    """Attach the descending dense rank of ``col`` from an :func:`ordered_values` result.
+
+    NULL gets rank ``d + 1``, after every value. ``broadcast`` marks the
+    ranked values for broadcast; pass it only when ``d`` is known to be small.
+    """
+    ranks = ordered.select(F.col("_v").alias("_rank_v"), (F.lit(d) - F.col("_pos") + 1).cast("int").alias(name))
+    if broadcast:
+        ranks = F.broadcast(ranks)
+    joined = df.join(ranks, df[col] == F.col("_rank_v"), "left").drop("_rank_v")
+    return joined.withColumn(name, F.coalesce(F.col(name), F.lit(d + 1).cast("int")))
+
+
 def dense_rank_desc(
     df: DataFrame,
     col: str,
@@ -98,11 +111,7 @@ def dense_rank_desc(
     without gathering the table into one task.
     """
     ordered, d, _ = ordered_values(value_counts(df, col), single_task_values, values_per_range)
-    ranks = ordered.select(F.col("_v").alias("_rank_v"), (F.lit(d) - F.col("_pos") + 1).cast("int").alias(name))
-    if d <= single_task_values:
-        ranks = F.broadcast(ranks)
-    joined = df.join(ranks, df[col] == F.col("_rank_v"), "left").drop("_rank_v")
-    return joined.withColumn(name, F.coalesce(F.col(name), F.lit(d + 1).cast("int")))
+    return join_dense_rank(df, col, name, ordered, d, broadcast=d <= single_task_values)
 
 
 def values_at(ordered: DataFrame, ks: list[int]) -> list:
@@ -119,6 +128,11 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int], **kw) -> list:
     return values_at(ordered, ks)
 
 
+def nearest_rank(p: float, n: int) -> int:
+    """1-based position of the nearest-rank p-percentile among n values: ceil(p n), at least 1."""
+    return max(1, math.ceil(Fraction(str(p)) * n))
+
+
 def nearest_rank_percentile(df: DataFrame, col: str, p: float = 0.75, **kw):
     """Exact discrete percentile: the smallest value v with at least p of the values <= v.
 
@@ -127,8 +141,7 @@ def nearest_rank_percentile(df: DataFrame, col: str, p: float = 0.75, **kw):
     ordered, _, n = ordered_values(value_counts(df, col), **kw)
     if n == 0:
         return None, 0
-    rank = max(1, math.ceil(Fraction(str(p)) * n))
-    return values_at(ordered, [rank])[0], n
+    return values_at(ordered, [nearest_rank(p, n)])[0], n
 
 
 def interpolated_percentile(df: DataFrame, col: str, p: float = 0.75, **kw):
