@@ -487,3 +487,33 @@ def customer_cohort_activity(lines: DataFrame) -> DataFrame:
         ratio_pct("active_customers", "cohort_customers").alias("retention_pct"),
         "revenue",
     )
+
+
+def territory_monthly_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Units sold and returned per territory and calendar month, with the return rate.
+
+    Sales count in their order month and returns in their return month, so a
+    month with returns but no sales still appears (with 0 sold and a NULL
+    rate). Both sides are summed before the outer join; territories match
+    null-safely, so unassigned sales and returns meet in one NULL territory.
+    """
+    sold = lines.groupBy("territory_id", F.col("order_month_start").alias("month")).agg(
+        F.sum("order_quantity").cast("long").alias("units_sold")
+    )
+    returned = returns.groupBy(
+        F.col("territory_id").alias("_r_territory"), F.trunc("return_date", "month").alias("_r_month")
+    ).agg(F.sum("return_quantity").cast("long").alias("returned_units"))
+    joined = sold.join(
+        returned,
+        sold["territory_id"].eqNullSafe(returned["_r_territory"]) & (sold["month"] == returned["_r_month"]),
+        "full",
+    )
+    # A NULL territory on both sides counts as matched; take the key from whichever side is present.
+    matched_left = sold["month"].isNotNull()
+    return joined.select(
+        F.when(matched_left, F.col("territory_id")).otherwise(F.col("_r_territory")).alias("territory_id"),
+        F.coalesce(F.col("month"), F.col("_r_month")).alias("month"),
+        F.coalesce(F.col("units_sold"), F.lit(0).cast("long")).alias("units_sold"),
+        F.coalesce(F.col("returned_units"), F.lit(0).cast("long")).alias("returned_units"),
+        ratio_pct(F.coalesce(F.col("returned_units"), F.lit(0)), F.col("units_sold")).alias("return_rate_pct"),
+    )

@@ -98,6 +98,13 @@ def customer_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.orderBy("cohort_month", "months_since_first")
 
 
+def territory_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold and returned units and return rate per territory and month."""
+    layers = Layers(spark, folder)
+    out = M.territory_monthly_returns(layers.lines, layers.returns_clean)
+    return out.orderBy(F.col("territory_id").asc_nulls_last(), "month")
+
+
 def headline_ratios(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder, reuse=("sales_clean",))
     return R.headline_ratios(layers.sales_by_month, layers.return_by_product)
@@ -263,3 +270,20 @@ SELECT cohort_month, months_since_first, cohort_customers, active_customers,
        {pct('active_customers', 'cohort_customers')} AS retention_pct, CAST(revenue AS DOUBLE) AS revenue
 FROM sized ORDER BY cohort_month, months_since_first"""
 )
+
+TERRITORY_MONTHLY_RETURNS_SQL = (
+    over("lines", "returns_clean")
+    + f""", sold AS (
+  SELECT territory_id, order_month_start AS month, CAST(sum(order_quantity) AS BIGINT) AS units_sold
+  FROM lines GROUP BY 1, 2),
+ret AS (
+  SELECT territory_id, CAST(date_trunc('month', return_date) AS DATE) AS month,
+         CAST(sum(return_quantity) AS BIGINT) AS returned_units
+  FROM returns_clean GROUP BY 1, 2)
+SELECT CASE WHEN s.month IS NOT NULL THEN s.territory_id ELSE r.territory_id END AS territory_id,
+       coalesce(s.month, r.month) AS month, coalesce(s.units_sold, 0) AS units_sold,
+       coalesce(r.returned_units, 0) AS returned_units,
+       {pct('coalesce(r.returned_units, 0)', 's.units_sold')} AS return_rate_pct
+FROM sold s FULL OUTER JOIN ret r ON s.territory_id IS NOT DISTINCT FROM r.territory_id AND s.month = r.month
+ORDER BY territory_id NULLS LAST, month"""
+)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # The jobs run headless; turn the web UI on only where someone reads it.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),

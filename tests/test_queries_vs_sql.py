@@ -65,6 +65,7 @@ CASES = {
     "headline_ratios": (reports.headline_ratios, reports.HEADLINE_RATIOS_SQL),
     "monthly_category_trend": (reports.monthly_category_trend, reports.MONTHLY_CATEGORY_TREND_SQL),
     "customer_cohort_activity": (reports.customer_cohort_activity, reports.CUSTOMER_COHORT_ACTIVITY_SQL),
+    "territory_monthly_returns": (reports.territory_monthly_returns, reports.TERRITORY_MONTHLY_RETURNS_SQL),
 }
 
 
