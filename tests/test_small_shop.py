@@ -112,3 +112,12 @@ def test_customer_cohorts(layers):
 def test_monthly_category_trend(layers):
     got = {(r.order_month_start.month, r.category_name): (r.revenue, r.units_sold) for r in M.as_output(M.monthly_category_trend(layers.lines, layers.product_dimension)).collect()}
     assert got == {(1, "Gear"): (230.0, 5), (2, "Gear"): (110.0, 2), (2, None): (30.0, 6)}
+
+
+def test_territory_monthly_returns(layers):
+    got = {
+        (r.territory_id, r.month.month): (r.units_sold, r.returned_units, r.return_rate_pct)
+        for r in M.territory_monthly_returns(layers.lines, layers.returns_clean).collect()
+    }
+    # Returns land in March, when territory 1 sold nothing.
+    assert got == {(1, 1): (5, 0, 0.0), (2, 2): (8, 0, 0.0), (1, 3): (0, 3, None)}
