@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,11 +149,17 @@ def persisted(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later actions, cutting its lineage.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder, so
-    the result survives the loss of the executors that computed it. Without
-    a checkpoint folder it falls back to :func:`persisted`, which recomputes
+    The rows are written as a Parquet table in a fresh folder below the
+    session's shared checkpoint folder and read back: columnar and
+    compressed, so later checks read only the columns they need, and the
+    copy survives the loss of the executors that computed it. Without a
+    checkpoint folder it falls back to :func:`persisted`, which recomputes
     lost blocks from lineage.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return persisted(df)
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        return persisted(df)
+    path = f"{root.rstrip('/')}/retail_marts/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -56,8 +56,8 @@ def publish(
 ) -> DataFrame:
     """Check a table's rows, then write it; nothing is written when a check fails.
 
-    The rows are materialised once in the checkpoint folder, so the checks
-    and the write both read that copy instead of recomputing the plan.
+    The rows are materialised once below the checkpoint folder, so the
+    checks and the write both read that copy instead of recomputing the plan.
     """
     staged = materialize(df)
     if checks:
@@ -73,7 +73,7 @@ class Layers:
     ``raw`` maps raw table names to DataFrames; missing ones are read from
     ``folder``. Each derived DataFrame is built once per instance, so the
     marts of one job share their silver inputs. Names in ``reuse``
-    (``sales_clean``, ``lines``, ``return_by_product``) are checkpointed when
+    (``sales_clean``, ``lines``, ``return_by_product``) are materialised when
     first built, for jobs that read them in several actions.
     """
 
@@ -90,7 +90,7 @@ class Layers:
         self._reuse = set(reuse)
 
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
-        """Checkpoint ``df`` when the caller said ``name`` is read by several actions."""
+        """Materialise ``df`` when the caller said ``name`` is read by several actions."""
         return materialize(df) if name in self._reuse else df
 
     def raw(self, name: str) -> DataFrame:
