@@ -221,7 +221,7 @@ def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75
 
     The High Value cutoff is the exact nearest-rank ``p`` percentile of the
     lifetime values (the smallest value with at least ``p`` of the values at
-    or below it). The customer aggregate is checkpointed once, because the
+    or below it). The customer aggregate is materialised once, because the
     cutoff and the rank each read it.
     """
     g = lines.groupBy("customer_id").agg(
