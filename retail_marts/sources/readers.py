@@ -64,13 +64,17 @@ def scan_json_array(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Rows already landed in Parquet; with a schema, its columns come first, cast to it."""
+    """Rows already landed in Parquet; with a schema, its columns come first, cast to it.
+
+    A value that does not convert to its schema type becomes NULL, as in the
+    text scans.
+    """
     df = spark.read.parquet(path)
     if schema is None:
         return df
     rest = [c for c in df.columns if c not in schema.fieldNames()]
     return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *rest
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields], *rest
     )
 
 

@@ -135,3 +135,13 @@ def test_catalog_registration(spark, scratch):
     store.append_new_keys(spark.createDataFrame([(3, 9.0), (4, 4.0)], "k long, w double"), "silver", "reg_test", ["k"])
     assert sorted(r.k for r in spark.sql("SELECT k FROM silver.reg_test").collect()) == [2, 3, 4]
     spark.sql("DROP TABLE silver.reg_test")
+
+
+def test_parquet_scan_casts_to_the_fixed_schema(spark, scratch):
+    from retail_marts.sources.readers import scan_parquet
+
+    # Rows made up for the test: keys landed as text, one of them unreadable.
+    path = f"{scratch}/cats.parquet"
+    spark.createDataFrame([("1", "Bikes"), ("x", "Parts")], "ProductCategoryKey string, CategoryName string").write.parquet(path)
+    rows = scan_parquet(spark, path, S.CATEGORIES).collect()
+    assert sorted((r.ProductCategoryKey is None, r.CategoryName) for r in rows) == [(False, "Bikes"), (True, "Parts")]
