@@ -129,3 +129,50 @@ def test_approximate_cutoff_is_within_rank_error(spark, duck, sf_small):
     target = math.ceil(0.75 * n)
     positions = [i + 1 for i, v in enumerate(values) if v == row.cutoff]
     assert any(abs(p - target) <= 1e-4 * n for p in positions)
+
+
+ODD_CASES = [
+    "clean_sales",
+    "clean_customers",
+    "clean_products",
+    "clean_territories",
+    "clean_returns",
+    "customers_safe_view",
+    "sales_line_values",
+    "unpack_return_messages",
+    "sales_by_month",
+    "territory_performance",
+    "return_by_product",
+    "return_by_category",
+    "product_scorecard",
+    "order_grain_profile",
+    "duplicate_line_keys",
+    "orphan_keys",
+    "reconcile_revenue",
+    "customer_kpis",
+    "orders_by_gender",
+    "orders_by_income_band",
+    "customer_cohort_activity",
+    "territory_monthly_returns",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(odd_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_query_on_dirty_tables(spark, duck_odd, odd_dir, name):
+    """Tables with NULLs, repeated rows and repeated keys."""
+    test_query_equals_expected_sql(spark, duck_odd, odd_dir, name)
