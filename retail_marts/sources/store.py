@@ -55,7 +55,16 @@ def _same_schema(a, b) -> bool:
 
 
 class TableStore:
-    """Bronze, silver and gold tables under one root folder."""
+    """Bronze, silver and gold tables under one root folder.
+
+    Without a catalog, a table is the folder ``<root>/<layer>/<name>`` and an
+    overwrite replaces its files in place. With ``register_in_catalog=True``
+    every overwrite writes a fresh version folder below that path and then
+    points the catalog table ``<layer>.<name>`` at it in one catalog update:
+    readers by name see the old rows or the new ones, never a half-written
+    table, and a failed write leaves the previous version in place. Read such
+    tables by name (or with :meth:`read`), not by the base path.
+    """
 
     def __init__(self, spark: SparkSession, root: str, register_in_catalog: bool = False):
         self.spark = spark
@@ -67,7 +76,13 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    @staticmethod
+    def _qualified(layer: str, name: str) -> str:
+        return f"`{layer}`.`{name}`"
+
     def exists(self, layer: str, name: str) -> bool:
+        if self.register_in_catalog:
+            return self.spark.catalog.tableExists(f"{layer}.{name}")
         try:
             self.spark.read.parquet(self.path(layer, name)).schema
             return True
@@ -76,28 +91,46 @@ class TableStore:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table by layer and name (the Spark equivalent of ``spark.table``)."""
+        if self.register_in_catalog:
+            return self.spark.table(self._qualified(layer, name))
         return self.spark.read.parquet(self.path(layer, name))
 
     def schema_of(self, layer: str, name: str):
         return self.read(layer, name).schema if self.exists(layer, name) else None
 
-    def _register(self, layer: str, name: str, replaced_schema: bool) -> None:
+    def location(self, layer: str, name: str) -> str:
+        """The folder holding the table's current rows."""
         if not self.register_in_catalog:
-            return
-        qualified = f"`{layer}`.`{name}`"
-        if replaced_schema:
-            # External table: dropping the catalog entry keeps the files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{self.path(layer, name)}'"
-        )
+            return self.path(layer, name)
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(layer, name)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def _point(self, layer: str, name: str, folder: str, schema) -> None:
+        """Make the catalog table read ``folder``: one catalog update."""
+        qualified = self._qualified(layer, name)
+        create_layers(self.spark, (layer,))
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            if _same_schema(self.spark.table(qualified).schema, schema):
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
+            else:
+                # External table: dropping the catalog entry keeps every version's files.
+                self.spark.sql(f"DROP TABLE {qualified}")
+                self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
         self.spark.catalog.refreshTable(f"{layer}.{name}")
 
+    def _new_version(self, layer: str, name: str) -> str:
+        return f"{self.path(layer, name)}/v-{uuid.uuid4().hex}"
+
     def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace the table's rows; the new rows may bring a new schema."""
-        old = self.schema_of(layer, name) if self.register_in_catalog else None
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        self._register(layer, name, replaced_schema=old is not None and not _same_schema(old, df.schema))
+        if self.register_in_catalog:
+            version = self._new_version(layer, name)
+            df.write.parquet(version)
+            self._point(layer, name, version, df.schema)
+        else:
+            df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
     def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -131,22 +164,28 @@ class TableStore:
         rows = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n = rows.count()
-            if n:
-                rows.write.mode("append").parquet(self.path(layer, name))
-                self._register(layer, name, replaced_schema=False)
+            if not n:
+                return 0
+            if self.register_in_catalog and not self.exists(layer, name):
+                version = self._new_version(layer, name)
+                rows.write.parquet(version)
+                self._point(layer, name, version, rows.schema)
+            else:
+                rows.write.mode("append").parquet(self.location(layer, name))
+                if self.register_in_catalog:
+                    self.spark.catalog.refreshTable(f"{layer}.{name}")
             return n
         finally:
             rows.unpersist()
 
     def write_partitioned(self, df: DataFrame, layer: str, name: str, cols: list[str]) -> DataFrame:
-        """Replace the table with one folder per value of ``cols``.
+        """Replace the table with one folder per value of ``cols``, read back by path.
 
         A filter on a partition column then reads only the matching folders.
         NULL values get their own folder and read back as NULL.
         """
         path = self.path(layer, name)
         df.write.mode("overwrite").partitionBy(*cols).parquet(path)
-        self._register(layer, name, replaced_schema=True)
         # Partition columns come back after the data columns, typed as written
         # rather than by inference from the folder names.
         data_cols = [f for f in df.schema.fields if f.name not in cols]

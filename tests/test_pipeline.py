@@ -142,3 +142,21 @@ def test_each_check_can_fail(spark, scratch):
     empty = {n: df.limit(0) for n, df in silver.items()}
     empties = {r.check_name: r.status for r in P.Q.evaluate(P.gate_checks(spark, empty, staged)).collect()}
     assert all(empties[f"table_exists_and_nonempty:silver.{n}"] == "FAIL" for n in P.SILVER_TABLES)
+
+
+def test_refresh_in_catalog_mode(spark, scratch, sf_small):
+    store = TableStore(spark, f"{scratch}/store", register_in_catalog=True)
+    sources = P.parquet_sources(sf_small)
+    try:
+        rows = P.refresh_marts_job(spark, sources, store).collect()
+        assert len(rows) == GATE_CHECKS and all(r.status == "PASS" for r in rows)
+        marts = {n: contents(spark.table(f"gold.{n}")) for n in P.GOLD_TABLES}
+        bronze = spark.table("bronze.sales_raw").count()
+        P.refresh_marts_job(spark, sources, store)
+        assert spark.table("bronze.sales_raw").count() == bronze
+        for name, before in marts.items():
+            assert contents(spark.table(f"gold.{name}")) == before, name
+    finally:
+        for layer in ("bronze", "silver", "gold", P.STAGING):
+            for table in spark.catalog.listTables(layer):
+                spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table.name}`")

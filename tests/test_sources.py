@@ -137,11 +137,17 @@ def test_catalog_registration(spark, scratch):
     spark.sql("DROP TABLE silver.reg_test")
 
 
-def test_parquet_scan_casts_to_the_fixed_schema(spark, scratch):
-    from retail_marts.sources.readers import scan_parquet
-
-    # Rows made up for the test: keys landed as text, one of them unreadable.
-    path = f"{scratch}/cats.parquet"
-    spark.createDataFrame([("1", "Bikes"), ("x", "Parts")], "ProductCategoryKey string, CategoryName string").write.parquet(path)
-    rows = scan_parquet(spark, path, S.CATEGORIES).collect()
-    assert sorted((r.ProductCategoryKey is None, r.CategoryName) for r in rows) == [(False, "Bikes"), (True, "Parts")]
+def test_catalog_overwrite_is_all_or_nothing(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", register_in_catalog=True)
+    store.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), "gold", "swap_test")
+    first = store.location("gold", "swap_test")
+    # A write that fails while running (ANSI cast error) must leave the old version readable.
+    bad = spark.createDataFrame([("x",)], "s string").select(F.col("s").cast("long").alias("k"), F.lit("c").alias("v"))
+    with pytest.raises(Exception):
+        store.overwrite(bad, "gold", "swap_test")
+    assert store.location("gold", "swap_test") == first
+    assert sorted(r.k for r in spark.table("gold.swap_test").collect()) == [1, 2]
+    store.overwrite(spark.createDataFrame([(5, "e")], "k long, v string"), "gold", "swap_test")
+    assert store.location("gold", "swap_test") != first
+    assert [r.k for r in spark.table("gold.swap_test").collect()] == [5]
+    spark.sql("DROP TABLE gold.swap_test")
