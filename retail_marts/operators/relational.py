@@ -162,4 +162,5 @@ def materialize(df: DataFrame) -> DataFrame:
         return persisted(df)
     path = f"{root.rstrip('/')}/retail_marts/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known: reading it back needs no footer scan.
+    return spark.read.schema(df.schema).parquet(path)

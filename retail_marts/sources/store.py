@@ -129,9 +129,10 @@ class TableStore:
             version = self._new_version(layer, name)
             df.write.parquet(version)
             self._point(layer, name, version, df.schema)
-        else:
-            df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
+            return self.read(layer, name)
+        df.write.mode("overwrite").parquet(self.path(layer, name))
+        # The schema is known: reading it back needs no footer scan.
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
 
     def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace the table's rows, rejecting columns or types that differ from it."""
