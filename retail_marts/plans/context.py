@@ -53,13 +53,17 @@ def publish(
     name: str,
     checks=None,
     keep_schema: bool = False,
+    stage: bool = True,
 ) -> DataFrame:
     """Check a table's rows, then write it; nothing is written when a check fails.
 
-    The rows are materialised once below the checkpoint folder, so the
-    checks and the write both read that copy instead of recomputing the plan.
+    With ``stage`` the rows are materialised once below the checkpoint
+    folder, so the checks and the write both read that copy instead of
+    recomputing the plan. Tables that are plain projections or filters of
+    their input pass ``stage=False``: reading the input twice is cheaper than
+    writing a copy.
     """
-    staged = materialize(df)
+    staged = materialize(df) if stage else df
     if checks:
         Q.require(checks(staged))
     if keep_schema:

@@ -68,20 +68,21 @@ def land_bronze(spark: SparkSession, sources: dict[str, tuple[str, str | None]],
 
 def build_silver(layers: Layers, store: TableStore) -> dict[str, DataFrame]:
     """Write the silver tables concurrently, each after its own assertions; return them as written."""
+    # name: (rows, checks, keep schema, stage before checking)
     specs = {
-        "customers_clean": (layers.customers_clean, C.customers_clean_checks, False),
-        "sales_clean": (layers.sales_clean, C.sales_clean_checks, False),
-        "products_clean": (layers.products_clean, C.products_clean_checks, False),
-        "categories_clean": (layers.categories_clean, None, True),
-        "subcategories_clean": (layers.subcategories_clean, None, True),
-        "product_dimension": (layers.product_dimension, None, False),
-        "territories_clean": (layers.territories_clean, C.territories_clean_checks, False),
-        "returns_clean": (layers.returns_clean, C.returns_clean_checks, False),
+        "customers_clean": (layers.customers_clean, C.customers_clean_checks, False, True),
+        "sales_clean": (layers.sales_clean, C.sales_clean_checks, False, True),
+        "products_clean": (layers.products_clean, C.products_clean_checks, False, False),
+        "categories_clean": (layers.categories_clean, None, True, False),
+        "subcategories_clean": (layers.subcategories_clean, None, True, False),
+        "product_dimension": (layers.product_dimension, None, False, False),
+        "territories_clean": (layers.territories_clean, C.territories_clean_checks, False, False),
+        "returns_clean": (layers.returns_clean, C.returns_clean_checks, False, False),
     }
 
     def step(name):
-        df, checks, keep = specs[name]
-        return lambda: publish(store, df, "silver", name, checks, keep_schema=keep)
+        df, checks, keep, stage = specs[name]
+        return lambda: publish(store, df, "silver", name, checks, keep_schema=keep, stage=stage)
 
     return run_concurrently({name: step(name) for name in specs})
 

@@ -34,42 +34,42 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     """Clean product table, money rounded to cents."""
     layers = Layers(spark, folder)
     store = work_store(spark, "clean_products")
-    return publish(store, layers.products_clean, "silver", "products_clean", C.products_clean_checks)
+    return publish(store, layers.products_clean, "silver", "products_clean", C.products_clean_checks, stage=False)
 
 
 def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Clean categories, replaced keeping the table's schema."""
     layers = Layers(spark, folder)
     store = work_store(spark, "clean_categories")
-    return publish(store, layers.categories_clean, "silver", "categories_clean", keep_schema=True)
+    return publish(store, layers.categories_clean, "silver", "categories_clean", keep_schema=True, stage=False)
 
 
 def clean_subcategories(spark: SparkSession, folder: str) -> DataFrame:
     """Clean subcategories, replaced keeping the table's schema."""
     layers = Layers(spark, folder)
     store = work_store(spark, "clean_subcategories")
-    return publish(store, layers.subcategories_clean, "silver", "subcategories_clean", keep_schema=True)
+    return publish(store, layers.subcategories_clean, "silver", "subcategories_clean", keep_schema=True, stage=False)
 
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Flattened product, subcategory and category dimension."""
     layers = Layers(spark, folder)
     store = work_store(spark, "product_dimension")
-    return publish(store, layers.product_dimension, "silver", "product_dimension")
+    return publish(store, layers.product_dimension, "silver", "product_dimension", stage=False)
 
 
 def clean_territories(spark: SparkSession, folder: str) -> DataFrame:
     """Territory dimension with the manager's email masked."""
     layers = Layers(spark, folder)
     store = work_store(spark, "clean_territories")
-    return publish(store, layers.territories_clean, "silver", "territories_clean", C.territories_clean_checks)
+    return publish(store, layers.territories_clean, "silver", "territories_clean", C.territories_clean_checks, stage=False)
 
 
 def clean_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Clean returns fact, repeated returns kept."""
     layers = Layers(spark, folder)
     store = work_store(spark, "clean_returns")
-    return publish(store, layers.returns_clean, "silver", "returns_clean", C.returns_clean_checks)
+    return publish(store, layers.returns_clean, "silver", "returns_clean", C.returns_clean_checks, stage=False)
 
 
 def sales_line_values(spark: SparkSession, folder: str) -> DataFrame:
