@@ -151,3 +151,16 @@ def test_catalog_overwrite_is_all_or_nothing(spark, scratch):
     assert store.location("gold", "swap_test") != first
     assert [r.k for r in spark.table("gold.swap_test").collect()] == [5]
     spark.sql("DROP TABLE gold.swap_test")
+
+
+def test_inferred_scan_and_source_dispatch(spark, scratch):
+    from retail_marts.sources.readers import scan_csv_inferred
+
+    path = write(f"{scratch}/subs.csv", "ProductSubcategoryKey,SubcategoryName,ProductCategoryKey\r\n1,Road,1\r\n2,Trail,1\r\n")
+    inferred = scan_csv_inferred(spark, path)
+    assert dict(inferred.dtypes)["ProductSubcategoryKey"] == "int"
+    store = TableStore(spark, f"{scratch}/store")
+    landed = I.ingest_source(spark, "subcategories", path, store)
+    assert sorted(r.SubcategoryName for r in landed.collect()) == ["Road", "Trail"]
+    with pytest.raises(ValueError):
+        I.ingest_source(spark, "suppliers", path, store)
