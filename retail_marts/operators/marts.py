@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from retail_marts.functions.scalar import classify_customer, ratio_pct, round_half_up
+from retail_marts.functions.scalar import classify_customer, days_since, ratio_pct, round_half_up
 from retail_marts.operators import quality as Q
 from retail_marts.operators.conform import unit_prices
 from retail_marts.operators.ranking import (
@@ -326,13 +326,16 @@ def return_by_product_checks(mart: DataFrame) -> list[DataFrame]:
     return [Q.row_checks(mart, {"return_by_product_rate_at_most_100": Q.range_rule("return_rate_pct", hi=100)})]
 
 
-def return_by_category(products: DataFrame, group_cols: tuple[str, ...] = ("category_name", "subcategory_name")) -> DataFrame:
+def return_by_category(
+    products: DataFrame, group_cols: tuple[str, ...] = ("category_name", "subcategory_name")
+) -> DataFrame:
     """Sold and returned units summed per group (category and subcategory by default)."""
     g = products.groupBy(*group_cols).agg(
         F.sum("sold_units").cast("long").alias("sold_units"),
         F.sum("returned_units").cast("long").alias("returned_units"),
     )
-    return g.select(*group_cols, "sold_units", "returned_units", ratio_pct("returned_units", "sold_units").alias("return_rate_pct"))
+    rate = ratio_pct("returned_units", "sold_units").alias("return_rate_pct")
+    return g.select(*group_cols, "sold_units", "returned_units", rate)
 
 
 def product_scorecard(performance: DataFrame, returns_by_product: DataFrame) -> DataFrame:
@@ -418,7 +421,9 @@ def order_recency(sales: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """Per order: its latest line date and the days from it to ``as_of``."""
     g = sales.groupBy("order_number").agg(F.max("order_date").alias("order_date"))
     return g.select(
-        "order_number", "order_date", F.datediff(F.to_date(F.lit(as_of)), F.col("order_date")).cast("int").alias("days_since_order")
+        "order_number",
+        "order_date",
+        days_since("order_date", as_of).cast("int").alias("days_since_order"),
     )
 
 

@@ -235,7 +235,8 @@ def headline_ratios(monthly: DataFrame, returns_by_product: DataFrame) -> DataFr
     """Overall average order value and return rate, as ratios of totals."""
     a = monthly.agg(F.sum(_money("revenue")).alias("_rev"), F.sum("order_count").alias("_orders"))
     b = returns_by_product.agg(F.sum("returned_units").alias("_ret"), F.sum("sold_units").alias("_sold"))
-    both = a.unionByName(b, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in ("_rev", "_orders", "_ret", "_sold")])
+    totals = ("_rev", "_orders", "_ret", "_sold")
+    both = a.unionByName(b, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in totals])
     return both.select(
         ratio_pct("_rev", "_orders", scale=1).alias("average_order_value"),
         ratio_pct("_ret", "_sold").alias("return_rate_pct"),

@@ -53,7 +53,11 @@ def high_value_cutoff_exact(spark: SparkSession, folder: str, p: float = 0.75) -
     cutoff, n = nearest_rank_percentile(values, "lifetime_value", p)
     count = 0 if cutoff is None else values.where(F.col("lifetime_value") >= cutoff).count()
     schema = StructType(
-        [StructField("cutoff", DoubleType()), StructField("customers", LongType()), StructField("high_value_customers", LongType())]
+        [
+            StructField("cutoff", DoubleType()),
+            StructField("customers", LongType()),
+            StructField("high_value_customers", LongType()),
+        ]
     )
     return spark.createDataFrame([(None if cutoff is None else float(cutoff), n, count)], schema)
 
@@ -104,7 +108,8 @@ SELECT DISTINCT 'customer', customer_id FROM sales_clean
   WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers_clean WHERE customer_id IS NOT NULL)
 UNION ALL
 SELECT DISTINCT 'territory', territory_id FROM sales_clean
-  WHERE territory_id IS NULL OR territory_id NOT IN (SELECT territory_id FROM territories_clean WHERE territory_id IS NOT NULL)"""
+  WHERE territory_id IS NULL
+     OR territory_id NOT IN (SELECT territory_id FROM territories_clean WHERE territory_id IS NOT NULL)"""
 )
 
 RECONCILE_REVENUE_SQL = (
@@ -130,7 +135,8 @@ HIGH_VALUE_CUTOFF_EXACT_SQL = (
     over("customer_value")
     + """SELECT CAST((SELECT cutoff FROM cv_cutoff) AS DOUBLE) AS cutoff,
        (SELECT count(lifetime_value) FROM customer_value) AS customers,
-       (SELECT count(*) FROM customer_value WHERE lifetime_value_d >= (SELECT cutoff FROM cv_cutoff)) AS high_value_customers"""
+       (SELECT count(*) FROM customer_value
+        WHERE lifetime_value_d >= (SELECT cutoff FROM cv_cutoff)) AS high_value_customers"""
 )
 
 ORDER_RECENCY_SQL = (

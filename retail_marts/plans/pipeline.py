@@ -131,7 +131,9 @@ def stage_gold(layers: Layers, store: TableStore) -> dict[str, DataFrame]:
     return staged
 
 
-def gate_checks(spark: SparkSession, silver: dict[str, DataFrame | None], gold: dict[str, DataFrame | None]) -> list[DataFrame]:
+def gate_checks(
+    spark: SparkSession, silver: dict[str, DataFrame | None], gold: dict[str, DataFrame | None]
+) -> list[DataFrame]:
     """The 23 checks over silver and (staged) gold; a missing table fails its checks."""
     checks: list[DataFrame] = []
     for name in SILVER_TABLES:
