@@ -26,10 +26,17 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Product mart; also writes the category mart derived from it."""
     layers = Layers(spark, folder)
     store = work_store(spark, "product_performance")
+    # The product aggregate is materialised inside the mart, so it is not staged again.
     mart = publish(
-        store, M.as_output(layers.product_performance), "gold", "product_performance", M.product_performance_checks
+        store,
+        M.as_output(layers.product_performance),
+        "gold",
+        "product_performance",
+        M.product_performance_checks,
+        stage=False,
     )
-    publish(store, M.as_output(M.category_performance_exact(mart)), "gold", "category_performance", keep_schema=True)
+    category = M.as_output(M.category_performance_exact(mart))
+    publish(store, category, "gold", "category_performance", keep_schema=True, stage=False)
     return mart
 
 
@@ -43,8 +50,12 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Customer lifetime value mart; also writes the segment mart."""
     layers = Layers(spark, folder)
     store = work_store(spark, "customer_value")
-    mart = publish(store, M.as_output(layers.customer_value), "gold", "customer_value", M.customer_value_checks)
-    publish(store, M.as_output(M.customer_segments_exact(mart)), "gold", "customer_segments", keep_schema=True)
+    # The customer aggregate is materialised inside the mart, so it is not staged again.
+    mart = publish(
+        store, M.as_output(layers.customer_value), "gold", "customer_value", M.customer_value_checks, stage=False
+    )
+    segments = M.as_output(M.customer_segments_exact(mart))
+    publish(store, segments, "gold", "customer_segments", keep_schema=True, stage=False)
     return mart
 
 
@@ -58,7 +69,7 @@ def territory_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Territory mart."""
     layers = Layers(spark, folder)
     store = work_store(spark, "territory_performance")
-    return publish(store, M.as_output(layers.territory_performance), "gold", "territory_performance")
+    return publish(store, M.as_output(layers.territory_performance), "gold", "territory_performance", stage=False)
 
 
 def return_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +77,7 @@ def return_by_product(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     store = work_store(spark, "return_by_product")
     mart = publish(store, layers.return_by_product, "gold", "return_by_product", M.return_by_product_checks)
-    publish(store, M.return_by_category(mart), "gold", "return_by_category", keep_schema=True)
+    publish(store, M.return_by_category(mart), "gold", "return_by_category", keep_schema=True, stage=False)
     return mart
 
 
