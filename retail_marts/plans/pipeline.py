@@ -11,9 +11,11 @@
 5. only if every check passed are the staged marts published to gold;
    otherwise the previously published marts stay and the job raises.
 
-Silver and staged gold are read back from their written tables, which cuts
-the lineage: the gate's checks and the marts never recompute the
-deduplication of the raw sales.
+Within each phase the independent steps (the landings, the silver tables,
+the mart groups, the publishes) run as concurrent Spark jobs. Silver and
+staged gold are read back from their written tables, which cuts the lineage:
+the gate's checks and the marts never recompute the deduplication of the raw
+sales.
 """
 
 from __future__ import annotations
