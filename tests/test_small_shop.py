@@ -121,3 +121,25 @@ def test_territory_monthly_returns(layers):
     }
     # Returns land in March, when territory 1 sold nothing.
     assert got == {(1, 1): (5, 0, 0.0), (2, 2): (8, 0, 0.0), (1, 3): (0, 3, None)}
+
+
+def test_customers_safe_view_privileged_and_masked(spark):
+    from retail_marts.operators.conform import customers_safe_view
+    from retail_marts.sources import schemas as S
+
+    # Customer rows made up for the test; two versions of customer 7.
+    rows = [
+        (7, "MS.", "ana", "LEE", None, None, None, "zed@example.com", None, None, None, None, None),
+        (7, "MS.", "ana", "LEE", None, None, None, "ana.lee@example.com", None, None, None, None, None),
+        (8, None, None, None, None, None, None, "abc", None, None, None, None, None),
+        (9, None, "Bo", None, None, None, None, None, None, None, None, None, None),
+    ]
+    raw = spark.createDataFrame(rows, S.CUSTOMERS)
+    masked = {r.customer_id: tuple(r)[1:] for r in customers_safe_view(raw).collect()}
+    clear = {r.customer_id: tuple(r)[1:] for r in customers_safe_view(raw, privileged=True).collect()}
+    assert masked == {
+        7: ("Ms. Ana Lee", "***@example.com", "***************.com"),
+        8: ("", "***@", "abc"),
+        9: ("Bo", None, None),
+    }
+    assert clear[7] == ("Ms. Ana Lee", "ana.lee@example.com", "***************.com")
