@@ -15,6 +15,7 @@ Subpackages:
   reports, scalable ranking and quality checks.
 * ``streaming`` - incremental file ingestion with Structured Streaming.
 * ``plans``     - end-to-end job and the named queries over a folder of tables.
+* ``session``   - the session settings the jobs are designed for.
 """
 
 __version__ = "0.1.0"
