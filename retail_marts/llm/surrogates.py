@@ -180,7 +180,8 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     mentions = materialize(mentions.select("_text_key", "of.kind", "of.value").distinct())
     chosen = mentions.join(assign(mentions, key), ["kind", "value"])
     entry = F.struct(F.concat_ws("\n", "kind", "value"), "surrogate")
-    tables = chosen.groupBy("_text_key").agg(F.map_from_entries(F.collect_list(entry)).alias("_table"))
+    # Written first, so that the join can split a text that a large part of the rows repeat.
+    tables = materialize(chosen.groupBy("_text_key").agg(F.map_from_entries(F.collect_list(entry)).alias("_table")))
 
     joined = named.join(tables, "_text_key", "left")
     table, mentioned = F.col("_table"), _found(F.col(text))
