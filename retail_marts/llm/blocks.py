@@ -62,7 +62,7 @@ def text_blocks(documents: DataFrame, text: str, split: Callable[[bytes], list[b
     """Pack documents into blocks, written once below the checkpoint folder.
 
     ``split`` cuts a whole text into tokens. In each block ``documents`` holds
-    the other columns and a list of codes per document, ``tokens`` the distinct
+    the other columns and a list of ``_codes`` per document, ``tokens`` the distinct
     tokens that the codes count off.
     """
     kept = [name for name in documents.columns if name != text]
@@ -76,7 +76,7 @@ def text_blocks(documents: DataFrame, text: str, split: Callable[[bytes], list[b
             offsets = np.cumsum([0, *map(len, codes)])
             flat = np.concatenate(codes) if codes else np.zeros(0, np.int32)
             lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(flat, pa.int32()))
-            table = pa.Table.from_batches(rows, arrow).combine_chunks().append_column("codes", lists)
+            table = pa.Table.from_batches(rows, arrow).combine_chunks().append_column("_codes", lists)
             tokens = pa.table({"token": pa.array(list(index), pa.large_binary())})
             columns = [[base + made], [pack(table)], [pack(tokens)]]
             return pa.RecordBatch.from_arrays(

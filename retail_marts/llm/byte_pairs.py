@@ -42,12 +42,12 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
     Documents are packed into blocks, whose distinct words are shuffled by hash
     so that each distinct word is encoded once; the ids join their block again
     and documents are put together by position. A null text counts as empty and
-    has no ids. Repeated rows and all other columns are kept.
+    has no ids. Repeated rows and all other columns are kept; an older ``ids`` gives way.
     """
     spark = documents.sparkSession
     shards = n_shards(spark)
     pattern = regex.compile(SPLIT_PATTERN)
-    kept = documents.select(*[c for c in documents.columns if c != text]).schema
+    kept = documents.select(*[c for c in documents.columns if c not in (text, "ids")]).schema
     out = StructType([*kept.fields, StructField("ids", ArrayType(IntegerType()))])
     arrow = to_arrow_schema(out)
 
@@ -92,7 +92,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
         by_shard = answers.sort_by("shard")["ids"].to_pylist()
         place = np.empty(len(words), np.int64)
         place[order] = np.arange(len(words))
-        codes = table["codes"].combine_chunks()
+        codes = table["_codes"].combine_chunks()
         offsets = codes.offsets.to_numpy()
         if words:
             ids = pa.concat_arrays([unpack(a)["ids"].combine_chunks() for a in by_shard])
@@ -105,7 +105,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
         columns = [table[i].combine_chunks() for i in range(len(kept))]
         return pa.Table.from_arrays([*columns, lists.cast(arrow.field("ids").type)], schema=arrow)
 
-    blocks = text_blocks(documents, text, split)
+    blocks = text_blocks(documents.drop("ids"), text, split)
     dealt = blocks.select("block", "tokens").mapInArrow(deal, "shard int, block long, words binary")
     encoded = dealt.groupBy("shard").applyInArrow(encode, "shard int, block long, ids binary")
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, out)
@@ -117,6 +117,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "id
     The table has a fixed size, so every task holds it whole. Null ids give null; an id that the
     table lacks is an error.
     """
+    encoded = encoded.drop("decoded")
     table = {rank: token for token, rank in ranks.items()}
     out = StructType([*encoded.schema.fields]).add("decoded", "binary")
     arrow = to_arrow_schema(out)

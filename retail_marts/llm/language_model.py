@@ -30,6 +30,9 @@ STRENGTH = 500.0
 #: The token after the last word. No word holds a space.
 END = b" "
 
+#: What every document gets.
+MEASURES = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,7 +43,7 @@ def tokens(text: bytes) -> list[bytes]:
 
 def grams(table: pa.Table, words: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
     """The distinct words and word pairs of one block: their hashes, training counts, and the pairs' codes."""
-    codes = table["codes"].combine_chunks()
+    codes = table["_codes"].combine_chunks()
     flat, ends = codes.flatten().to_numpy().astype(np.int64), codes.offsets.to_numpy()
     train = np.repeat(~table["held_out"].to_numpy(), np.diff(ends))
     within = np.ones(len(flat), bool)
@@ -134,7 +137,7 @@ def _score(shards, train_tokens, distinct, strength, arrow, blocks, answers):
     weights = np.log10((joint[joint > 0] + strength * chance[word]) / (single[state] + strength))
     arcs, weight_list = dict(zip(pairs.tolist(), weights.tolist(), strict=True)), root.tolist()
     found = []
-    for scalar in table["codes"]:
+    for scalar in table["_codes"]:
         text = scalar.values.to_numpy()
         found.append(
             (
@@ -145,7 +148,7 @@ def _score(shards, train_tokens, distinct, strength, arrow, blocks, answers):
                 traverse(text.tolist(), arcs, failure, weight_list),
             )
         )
-    kept = [table[i].combine_chunks() for i in range(len(arrow) - 5)]
+    kept = [table[i].combine_chunks() for i in range(len(arrow) - len(MEASURES))]
     derived = [pa.array(c, arrow.field(len(kept) + i).type) for i, c in enumerate(zip(*found, strict=True))]
     return pa.Table.from_arrays([*kept, *derived], schema=arrow)
 
@@ -160,20 +163,19 @@ def score_documents(
     ``score``. A null or empty text is a single end token; a null in
     ``held_out`` counts as false. With nothing to learn from, every token has
     probability 1. Repeated rows are each counted and scored, and other columns
-    pass through. Counts cover the whole corpus; each block of documents gets
+    pass through unless they have the name of a new one. Counts cover the whole corpus; each block of documents gets
     only the states and arcs that its own words can reach.
     """
     shards = n_shards(documents.sparkSession)
-    ready = documents.withColumn("held_out", F.coalesce(F.col(held_out), F.lit(False)))
+    ready = documents.drop(*MEASURES).withColumn("held_out", F.coalesce(F.col(held_out), F.lit(False)))
     blocks = text_blocks(ready, text, tokens)
     dealt = blocks.mapInArrow(partial(_deal, shards), "length int, shard int, block long, grams binary")
     schema = "length int, shard int, block long, counts binary, seen long, total long"
     counted = materialize(dealt.groupBy("length", "shard").applyInArrow(_count, schema))
     size = counted.where("length = 1").agg(F.sum("seen"), F.sum("total")).first()
     out = ready.drop(text).schema
-    for name, kind in {"n_tokens": "long", "n_known": "long", "train_tokens": "long"}.items():
+    for name, kind in MEASURES.items():
         out = out.add(name, kind)
-    out = out.add("base_score", "double").add("score", "double")
     score = partial(_score, shards, size[1] or 0, size[0] or 0, strength, to_arrow_schema(out))
     own = counted.select("length", "shard", "block", "counts")
     return blocks.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(lambda b, a: score(b, a), out)

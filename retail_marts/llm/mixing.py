@@ -68,8 +68,10 @@ def mix(
     ``slot``, ``first_word`` (from 0) and ``words``: sorted by slot, the takes of
     all documents are the mix. Each source gives its target, rounded down to a
     word. All rows and columns stay; a null text has no words, a null source is
-    a source. Repeated rows count each. Equal input gives an equal mix.
+    a source. Older columns of these names give way. Repeated rows count each. Equal input gives an equal mix.
     """
+    added = ["size", "source_size", "target", "taken", "takes"]
+    documents = documents.drop(*added)
     others = [c for c in documents.columns if c != text]
     spread = F.xxhash64(*others)
     groups = max(1, math.ceil(documents.count() / GROUP_ROWS))
@@ -115,7 +117,6 @@ def mix(
 
     takes = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), of_pass))
     words = F.aggregate("takes", F.lit(0).cast("long"), lambda total, take: total + take["words"])
-    added = ["size", "source_size", "target", "taken", "takes"]
     return placed.withColumn("takes", takes).withColumn("taken", words).select(*documents.columns, *added)
 
 
@@ -128,5 +129,6 @@ def mixed_documents(documents: DataFrame, weights: list[int], text: str = "text"
     Columns stay as they are. Documents without words are not part of a mix.
     """
     starts = F.filter("takes", lambda take: take["first_word"] == 0)
-    found = mix(documents, weights, text, source).withColumn("_copy", F.explode(starts))
-    return found.select(*documents.columns)
+    rows = documents.select(F.col(source).alias("_of"), F.struct(*documents.columns).alias("_row"))
+    found = mix(rows, weights, f"_row.{text}", "_of").withColumn("_copy", F.explode(starts))
+    return found.select("_row.*")

@@ -226,13 +226,13 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     Texts without words are in no group, so all of them stay.
     """
     found = near_duplicates(documents, percent)
-    whole = documents.withColumn("text_key", F.xxhash64("text"))
+    whole = documents.withColumn("_text_key", F.xxhash64("text"))
     first = found.where("group_key IS NOT NULL AND kept").groupBy("group_key").agg(
         F.min(F.struct("text_key", "doc_id")).alias("of")
     )
     chosen = first.select(F.col("of.text_key").alias("text_key"), F.col("of.doc_id").alias("chosen"))
-    same = [whole["text_key"] == chosen["text_key"], whole["doc_id"].eqNullSafe(chosen["chosen"])]
-    one = Window.partitionBy("text_key", "doc_id").orderBy(F.lit(0))
-    rest = whole.join(chosen, same, "left_semi").withColumn("copy", F.row_number().over(one)).where("copy = 1")
+    same = [whole["_text_key"] == chosen["text_key"], whole["doc_id"].eqNullSafe(chosen["chosen"])]
+    one = Window.partitionBy("_text_key", "doc_id").orderBy(F.lit(0))
+    rest = whole.join(chosen, same, "left_semi").withColumn("_copy", F.row_number().over(one)).where("_copy = 1")
     worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     return rest.select(*documents.columns).union(documents.where(~worded))

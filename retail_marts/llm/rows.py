@@ -27,10 +27,12 @@ def utf8(column: pa.Array) -> list[bytes]:
 def map_documents(df: DataFrame, text: str, measure: Callable[[bytes], tuple], schema: str) -> DataFrame:
     """Replace the text column by the columns that ``measure`` derives from each whole text.
 
-    ``schema`` names and types those columns. All other columns stay, and rows
-    neither move between tasks nor change their order.
+    ``schema`` names and types those columns; they take the place of columns
+    that already have such a name. All others stay, and rows neither move
+    between tasks nor change their order.
     """
-    kept = [name for name in df.columns if name != text]
+    made = {field.split()[0] for field in schema.split(",")}
+    kept = [name for name in df.columns if name != text and name not in made]
     out = df.select(*kept).schema
     for field in schema.split(","):
         out = out.add(*field.split())

@@ -175,6 +175,7 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     Repeated rows and other columns are kept. The same key gives the same
     surrogates for the same corpus.
     """
+    documents = documents.drop("n_replaced")
     named = documents.withColumn("_text_key", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
     mentions = named.select("_text_key", F.explode(F.array_distinct(_found(F.col(text)))).alias("of"))
     mentions = materialize(mentions.select("_text_key", "of.kind", "of.value").distinct())
