@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
 ColumnOrName = Column | str
 
@@ -93,13 +93,12 @@ def mask_string(c: ColumnOrName, keep: int = 4) -> Column:
 
 
 def mask_phone(c: ColumnOrName) -> Column:
-    """``***-***-`` plus the last four digits of a phone number.
+    """``***-***-`` plus the last four characters of a phone number, if all are digits.
 
-    Non-digit characters are ignored when taking the digits; a number with
-    fewer than four digits is fully masked and NULL stays NULL.
+    Any other ending (a space, an extension, a remark) is fully masked, and
+    NULL stays NULL.
     """
-    digits = F.regexp_replace(_col(c), r"[^0-9]", "")
-    return F.concat(F.lit("***-***-"), F.regexp_extract(digits, r"([0-9]{4})$", 1))
+    return F.concat(F.lit("***-***-"), F.regexp_extract(_col(c), r"[0-9]{4}\z", 0))
 
 
 def round_half_up(c: ColumnOrName, digits: int = 2) -> Column:
@@ -188,12 +187,15 @@ def unpack_json(c: ColumnOrName, schema: StructType) -> list[Column]:
     JSON object gives NULL in every field. Supported field types are string
     and the integer types.
     """
-    v = F.try_parse_json(_col(c))
-    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT<"))
+    text = _col(c)
+    # Parsers stop at the end of the first object; only a complete one stays valid inside both brackets.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    enclosed = F.json_array_length(F.concat(F.lit('[{"b":'), text, F.lit("}]"))) == 1
+    is_object = alone & enclosed & F.json_object_keys(text).isNotNull()
+    found = F.from_json(text, StructType([StructField(f.name, VariantType()) for f in schema.fields]))
     out = []
     for field in schema.fields:
-        path = "$." + field.name
-        value = F.try_variant_get(v, path, "variant")
+        value = found[field.name]
         kind = F.schema_of_variant(value)
         type_name = field.dataType.simpleString()
         if type_name == "string":
@@ -202,6 +204,6 @@ def unpack_json(c: ColumnOrName, schema: StructType) -> list[Column]:
             ok = kind.isin(*_INTEGER_VARIANTS) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
         else:
             raise ValueError(f"unsupported JSON field type {type_name}")
-        typed = F.try_variant_get(v, path, type_name)
+        typed = F.try_variant_get(value, "$", type_name)
         out.append(F.when(is_object & ok, typed).alias(field.name))
     return out

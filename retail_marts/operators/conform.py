@@ -20,10 +20,8 @@ from retail_marts.functions.scalar import (
 )
 from retail_marts.operators import quality as Q
 from retail_marts.operators.relational import (
-    broadcast_if_small,
     dedup_by_key,
     filter_valid_rows,
-    has_few_splits,
     latest_per_key,
 )
 
@@ -41,12 +39,6 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     valid order date or a quantity below 1: an older row never stands in for
     an invalid restatement, and a quantity of 0 withdraws the line.
     """
-    # A small input read in few splits (one large row group, say) would run
-    # the partial group limit in a handful of tasks: spread it by line key
-    # first, which is safe because so few splits bound its size to a few GB.
-    # Large inputs keep the partial group limit, which guards against hot keys.
-    if has_few_splits(raw):
-        raw = raw.repartition("OrderNumber", "OrderLineItem")
     typed = raw.select(
         F.col("OrderNumber").alias("order_number"),
         F.col("OrderLineItem").cast("long").alias("order_line_item"),
@@ -233,8 +225,8 @@ def product_dimension(products: DataFrame, subcategories: DataFrame, categories:
         F.col("product_subcategory_id").alias("_sub_id"), "subcategory_name", "product_category_id"
     )
     cat = categories.select(F.col("product_category_id").alias("_cat_id"), "category_name")
-    with_sub = products.join(broadcast_if_small(sub), products["product_subcategory_id"] == F.col("_sub_id"), "left")
-    with_cat = with_sub.join(broadcast_if_small(cat), F.col("product_category_id") == F.col("_cat_id"), "left")
+    with_sub = products.join(sub, products["product_subcategory_id"] == F.col("_sub_id"), "left")
+    with_cat = with_sub.join(cat, F.col("product_category_id") == F.col("_cat_id"), "left")
     return with_cat.select(
         "product_category_id",
         "product_subcategory_id",
@@ -310,6 +302,6 @@ def unit_prices(products: DataFrame) -> DataFrame:
     """Product id with exact decimal price and cost, from clean products."""
     return products.select(
         F.col("product_id").alias("_price_product_id"),
-        F.col("product_price").try_cast(PRICE).alias("_price"),
-        F.col("product_cost").try_cast(PRICE).alias("_cost"),
+        F.col("product_price").cast(PRICE).alias("_price"),
+        F.col("product_cost").cast(PRICE).alias("_cost"),
     )

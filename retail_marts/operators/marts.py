@@ -20,7 +20,6 @@ from retail_marts.functions.scalar import classify_customer, days_since, ratio_p
 from retail_marts.operators import quality as Q
 from retail_marts.operators.conform import unit_prices
 from retail_marts.operators.ranking import (
-    SINGLE_TASK_VALUES,
     dense_rank_desc,
     join_dense_rank,
     nearest_rank,
@@ -29,7 +28,6 @@ from retail_marts.operators.ranking import (
     values_at,
 )
 from retail_marts.operators.relational import (
-    broadcast_if_small,
     enrich,
     fill_nulls,
     materialize,
@@ -67,7 +65,7 @@ def sales_line_values(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     prices = unit_prices(products)
     joined = sales.join(
-        broadcast_if_small(prices), sales["product_id"] == F.col("_price_product_id"), "left"
+        prices, sales["product_id"] == F.col("_price_product_id"), "left"
     )
     qty = F.col("order_quantity")
     revenue = (qty * F.col("_price")).cast(MONEY)
@@ -106,7 +104,7 @@ LINE_VALUE_COLUMNS = [
 def matched_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row: quantity x price over lines whose product is known; 0 if none."""
     prices = unit_prices(products)
-    joined = sales.join(broadcast_if_small(prices), sales["product_id"] == F.col("_price_product_id"), "inner")
+    joined = sales.join(prices, sales["product_id"] == F.col("_price_product_id"), "inner")
     return joined.agg(
         F.coalesce(F.sum((F.col("order_quantity") * F.col("_price")).cast(MONEY)), F.lit(0).cast(MONEY)).alias(
             "silver_revenue"
@@ -216,6 +214,17 @@ def category_performance_exact(products: DataFrame) -> DataFrame:
 CUSTOMER_ATTRIBUTES = ["full_name", "gender", "annual_income", "occupation", "education_level"]
 
 
+def customer_totals(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per buying customer: orders, units, lifetime value, last order and attributes."""
+    g = lines.groupBy("customer_id").agg(
+        F.countDistinct("order_number").alias("order_count"),
+        F.sum("order_quantity").cast("long").alias("units_purchased"),
+        round_half_up(F.sum("revenue").cast(MONEY), 2).cast(MONEY).alias("lifetime_value"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    return enrich(g, customers, "customer_id", CUSTOMER_ATTRIBUTES, "customer_id")
+
+
 def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75) -> DataFrame:
     """Per buying customer: orders, units, lifetime value, last order, segment and rank.
 
@@ -224,14 +233,7 @@ def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75
     or below it). The customer aggregate is materialised once, because the
     cutoff and the rank each read it.
     """
-    g = lines.groupBy("customer_id").agg(
-        F.countDistinct("order_number").alias("order_count"),
-        F.sum("order_quantity").cast("long").alias("units_purchased"),
-        round_half_up(F.sum("revenue").cast(MONEY), 2).cast(MONEY).alias("lifetime_value"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    # Customers grow with the business: join on measured sizes, no count up front.
-    g = materialize(enrich(g, customers, "customer_id", CUSTOMER_ATTRIBUTES, "customer_id", max_broadcast_rows=None))
+    g = materialize(customer_totals(lines, customers))
     # One ordering of the distinct lifetime values serves the cutoff and the rank.
     ordered, d, n = ordered_values(value_counts(g, "lifetime_value"))
     cutoff = values_at(ordered, [nearest_rank(p, n)])[0] if n else None
@@ -245,9 +247,7 @@ def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75
         *CUSTOMER_ATTRIBUTES,
         classify_customer("lifetime_value", "order_count", cutoff_col).alias("customer_segment"),
     )
-    return join_dense_rank(
-        segmented, "lifetime_value", "lifetime_value_rank", ordered, d, broadcast=d <= SINGLE_TASK_VALUES
-    )
+    return join_dense_rank(segmented, "lifetime_value", "lifetime_value_rank", ordered, d)
 
 
 def customer_value_checks(mart: DataFrame) -> list[DataFrame]:
@@ -437,7 +437,7 @@ def monthly_category_trend(lines: DataFrame, dimension: DataFrame) -> DataFrame:
     the lines are labelled without a shuffle and then aggregated once.
     """
     cats = dimension.select(F.col("product_id").alias("_cat_product_id"), "category_name")
-    labelled = lines.join(broadcast_if_small(cats), lines["product_id"] == F.col("_cat_product_id"), "left")
+    labelled = lines.join(cats, lines["product_id"] == F.col("_cat_product_id"), "left")
     g = labelled.groupBy("order_month_start", "category_name").agg(
         _money_sum("revenue"),
         _money_sum("gross_profit"),

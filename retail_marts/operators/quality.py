@@ -68,13 +68,14 @@ def check_row_count(df: DataFrame | None, name: str, spark: SparkSession, min_ro
     )
 
 
-def check_columns(df: DataFrame, expected: list[str], name: str, spark: SparkSession, ordered: bool = True) -> DataFrame:
+def check_columns(
+    df: DataFrame | list[str], expected: list[str], name: str, spark: SparkSession, ordered: bool = True
+) -> DataFrame:
     """Expected columns are present: as an ordered prefix, or as a subset."""
-    if ordered:
-        ok = df.columns[: len(expected)] == list(expected)
-        missing = 0 if ok else max(1, len([c for c in expected if c not in df.columns]))
-    else:
-        missing = len([c for c in expected if c not in df.columns])
+    columns = df if isinstance(df, list) else df.columns
+    missing = len([c for c in expected if c not in columns])
+    if ordered and columns[: len(expected)] != list(expected):
+        missing = max(1, missing)
     return spark.createDataFrame([(name, missing)], CHECK_SCHEMA)
 
 

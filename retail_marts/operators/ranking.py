@@ -18,8 +18,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many distinct values are ordered in one task.
-SINGLE_TASK_VALUES = 200_000
 # Target number of distinct values per range when ranges are needed.
 VALUES_PER_RANGE = 500_000
 
@@ -31,7 +29,6 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 def ordered_values(
     counts: DataFrame,
-    single_task_values: int = SINGLE_TASK_VALUES,
     values_per_range: int = VALUES_PER_RANGE,
 ) -> tuple[DataFrame, int, int]:
     """Positions of the distinct values in ascending order.
@@ -43,21 +40,11 @@ def ordered_values(
     """
     stats = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("_n").alias("n")).first()
     d, n = int(stats["d"]), int(stats["n"] or 0)
-    upto = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if d <= single_task_values:
-        ordered = counts.select(
-            "_v",
-            "_n",
-            F.row_number().over(Window.orderBy("_v")).alias("_pos"),
-            F.sum("_n").over(upto).alias("_cum"),
-        )
-        return ordered, d, n
-
-    ranges = math.ceil(d / values_per_range)
+    ranges = max(1, math.ceil(d / values_per_range))
     probs = [i / ranges for i in range(1, ranges)]
     keyed = counts.withColumn("_vd", F.col("_v").cast("double"))
-    cuts = sorted(set(keyed.approxQuantile("_vd", probs, 1.0 / (4 * ranges))))
-    splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
+    cuts = sorted(set(keyed.approxQuantile("_vd", probs, 1.0 / (4 * ranges)))) if probs else []
+    splits = [-math.inf, *([c for c in cuts if math.isfinite(c)] or [0.0]), math.inf]
     # NaN, which Spark orders above every number, gets its own last range.
     bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_b", handleInvalid="keep").transform(keyed)
 
@@ -84,15 +71,12 @@ def ordered_values(
     return ordered, d, n
 
 
-def join_dense_rank(df: DataFrame, col: str, name: str, ordered: DataFrame, d: int, broadcast: bool) -> DataFrame:
+def join_dense_rank(df: DataFrame, col: str, name: str, ordered: DataFrame, d: int) -> DataFrame:
     """Attach the descending dense rank of ``col`` from an :func:`ordered_values` result.
 
-    NULL gets rank ``d + 1``, after every value. ``broadcast`` marks the
-    ranked values for broadcast; pass it only when ``d`` is known to be small.
+    NULL gets rank ``d + 1``, after every value.
     """
     ranks = ordered.select(F.col("_v").alias("_rank_v"), (F.lit(d) - F.col("_pos") + 1).cast("int").alias(name))
-    if broadcast:
-        ranks = F.broadcast(ranks)
     joined = df.join(ranks, df[col] == F.col("_rank_v"), "left").drop("_rank_v")
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(d + 1).cast("int")))
 
@@ -101,7 +85,6 @@ def dense_rank_desc(
     df: DataFrame,
     col: str,
     name: str,
-    single_task_values: int = SINGLE_TASK_VALUES,
     values_per_range: int = VALUES_PER_RANGE,
 ) -> DataFrame:
     """Add ``name``: the dense rank of ``col`` over the whole table, highest first.
@@ -110,8 +93,8 @@ def dense_rank_desc(
     values. Equals ``dense_rank().over(Window.orderBy(desc_nulls_last(col)))``
     without gathering the table into one task.
     """
-    ordered, d, _ = ordered_values(value_counts(df, col), single_task_values, values_per_range)
-    return join_dense_rank(df, col, name, ordered, d, broadcast=d <= single_task_values)
+    ordered, d, _ = ordered_values(value_counts(df, col), values_per_range)
+    return join_dense_rank(df, col, name, ordered, d)
 
 
 def values_at(ordered: DataFrame, ks: list[int]) -> list:

@@ -8,10 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task instead of
-# being shuffled. The row count is measured before the decision is made.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def conform_columns(df: DataFrame, mapping: list[tuple[str, str, str]]) -> DataFrame:
     """Select, cast and rename: ``mapping`` is ``(source, target, type)`` triples.
@@ -26,17 +22,6 @@ def filter_valid_rows(df: DataFrame, date_col: str, qty_col: str) -> DataFrame:
     return df.where(F.col(date_col).isNotNull() & (F.col(qty_col) >= 1))
 
 
-# An input read in at most this many splits is small (a split is at most a
-# file block or a Parquet row group, typically 128-256 MB).
-FEW_SPLITS = 16
-
-
-def has_few_splits(df: DataFrame, limit: int = FEW_SPLITS) -> bool:
-    """True when ``df`` is read in fewer splits than both ``limit`` and the
-    number of tasks the cluster runs at once, so its size is small and bounded."""
-    return df.rdd.getNumPartitions() < min(limit, df.sparkSession.sparkContext.defaultParallelism)
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row per key under ``order``; NULL keys group together.
 
@@ -69,37 +54,23 @@ def fill_nulls(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its measured row count is within ``max_rows``.
-
-    Dimensions grow with the business; above the limit, or with
-    ``max_rows=None``, no hint is given and the join is planned on measured
-    sizes: adaptive execution turns it into a broadcast join only if the
-    dimension's shuffle output is small, and splits skewed partitions.
-    """
-    if max_rows is None:
-        return df
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def enrich(
     facts: DataFrame,
     dim: DataFrame,
     key: str,
     cols: list[str],
     dim_key: str | None = None,
-    max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join dimension attributes onto already aggregated rows.
 
     The dimension is expected to be unique on its key, so no row fans out.
-    A NULL fact key finds no match and keeps NULL attributes. Pass
-    ``max_broadcast_rows=None`` for a dimension as large as the facts, so it
-    is not counted up front.
+    A NULL fact key finds no match and keeps NULL attributes. Adaptive
+    execution broadcasts the dimension where its measured size allows, and
+    splits skewed partitions where it does not.
     """
     dim_key = dim_key or key
     side = dim.select(F.col(dim_key).alias("_dim_key"), *cols)
-    joined = facts.join(broadcast_if_small(side, max_broadcast_rows), facts[key] == F.col("_dim_key"), "left")
+    joined = facts.join(side, facts[key] == F.col("_dim_key"), "left")
     return joined.drop("_dim_key")
 
 

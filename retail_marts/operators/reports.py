@@ -157,7 +157,7 @@ def customer_kpis(customers: DataFrame) -> DataFrame:
         F.count_if(seg == "Repeat").cast("long").alias("repeat_customers"),
         F.count_if(seg == "Standard").cast("long").alias("standard_customers"),
         F.sum(_money("lifetime_value")).cast("double").alias("customer_revenue"),
-        F.avg(_money("lifetime_value")).cast("double").alias("average_customer_value"),
+        (F.sum(_money("lifetime_value")).cast("double") / F.count("lifetime_value")).alias("average_customer_value"),
     )
 
 

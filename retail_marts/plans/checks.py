@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from retail_marts.operators import marts as M
 from retail_marts.operators.ranking import approx_percentile, interpolated_percentile, nearest_rank_percentile
 from retail_marts.operators.relational import materialize
-from retail_marts.plans.context import Layers
+from retail_marts.plans.context import Layers, read_raw
 from retail_marts.plans.sql_common import over
 
 
@@ -18,6 +18,13 @@ def order_grain_profile(spark: SparkSession, folder: str) -> DataFrame:
     return M.order_grain_profile(Layers(spark, folder).raw("sales_raw"))
 
 
+def raw_email_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers delivered with an email address that has no ``@``, before masking hides the fault."""
+    customers = read_raw(spark, folder, "customers_raw")
+    failing = customers.where(~F.contains("EmailAddress", F.lit("@")))
+    return failing.groupBy(F.col("CustomerKey").alias("customer_id")).agg(F.count(F.lit(1)).alias("failing_rows"))
+
+
 def duplicate_line_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales line keys held by more than one row."""
     return M.duplicate_line_keys(Layers(spark, folder).raw("sales_raw"))

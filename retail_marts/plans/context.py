@@ -154,6 +154,10 @@ class Layers:
     def category_performance(self) -> DataFrame:
         return M.category_performance_exact(self.product_performance)
 
+    @cached_property
+    def customer_totals(self) -> DataFrame:
+        return M.customer_totals(self.lines, self.customers_clean)
+
     @cached_property
     def customer_value(self) -> DataFrame:
         return M.customer_value_exact(self.lines, self.customers_clean)

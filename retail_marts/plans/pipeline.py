@@ -68,8 +68,11 @@ def land_bronze(spark: SparkSession, sources: dict[str, tuple[str, str | None]],
     return run_concurrently({name: step(name) for name in I.INGEST_JOBS})
 
 
-def build_silver(layers: Layers, store: TableStore) -> dict[str, DataFrame]:
-    """Write the silver tables concurrently, each after its own assertions; return them as written."""
+def build_silver(layers: Layers, store: TableStore) -> dict[str, DataFrame | None]:
+    """Write the silver tables concurrently, each after its own assertions; return them as written.
+
+    A table that fails its assertions is not written and comes back as None.
+    """
     # name: (rows, checks, keep schema, stage before checking)
     specs = {
         "customers_clean": (layers.customers_clean, C.customers_clean_checks, False, True),
@@ -84,7 +87,14 @@ def build_silver(layers: Layers, store: TableStore) -> dict[str, DataFrame]:
 
     def step(name):
         df, checks, keep, stage = specs[name]
-        return lambda: publish(store, df, "silver", name, checks, keep_schema=keep, stage=stage)
+
+        def run():
+            try:
+                return publish(store, df, "silver", name, checks, keep_schema=keep, stage=stage)
+            except Q.DataQualityError:
+                return None
+
+        return run
 
     return run_concurrently({name: step(name) for name in specs})
 
@@ -204,6 +214,18 @@ def _missing_all(spark: SparkSession, names: list[str]) -> DataFrame:
     return out
 
 
+def stage_and_gate(spark: SparkSession, layers: Layers, store: TableStore) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Build silver and staged gold, then write the quality report; return the staged marts and the report.
+
+    Raises after writing the report when a check fails. Without all silver
+    tables there are no marts, and the report shows both as missing.
+    """
+    silver = build_silver(layers, store)
+    complete = all(df is not None for df in silver.values())
+    staged = stage_gold(silver_layers(spark, silver), store) if complete else {}
+    return staged, run_gate(spark, silver, staged, store)
+
+
 def run_gate(spark: SparkSession, silver: dict, gold: dict, store: TableStore) -> DataFrame:
     """Write the quality report to ``gold.quality_results``, then raise if a check failed."""
     return Q.quality_gate(
@@ -212,14 +234,10 @@ def run_gate(spark: SparkSession, silver: dict, gold: dict, store: TableStore) -
 
 
 def publish_gold(store: TableStore, staged: dict[str, DataFrame]) -> None:
-    """Copy the staged marts to gold concurrently; derived marts keep their published schema."""
-
-    def step(name, df):
-        if name in DERIVED_GOLD:
-            return lambda: store.overwrite_keep_schema(df, "gold", name)
-        return lambda: store.overwrite(df, "gold", name)
-
-    run_concurrently({name: step(name, df) for name, df in staged.items()})
+    """Publish all staged marts or, if a derived one changes its published schema, none."""
+    for name in DERIVED_GOLD:
+        store.check_schema(staged[name], "gold", name)
+    store.overwrite_all(staged, "gold", run_concurrently)
 
 
 def refresh_marts_job(spark: SparkSession, sources: dict[str, tuple[str, str | None]], store: TableStore) -> DataFrame:
@@ -241,9 +259,7 @@ def refresh_marts_job(spark: SparkSession, sources: dict[str, tuple[str, str | N
             "returns_raw": store.read("bronze", "returns_raw"),
         },
     )
-    silver = build_silver(bronze, store)
-    staged = stage_gold(silver_layers(spark, silver), store)
-    report = run_gate(spark, silver, staged, store)
+    staged, report = stage_and_gate(spark, bronze, store)
     publish_gold(store, staged)
     return report
 
@@ -275,7 +291,4 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     Writes the report, raises if any check failed, otherwise returns it.
     """
     store = work_store(spark, "quality_gate")
-    layers = Layers(spark, folder)
-    silver = build_silver(layers, store)
-    staged = stage_gold(silver_layers(spark, silver), store)
-    return run_gate(spark, silver, staged, store)
+    return stage_and_gate(spark, Layers(spark, folder), store)[1]

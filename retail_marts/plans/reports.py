@@ -73,15 +73,15 @@ def orders_by_subcategory(spark: SparkSession, folder: str, k: int | None = 20)
 
 
 def orders_by_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return R.orders_by_gender(Layers(spark, folder).customer_value)
+    return R.orders_by_gender(Layers(spark, folder).customer_totals)
 
 
 def orders_by_income_band(spark: SparkSession, folder: str, closed: str = "left") -> DataFrame:
-    return R.orders_by_income_band(Layers(spark, folder).customer_value, closed)
+    return R.orders_by_income_band(Layers(spark, folder).customer_totals, closed)
 
 
 def orders_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
-    return R.orders_by_occupation(Layers(spark, folder).customer_value)
+    return R.orders_by_occupation(Layers(spark, folder).customer_totals)
 
 
 def monthly_category_trend(spark: SparkSession, folder: str) -> DataFrame:

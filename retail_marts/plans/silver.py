@@ -8,10 +8,12 @@ store below the checkpoint folder and returns the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retail_marts.functions import mask_phone
 from retail_marts.operators import conform as C
 from retail_marts.operators import marts as M
-from retail_marts.plans.context import Layers, publish, work_store
+from retail_marts.plans.context import Layers, publish, read_raw, work_store
 from retail_marts.plans.sql_common import mask_email as _sql_mask_email
 from retail_marts.plans.sql_common import over as _over
 
@@ -30,6 +32,12 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     return publish(store, layers.customers_clean, "silver", "customers_clean", C.customers_clean_checks)
 
 
+def masked_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer phone numbers with all but the last four digits masked, one row per delivered row."""
+    phones = read_raw(spark, folder, "customer_phones_raw")
+    return phones.select(F.col("CustomerKey").alias("customer_id"), mask_phone("Phone").alias("phone"))
+
+
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     """Clean product table, money rounded to cents."""
     layers = Layers(spark, folder)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.operators import quality as Q
-from retail_marts.sources.readers import read_source
+from retail_marts.sources.readers import read_source, source_columns
 from retail_marts.sources.schemas import SALES_LINE_KEY, SOURCE_SPECS
 from retail_marts.sources.store import TableStore
 
@@ -26,11 +26,12 @@ def ingest_customers(spark: SparkSession, path: str, store: TableStore, fmt: str
     in order, or has a NULL CustomerKey.
     """
     spec = SOURCE_SPECS["customers"]
+    # Reading binds the fixed schema, which would hide missing or swapped columns.
+    Q.require([Q.check_columns(source_columns(spark, spec, path, fmt), spec.schema.fieldNames(), "expected_columns", spark)])
     df = read_source(spark, spec, path, fmt)
     Q.require(
         [
             _not_empty_rule_check(df),
-            Q.check_columns(df, spec.schema.fieldNames(), "expected_columns", spark),
             Q.row_checks(df, {"customer_key_not_null": Q.not_null_rule(["CustomerKey"])}),
         ]
     )

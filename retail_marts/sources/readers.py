@@ -114,6 +114,15 @@ def read_source(spark: SparkSession, spec: SourceSpec, path: str, fmt: str | Non
     return add_audit_columns(df)
 
 
+def source_columns(spark: SparkSession, spec: SourceSpec, path: str, fmt: str | None = None) -> list[str]:
+    """The column names that a delimited or Parquet source itself carries, in order."""
+    fmt = fmt or spec.format
+    if fmt == "parquet":
+        return spark.read.parquet(path).columns
+    separators = {"csv": ",", "csv_folder": ",", "csv_pipe": "|", "tsv": "\t"}
+    return spark.read.options(header="true", sep=separators[fmt]).csv(path).columns
+
+
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """Stack extracts with the same columns, by name, keeping duplicates."""
     if not dfs:

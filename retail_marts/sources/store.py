@@ -10,10 +10,9 @@ users can query it by name.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,11 +82,9 @@ class TableStore:
     def exists(self, layer: str, name: str) -> bool:
         if self.register_in_catalog:
             return self.spark.catalog.tableExists(f"{layer}.{name}")
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        # A folder without readable files exists too: a broken table is an error, not a missing one.
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table by layer and name (the Spark equivalent of ``spark.table``)."""
@@ -134,14 +131,32 @@ class TableStore:
         # The schema is known: reading it back needs no footer scan.
         return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
 
-    def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace the table's rows, rejecting columns or types that differ from it."""
+    def overwrite_all(self, tables: dict[str, DataFrame], layer: str, run: Callable[[dict], dict]) -> None:
+        """Replace several tables of a layer; ``run`` executes the named writes.
+
+        With a catalog every new version is written before the first table is
+        pointed at its own, so a failed write changes none of them.
+        """
+        if not self.register_in_catalog:
+            run({name: lambda n=name, df=df: self.overwrite(df, layer, n) for name, df in tables.items()})
+            return
+        versions = {name: self._new_version(layer, name) for name in tables}
+        run({name: lambda n=name, df=df: df.write.parquet(versions[n]) for name, df in tables.items()})
+        for name, df in tables.items():
+            self._point(layer, name, versions[name], df.schema)
+
+    def check_schema(self, df: DataFrame, layer: str, name: str) -> None:
+        """Raise ``SchemaMismatchError`` if columns or types differ from the table's, if it exists."""
         old = self.schema_of(layer, name)
         if old is not None and not _same_schema(old, df.schema):
             raise SchemaMismatchError(
                 f"{layer}.{name} has columns {old.simpleString()}, "
                 f"refusing to replace them with {df.schema.simpleString()}"
             )
+
+    def overwrite_keep_schema(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace the table's rows, rejecting columns or types that differ from it."""
+        self.check_schema(df, layer, name)
         return self.overwrite(df, layer, name)
 
     def append_new_keys(self, df: DataFrame, layer: str, name: str, keys: list[str]) -> int:
@@ -162,22 +177,19 @@ class TableStore:
 
     def append_rows(self, df: DataFrame, layer: str, name: str) -> int:
         """Append rows as they are; nothing is written when there are none."""
-        rows = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n = rows.count()
-            if not n:
-                return 0
-            if self.register_in_catalog and not self.exists(layer, name):
-                version = self._new_version(layer, name)
-                rows.write.parquet(version)
-                self._point(layer, name, version, rows.schema)
-            else:
-                rows.write.mode("append").parquet(self.location(layer, name))
-                if self.register_in_catalog:
-                    self.spark.catalog.refreshTable(f"{layer}.{name}")
-            return n
-        finally:
-            rows.unpersist()
+        if df.isEmpty():
+            return 0
+        counted = Observation()
+        rows = df.observe(counted, F.count(F.lit(1)).alias("rows"))  # counts while it writes
+        if self.register_in_catalog and not self.exists(layer, name):
+            version = self._new_version(layer, name)
+            rows.write.parquet(version)
+            self._point(layer, name, version, rows.schema)
+        else:
+            rows.write.mode("append").parquet(self.location(layer, name))
+            if self.register_in_catalog:
+                self.spark.catalog.refreshTable(f"{layer}.{name}")
+        return counted.get["rows"]
 
     def write_partitioned(self, df: DataFrame, layer: str, name: str, cols: list[str]) -> DataFrame:
         """Replace the table with one folder per value of ``cols``, read back by path.
@@ -186,7 +198,8 @@ class TableStore:
         NULL values get their own folder and read back as NULL.
         """
         path = self.path(layer, name)
-        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
+        # Rebalanced by value: few files each, and a large value is split over several.
+        df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
         # Partition columns come back after the data columns, typed as written
         # rather than by inference from the folder names.
         data_cols = [f for f in df.schema.fields if f.name not in cols]

@@ -33,11 +33,11 @@ def read_sales_stream(
 ) -> DataFrame:
     """Stream the sales files of a landing folder under the fixed schema.
 
-    CSV files get their audit columns from the file itself: the path, and
-    the file's modification time as its landing time. Parquet files that
-    already carry audit columns keep them. Files are taken oldest first.
+    CSV files get their audit columns on landing: the path, and the time of
+    the run. Parquet files that already carry audit columns keep them. Files
+    are taken oldest first, however old they are.
     """
-    reader = spark.readStream.option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
@@ -49,7 +49,7 @@ def read_sales_stream(
         return df.select(
             "*",
             F.col("_metadata.file_path").alias("_source_file"),
-            F.col("_metadata.file_modification_time").alias("_ingestion_timestamp"),
+            F.current_timestamp().alias("_ingestion_timestamp"),
         )
     if fmt == "parquet":
         schema = StructType(SALES.fields + AUDIT_FIELDS)
@@ -75,26 +75,13 @@ def first_landing_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def append_first_landings(batch: DataFrame, store: TableStore, keys: list[str]) -> int:
-    """Append the batch rows that are the first landing of their line key.
+    """Append the batch rows whose line key no earlier batch landed; return how many.
 
-    A row is skipped when the table already holds its key from an earlier
-    landing, or from the same file (a batch re-run after a crash). Rows of
-    one landing that several micro-batches share all land.
+    Arrival counts, not the files' times: a late file adds only keys that the
+    table lacks. Within the batch, a key's earliest landing wins. A batch that
+    runs again after a crash finds its own keys in the table and adds nothing.
     """
-    rows = first_landing_per_key(batch, keys)
-    if not store.exists(BRONZE_LAYER, BRONZE_SALES):
-        return store.append_new_keys(rows, BRONZE_LAYER, BRONZE_SALES, keys)
-    target = store.read(BRONZE_LAYER, BRONZE_SALES).select(
-        *[F.col(k).alias(f"_t_{k}") for k in keys],
-        F.col("_ingestion_timestamp").alias("_t_ts"),
-        F.col("_source_file").alias("_t_file"),
-    )
-    same_key = [rows[k].eqNullSafe(target[f"_t_{k}"]) for k in keys]
-    seen = (target["_t_ts"] < rows["_ingestion_timestamp"]) | (
-        (target["_t_ts"] == rows["_ingestion_timestamp"]) & (target["_t_file"] == rows["_source_file"])
-    )
-    new_rows = rows.join(target, [*same_key, seen], "left_anti")
-    return store.append_rows(new_rows, BRONZE_LAYER, BRONZE_SALES)
+    return store.append_new_keys(first_landing_per_key(batch, keys), BRONZE_LAYER, BRONZE_SALES, keys)
 
 
 def append_batch(store: TableStore, keys: list[str]):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts.plans import bronze, pipeline
+from retail_marts.plans import bronze, checks, pipeline, silver
 from retail_marts.sources import schemas as S
 
 LANDINGS = {
@@ -38,3 +38,16 @@ def test_quality_gate_passes_on_clean_samples(spark, sf_small):
     report = pipeline.quality_gate(spark, sf_small).collect()
     assert len(report) == 23
     assert all(r.status == "PASS" and r.detail == "0" for r in report)
+
+
+def test_phone_masks_and_raw_emails(spark, scratch):
+    # Customers and numbers made up for the test.
+    phones = ["(106) 555-0142", "1065550142", "n/a", "", "142", "1065550142 ", "555-0142 x7", None]
+    spark.createDataFrame([(k, p) for k, p in enumerate(phones)], "CustomerKey long, Phone string").write.parquet(
+        f"{scratch}/customer_phones_raw.parquet"
+    )
+    got = {r.customer_id: r.phone for r in silver.masked_phones(spark, scratch).collect()}
+    assert got == dict(enumerate(["***-***-0142"] * 2 + ["***-***-"] * 5 + [None]))
+    emails = [(1, "a@example.com"), (1, "nobody"), (1, "nobody"), (2, None), (3, ""), (4, "a@@example.com")]
+    spark.createDataFrame(emails, "CustomerKey long, EmailAddress string").write.parquet(f"{scratch}/customers_raw.parquet")
+    assert {tuple(r) for r in checks.raw_email_check(spark, scratch).collect()} == {(1, 2), (3, 1)}

@@ -126,6 +126,16 @@ def test_unpack_json_field_by_field(spark):
     ]
 
 
+def test_unpack_json_needs_one_complete_object(spark):
+    # Message bodies made up for the test, most of them deliberately broken.
+    good = '{"ProductKey": 5, "ReturnQuantity": 1}'
+    broken = [good + " junk", good + good, good + "}", good + "]", good + "," + good, f"[{good}]", good[:-1], "", "null"]
+    repeated = '{"note": 1, "ProductKey": 5, "note": 2, "ReturnQuantity": 1}'
+    df = spark.createDataFrame([(b,) for b in [*broken, repeated]], "body string")
+    got = [tuple(r) for r in df.select(*unpack_json("body", BODY)).collect()]
+    assert got == [(None, None, None, None)] * len(broken) + [(None, None, 5, 1)]
+
+
 def test_sql_functions_match_column_functions(spark):
     from retail_marts.functions.sql import register_sql_functions
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.operators.quality import DataQualityError
 from retail_marts.plans import pipeline as P
-from retail_marts.sources.store import TableStore
+from retail_marts.sources.store import SchemaMismatchError, TableStore
 from tests import shop
 
 GATE_CHECKS = 23
@@ -99,6 +99,31 @@ def test_failed_gate_writes_report_and_keeps_published_marts(spark, scratch):
     assert contents(store.read("gold", "sales_by_month")) == published
 
 
+def test_failed_table_still_leaves_a_report(spark, scratch):
+    tables = shop.raw_tables(spark)
+    store = TableStore(spark, f"{scratch}/store")
+    twice = dict(tables, products_raw=tables["products_raw"].union(tables["products_raw"]))
+    with pytest.raises(DataQualityError):
+        P.stage_and_gate(spark, P.Layers(spark, raw=twice), store)
+    report = {r.check_name: r for r in store.read("gold", "quality_results").collect()}
+    assert len(report) == GATE_CHECKS
+    assert report["products_unique_key"].status == "FAIL"
+    assert report["customers_unique_key"].status == "PASS"
+
+
+def test_changed_schema_of_one_mart_publishes_none(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    staged, _ = P.stage_and_gate(spark, P.Layers(spark, raw=shop.raw_tables(spark)), store)
+    P.publish_gold(store, staged)
+    before = {n: contents(store.read("gold", n)) for n in staged}
+    changed = {n: df.limit(0) for n, df in staged.items()}
+    name = next(iter(P.DERIVED_GOLD))
+    changed[name] = changed[name].withColumn("extra", F.lit(1))
+    with pytest.raises(SchemaMismatchError):
+        P.publish_gold(store, changed)
+    assert {n: contents(store.read("gold", n)) for n in staged} == before
+
+
 def test_each_check_can_fail(spark, scratch):
     layers = P.Layers(spark, raw=shop.raw_tables(spark))
     store = TableStore(spark, f"{scratch}/store")

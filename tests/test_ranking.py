@@ -28,19 +28,19 @@ def values(spark):
     return spark.createDataFrame(rows, "id long, v double")
 
 
-@pytest.mark.parametrize("single_task", [10**9, 5])
-def test_dense_rank_matches_plain_window(values, single_task):
+@pytest.mark.parametrize("per_range", [10**9, 50, 5])
+def test_dense_rank_matches_plain_window(values, per_range):
     plain = values.withColumn("r", F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
     want = {r.id: r.r for r in plain.collect()}
-    got_df = dense_rank_desc(values, "v", "r", single_task_values=single_task, values_per_range=97)
+    got_df = dense_rank_desc(values, "v", "r", values_per_range=per_range)
     got = {r.id: r.r for r in got_df.collect()}
     assert got == want
 
 
-@pytest.mark.parametrize("single_task", [10**9, 5])
-def test_kth_and_percentiles_match_sorting(values, single_task):
+@pytest.mark.parametrize("per_range", [10**9, 50, 5])
+def test_kth_and_percentiles_match_sorting(values, per_range):
     xs = sorted(r.v for r in values.collect() if r.v is not None)
-    kw = dict(single_task_values=single_task, values_per_range=50)
+    kw = dict(values_per_range=per_range)
     ks = [1, 2, len(xs) // 3, len(xs) - 1, len(xs)]
     assert kth_smallest(values, "v", ks, **kw) == [xs[k - 1] for k in ks]
     for p in (0.0, 0.1, 0.5, 0.75, 0.9, 1.0):
@@ -65,7 +65,7 @@ def test_rank_with_nan_on_the_range_path(spark):
     df = spark.createDataFrame(rows, "id long, v double")
     plain = df.withColumn("r", F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
     want = {r.id: r.r for r in plain.collect()}
-    got = {r.id: r.r for r in dense_rank_desc(df, "v", "r", single_task_values=3, values_per_range=7).collect()}
+    got = {r.id: r.r for r in dense_rank_desc(df, "v", "r", values_per_range=7).collect()}
     assert got == want
 
 

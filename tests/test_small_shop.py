@@ -87,18 +87,21 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-def test_dedup_plan_depends_on_input_splits(spark):
+@pytest.mark.parametrize("splits", [2, 16])
+def test_dedup_limits_each_split_before_the_shuffle(spark, splits):
     from retail_marts.operators.conform import clean_sales
     from tests.shop import sales_raw
 
-    raw = sales_raw(spark)
-    parallel = spark.sparkContext.defaultParallelism
-    # Many splits: Spark's partial group limit runs on every split before the shuffle.
-    many = _plan(clean_sales(raw.repartition(parallel * 2)))
-    assert "WindowGroupLimit" in many and "Partial" in many
-    # Few splits: the input is spread by line key once, and the window reuses it.
-    few = _plan(clean_sales(raw.coalesce(1)))
-    assert "Partial" not in few and few.count("Exchange hashpartitioning(OrderNumber") == 1
+    plan = _plan(clean_sales(sales_raw(spark).repartition(splits)))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_customer_kpis_mean_is_not_rounded(spark):
+    rows = [(1, "Repeat", 100.0), (2, "Standard", 100.0), (3, "High Value", 100.01)]
+    customers = spark.createDataFrame(rows, "customer_id long, customer_segment string, lifetime_value double")
+    found = R.customer_kpis(customers).first()
+    assert found.average_customer_value == pytest.approx(300.01 / 3, abs=1e-12)
+    assert (found.total_customers, found.high_value_customers, found.customer_revenue) == (3, 1, 300.01)
 
 
 def test_customer_cohorts(layers):

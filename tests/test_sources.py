@@ -40,6 +40,22 @@ def test_pipe_csv_with_quotes_and_bad_integers(spark, scratch):
     assert [r.TotalChildren for r in rows] == [2, None]
 
 
+@pytest.mark.parametrize("fmt", ["csv_pipe", "parquet"])
+@pytest.mark.parametrize("change", ["fewer", "swapped"])
+def test_customer_file_with_other_columns_lands_nothing(spark, scratch, fmt, change):
+    names = S.CUSTOMERS.fieldNames()
+    names = names[:5] if change == "fewer" else [names[0], names[1], names[3], names[2], *names[4:]]
+    rows = spark.createDataFrame([tuple("1" for _ in names)], names)  # made up
+    path, store = f"{scratch}/customers", TableStore(spark, f"{scratch}/store")
+    if fmt == "parquet":
+        rows.withColumn("CustomerKey", F.lit(1).cast("long")).write.parquet(path)
+    else:
+        rows.write.options(header="true", sep="|").csv(path)
+    with pytest.raises(DataQualityError):
+        I.ingest_customers(spark, path, store, fmt)
+    assert not store.exists("bronze", "customers_raw")
+
+
 def test_tsv_pads_short_rows_and_ignores_header_names(spark, scratch):
     text = "Key\tName\tLand\tPart\tBoss\n1\tCascadia\tUnited States\tNorth America\ta@example.net\n2\tGulf\tUnited States\nx\tNowhere\tLand\n"
     rows = scan_tsv(spark, write(f"{scratch}/t.tsv", text), S.TERRITORIES).collect()

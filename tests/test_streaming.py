@@ -63,8 +63,20 @@ def test_stream_lands_first_landing_of_each_key_across_restarts(spark, scratch):
         ],
         key=str,
     )
-    stamps = {os.path.basename(r._source_file): r._ingestion_timestamp for r in table.collect()}
-    assert stamps["Sales_2021.csv"] == dt.datetime(2022, 1, 2)
+
+
+def test_late_files_land_with_their_new_keys_only(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    store, checkpoint = TableStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "checkpoint")
+    newest = dt.datetime(2024, 5, 20)
+    land(landing, "newest.csv", newest, [("SO1", 1, 1)])
+    ingest_new_sales_files(spark, landing, store, checkpoint)
+    for days in (3, 8, 400):
+        land(landing, f"late_{days}.csv", newest - dt.timedelta(days=days), [("SO1", 1, 7), (f"SO{days}", 1, 2)])
+        table = ingest_new_sales_files(spark, landing, store, checkpoint)
+    got = sorted((r.OrderNumber, r.OrderQuantity) for r in table.collect())
+    assert got == [("SO1", 1), ("SO3", 2), ("SO400", 2), ("SO8", 2)]
 
 
 def test_rerun_of_a_finished_batch_appends_nothing(spark, scratch):
