@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from retail_marts.llm.rows import slices, utf8
-from retail_marts.operators.relational import materialize
 
 #: Text in a block. A longer document makes a block of its own.
 BLOCK_BYTES = 4 << 20
 
-BLOCK_SCHEMA = "block long, documents binary, tokens binary"
+BLOCK_SCHEMA = "block long, digest long, documents binary, tokens binary"
 
 
 def pack(table: pa.Table | pa.RecordBatch) -> bytes:
@@ -58,12 +57,24 @@ def in_shards(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
 
-def text_blocks(documents: DataFrame, text: str, split: Callable[[bytes], list[bytes]]) -> DataFrame:
-    """Pack documents into blocks, written once below the checkpoint folder.
+def pack_tokens(tokens: list[bytes]) -> bytes:
+    """The distinct tokens of a block as compressed bytes."""
+    return pack(pa.table({"token": pa.array(tokens, pa.large_binary())}))
+
+
+def text_blocks(
+    documents: DataFrame,
+    text: str,
+    split: Callable[[bytes], list[bytes]],
+    describe: Callable[[list[bytes]], bytes] = pack_tokens,
+) -> DataFrame:
+    """Pack documents into blocks.
 
     ``split`` cuts a whole text into tokens. In each block ``documents`` holds
-    the other columns and a list of ``_codes`` per document, ``tokens`` the distinct
-    tokens that the codes count off.
+    the other columns and a list of ``_codes`` per document, ``tokens`` what
+    ``describe`` makes of the distinct tokens that the codes count off, and
+    ``digest`` a hash of these. Blocks are cut as the rows come: write them to a
+    table before reading them twice, or compare digests.
     """
     kept = [name for name in documents.columns if name != text]
     arrow = to_arrow_schema(documents.select(*kept).schema)
@@ -77,11 +88,13 @@ def text_blocks(documents: DataFrame, text: str, split: Callable[[bytes], list[b
             flat = np.concatenate(codes) if codes else np.zeros(0, np.int32)
             lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(flat, pa.int32()))
             table = pa.Table.from_batches(rows, arrow).combine_chunks().append_column("_codes", lists)
-            tokens = pa.table({"token": pa.array(list(index), pa.large_binary())})
-            columns = [[base + made], [pack(table)], [pack(tokens)]]
+            tokens = list(index)
+            digest = xxhash.xxh3_64_intdigest(b"\0".join(tokens)) - (1 << 63)
+            columns = [[base + made], [digest], [pack(table)], [describe(tokens)]]
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                ["block", "documents", "tokens"],
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                ["block", "digest", "documents", "tokens"],
             )
 
         for batch in slices(batches):
@@ -101,4 +114,4 @@ def text_blocks(documents: DataFrame, text: str, split: Callable[[bytes], list[b
         if codes:
             yield block()
 
-    return materialize(documents.select(*kept, text).mapInArrow(run, BLOCK_SCHEMA))
+    return documents.select(*kept, text).mapInArrow(run, BLOCK_SCHEMA)

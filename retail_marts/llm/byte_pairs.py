@@ -41,7 +41,8 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
 
     Documents are packed into blocks, whose distinct words are shuffled by hash
     so that each distinct word is encoded once; the ids join their block again
-    and documents are put together by position. A null text counts as empty and
+    and documents are put together by position. The documents are read twice and
+    must come in the same order, as from files; if not, this raises. A null text counts as empty and
     has no ids. Repeated rows and all other columns are kept; an older ``ids`` gives way.
     """
     spark = documents.sparkSession
@@ -57,20 +58,21 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
     def deal(batches):
         """The distinct words of each block, shard by shard."""
         for batch in batches:
-            for block, tokens in zip(batch["block"].to_pylist(), batch["tokens"].to_pylist(), strict=True):
-                words = unpack(tokens)["token"].combine_chunks()
+            for row in batch.to_pylist():
+                words = unpack(row["tokens"])["token"].combine_chunks()
                 order, starts = in_shards(hashes(words.to_pylist()), shards)
                 words = words.take(pa.array(order))
                 pieces = [
-                    (s, block, pack(pa.table({"token": words[starts[s] : starts[s + 1]]})))
+                    (s, row["block"], row["digest"], pack(pa.table({"token": words[starts[s] : starts[s + 1]]})))
                     for s in range(shards)
                     if starts[s] < starts[s + 1]
                 ]
                 if pieces:
                     columns = zip(*pieces, strict=True)
-                    types = (pa.int32(), pa.int64(), pa.binary())
+                    types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["shard", "block", "words"]
+                        [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                        ["shard", "block", "digest", "words"],
                     )
 
     def encode(shard: pa.Table) -> pa.Table:
@@ -82,19 +84,24 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
         each = ids.take(distinct.indices)
         ends = np.cumsum([0, *map(len, pieces)])
         answers = [pack(pa.table({"ids": each[a:b]})) for a, b in zip(ends, ends[1:], strict=False)]
-        return pa.table({"shard": shard["shard"], "block": shard["block"], "ids": pa.array(answers, pa.binary())})
+        return shard.select(["shard", "block", "digest"]).append_column("ids", pa.array(answers, pa.binary()))
+
+    def places(words: list[bytes]) -> bytes:
+        """Where each word's ids stand once the answers of all shards are put in a row."""
+        order, _ = in_shards(hashes(words), shards)
+        place = np.empty(len(words), np.int32)
+        place[order] = np.arange(len(words), dtype=np.int32)
+        return pack(pa.table({"place": place}))
 
     def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """The documents of one block, each code replaced by its word's ids."""
-        table = unpack(blocks["documents"][0].as_py())
-        words = unpack(blocks["tokens"][0].as_py())["token"].to_pylist()
-        order, _ = in_shards(hashes(words), shards)
+        if not blocks.num_rows:
+            raise ValueError("the documents came in another order when read again; write them to a table first")
+        table, place = unpack(blocks["documents"][0].as_py()), unpack(blocks["tokens"][0].as_py())["place"].to_numpy()
         by_shard = answers.sort_by("shard")["ids"].to_pylist()
-        place = np.empty(len(words), np.int64)
-        place[order] = np.arange(len(words))
         codes = table["_codes"].combine_chunks()
         offsets = codes.offsets.to_numpy()
-        if words:
+        if len(place):
             ids = pa.concat_arrays([unpack(a)["ids"].combine_chunks() for a in by_shard])
             text_ids = ids.take(pa.array(place[codes.flatten().to_numpy()]))
             flat = text_ids.flatten()
@@ -105,10 +112,12 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
         columns = [table[i].combine_chunks() for i in range(len(kept))]
         return pa.Table.from_arrays([*columns, lists.cast(arrow.field("ids").type)], schema=arrow)
 
-    blocks = text_blocks(documents.drop("ids"), text, split)
-    dealt = blocks.select("block", "tokens").mapInArrow(deal, "shard int, block long, words binary")
-    encoded = dealt.groupBy("shard").applyInArrow(encode, "shard int, block long, ids binary")
-    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, out)
+    # The texts are read twice, which takes less room than keeping the blocks.
+    words = text_blocks(documents.drop("ids"), text, split).select("block", "digest", "tokens")
+    dealt = words.mapInArrow(deal, "shard int, block long, digest long, words binary")
+    encoded = dealt.groupBy("shard").applyInArrow(encode, "shard int, block long, digest long, ids binary")
+    blocks = text_blocks(documents.drop("ids"), text, split, places)
+    return blocks.groupBy("block", "digest").cogroup(encoded.groupBy("block", "digest")).applyInArrow(assemble, out)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:

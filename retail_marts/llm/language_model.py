@@ -168,7 +168,7 @@ def score_documents(
     """
     shards = n_shards(documents.sparkSession)
     ready = documents.drop(*MEASURES).withColumn("held_out", F.coalesce(F.col(held_out), F.lit(False)))
-    blocks = text_blocks(ready, text, tokens)
+    blocks = materialize(text_blocks(ready, text, tokens))
     dealt = blocks.mapInArrow(partial(_deal, shards), "length int, shard int, block long, grams binary")
     schema = "length int, shard int, block long, counts binary, seen long, total long"
     counted = materialize(dealt.groupBy("length", "shard").applyInArrow(_count, schema))
