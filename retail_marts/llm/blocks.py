@@ -65,8 +65,9 @@ def pack_tokens(tokens: list[bytes]) -> bytes:
 def text_blocks(
     documents: DataFrame,
     text: str,
-    split: Callable[[bytes], list[bytes]],
+    split: Callable[[bytes], list[bytes] | list[str]],
     describe: Callable[[list[bytes]], bytes] = pack_tokens,
+    tokens_only: bool = False,
 ) -> DataFrame:
     """Pack documents into blocks.
 
@@ -74,7 +75,8 @@ def text_blocks(
     the other columns and a list of ``_codes`` per document, ``tokens`` what
     ``describe`` makes of the distinct tokens that the codes count off, and
     ``digest`` a hash of these. Blocks are cut as the rows come: write them to a
-    table before reading them twice, or compare digests.
+    table before reading them twice, or compare digests. With ``tokens_only``
+    the same blocks come without their documents.
     """
     kept = [name for name in documents.columns if name != text]
     arrow = to_arrow_schema(documents.select(*kept).schema)
@@ -84,24 +86,32 @@ def text_blocks(
         rows, codes, index, size = [], [], {}, 0
 
         def block():
-            offsets = np.cumsum([0, *map(len, codes)])
-            flat = np.concatenate(codes) if codes else np.zeros(0, np.int32)
-            lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(flat, pa.int32()))
-            table = pa.Table.from_batches(rows, arrow).combine_chunks().append_column("_codes", lists)
-            tokens = list(index)
+            tokens = [t if isinstance(t, bytes) else t.encode() for t in index]
             digest = xxhash.xxh3_64_intdigest(b"\0".join(tokens)) - (1 << 63)
-            columns = [[base + made], [digest], [pack(table)], [describe(tokens)]]
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                [
+                    pa.array([base + made], pa.int64()),
+                    pa.array([digest], pa.int64()),
+                    pa.array([None if tokens_only else pack(coded())], pa.binary()),
+                    pa.array([describe(tokens)], pa.binary()),
+                ],
                 ["block", "digest", "documents", "tokens"],
             )
 
+        def coded():
+            offsets = np.cumsum([0, *map(len, codes)])
+            flat = np.concatenate(codes) if codes else np.zeros(0, np.int32)
+            lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(flat, pa.int32()))
+            return pa.Table.from_batches(rows, arrow).combine_chunks().append_column("_codes", lists)
+
         for batch in slices(batches):
             start = 0
             for i, value in enumerate(utf8(batch.column(len(kept)))):
                 found = split(value)
-                codes.append(np.fromiter((index.setdefault(t, len(index)) for t in found), np.int32, len(found)))
+                if tokens_only:
+                    index.update(dict.fromkeys(found))
+                else:
+                    codes.append(np.fromiter((index.setdefault(t, len(index)) for t in found), np.int32, len(found)))
                 size += len(value)
                 if size >= BLOCK_BYTES or i == batch.num_rows - 1:
                     part = batch.slice(start, i + 1 - start)
@@ -111,7 +121,7 @@ def text_blocks(
                 if size >= BLOCK_BYTES:
                     yield block()
                     made, rows, codes, index, size = made + 1, [], [], {}, 0
-        if codes:
+        if rows:
             yield block()
 
     return documents.select(*kept, text).mapInArrow(run, BLOCK_SCHEMA)

@@ -52,8 +52,8 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
     out = StructType([*kept.fields, StructField("ids", ArrayType(IntegerType()))])
     arrow = to_arrow_schema(out)
 
-    def split(value: bytes) -> list[bytes]:
-        return [word.encode() for word in pattern.findall(value.decode("utf-8", "replace"))]
+    def split(value: bytes) -> list[str]:
+        return pattern.findall(value.decode("utf-8", "replace"))
 
     def deal(batches):
         """The distinct words of each block, shard by shard."""
@@ -113,7 +113,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
         return pa.Table.from_arrays([*columns, lists.cast(arrow.field("ids").type)], schema=arrow)
 
     # The texts are read twice, which takes less room than keeping the blocks.
-    words = text_blocks(documents.drop("ids"), text, split).select("block", "digest", "tokens")
+    words = text_blocks(documents.drop("ids"), text, split, tokens_only=True).select("block", "digest", "tokens")
     dealt = words.mapInArrow(deal, "shard int, block long, digest long, words binary")
     encoded = dealt.groupBy("shard").applyInArrow(encode, "shard int, block long, digest long, ids binary")
     blocks = text_blocks(documents.drop("ids"), text, split, places)
@@ -127,15 +127,22 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "id
     table lacks is an error.
     """
     encoded = encoded.drop("decoded")
-    table = {rank: token for token, rank in ranks.items()}
+    by_id = {rank: token for token, rank in ranks.items()}
+    table = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
     out = StructType([*encoded.schema.fields]).add("decoded", "binary")
     arrow = to_arrow_schema(out)
     at = encoded.columns.index(ids)
 
     def run(batches):
         for batch in slices(batches):
-            found = [None if x is None else b"".join([table[i] for i in x]) for x in batch.column(at).to_pylist()]
+            lists = batch.column(at)
+            pieces = table.take(lists.flatten())
+            if pieces.null_count:
+                raise ValueError("ids without a token")
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"")
+            found = pc.if_else(lists.is_null(), pa.scalar(None, pa.binary()), joined)
             columns = [c.cast(arrow.field(i).type) for i, c in enumerate(batch.columns)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], schema=arrow)
+            yield pa.RecordBatch.from_arrays([*columns, found], schema=arrow)
 
     return encoded.mapInArrow(run, out)
