@@ -5,7 +5,9 @@ first scatters the shingles, the second gives coordinate k after all of them are
 shifted by k. Texts that agree on a whole band of coordinates meet in a bucket.
 A bucket never lists its pairs: each member is compared with a few hubs of the
 bucket, one of them its most central text, and links are confirmed on whole
-shingle sets. Linked texts form groups through connected components.
+shingle sets. Linked texts form groups through connected components. Where a
+bucket is left with texts of several groups, their rarest shingles find every
+pair that the hubs did not join.
 """
 
 from __future__ import annotations
@@ -118,18 +120,22 @@ def _sets(batches):
         )
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different shingle sets to compare: bucket members with the bucket's hubs.
-
-    There are at most ``1 + RANDOM_HUBS`` pairs per text and band, however large a bucket is.
-    """
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """``set_id`` and ``bucket`` where a bucket holds several shingle sets, with its size and random hubs."""
     members = sketches.select("set_id", F.explode("buckets").alias("bucket")).distinct()
     random = [
         F.min(F.struct(F.xxhash64("set_id", "bucket", F.lit(k)), "set_id"))["set_id"].alias(f"hub{k}")
         for k in range(RANDOM_HUBS)
     ]
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), *random).where("n > 1")
-    shared = materialize(members.join(shared, "bucket"))
+    return materialize(members.join(shared, "bucket"))
+
+
+def candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of different shingle sets to compare: bucket members with the bucket's hubs.
+
+    There are at most ``1 + RANDOM_HUBS`` pairs per text and band, however large a bucket is.
+    """
     central = shared.groupBy("set_id").agg(F.sum("n").alias("central"))
     best = (
         shared.select("set_id", "bucket")
@@ -171,6 +177,48 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets have a Jaccard similarity of ``percent`` or more."""
+    left = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("of_a"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("of_b"))
+    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+    found = pairs.join(left, "a").join(right, "b")
+    found = found.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
+    return materialize(found.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b"))
+
+
+def unjoined(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``set_id`` and ``root`` of the shingle sets that share a bucket with a set of another group."""
+    root = F.coalesce("root", "set_id").alias("root")
+    placed = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "bucket", root)
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return placed.join(mixed, "bucket", "left_semi").select("set_id", "root").distinct()
+
+
+def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a < b`` of different groups that can be similar, from ``set_id``, ``root`` and ``hashes``.
+
+    With shingles in order of rarity, two sets of such a similarity share one outside the most common
+    ``percent`` of each. Texts that only have common passages alike share none, and make no pair.
+    """
+    each = sets.select("set_id", F.explode("hashes").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("n"), F.desc("shingle")))
+    placed = each.join(common, "shingle").select("set_id", "shingle", place.alias("place"))
+    sized = sets.select("set_id", "root", F.size("hashes").alias("size"))
+    rare = materialize(placed.join(sized, "set_id").where(100 * F.col("place") >= percent * F.col("size")).drop("place"))
+    # Members of a shingle's largest group are only compared with those outside it.
+    groups = rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+    main = groups.agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    met = rare.join(main.select("shingle", "main"), "shingle")
+    one, other = met.where("root <> main").alias("one"), met.alias("other")
+    least, most = F.least("one.size", "other.size"), F.greatest("one.size", "other.size")
+    alike = (F.col("one.root") != F.col("other.root")) & (100 * least >= percent * most)
+    a, b = F.least("one.set_id", "other.set_id"), F.greatest("one.set_id", "other.set_id")
+    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & alike)
+    return pairs.select(a.alias("a"), b.alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -186,22 +234,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     sketches = materialize(texts.mapInArrow(_sketch, schema))
     worded = sketches.where("set_id IS NOT NULL")
 
-    pairs = materialize(candidates(worded.select("set_id", "buckets")))
+    shared = shared_buckets(worded.select("set_id", "buckets"))
+    pairs = materialize(candidates(shared))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sources = worded.groupBy("set_id").agg(F.min(F.struct("text_key", "doc_id")).alias("of")).join(wanted, "set_id")
     one_row = [texts["text_key"] == sources["of.text_key"], texts["doc_id"].eqNullSafe(sources["of.doc_id"])]
     found = texts.join(sources, one_row).select("set_id", "text")
     sets = materialize(found.mapInArrow(_sets, "set_id long, hashes array<long>").dropDuplicates(["set_id"]))
-    left = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("of_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    links = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-        .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
-    )
-    roots = components(links.select("a", "b"))
+    links = confirmed(pairs, sets, percent)
+    roots = components(links)
+    more = confirmed(rare_pairs(materialize(sets.join(unjoined(shared, roots), "set_id")), percent), sets, percent)
+    if not more.isEmpty():
+        roots = components(links.union(more))
 
     classes = worded.groupBy("set_id").agg(F.min("doc_id").alias("least"))
     classes = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")

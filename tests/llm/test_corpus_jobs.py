@@ -123,6 +123,18 @@ def test_near_duplicates_match_all_pairs(documents, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    texts = []
+    for i in range(300):  # twins have a similarity of 0.90, any other two texts of 0.86 at most
+        for other in range(2):
+            words = [f"word{k}" for k in range(200)]
+            words[5 * (i % 39) + 4] = f"both{i}"
+            words[5 * ((i + 1 + 2 * (i // 39) + other) % 39) + 4] = f"own{len(texts)}"
+            texts.append(" ".join(words))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 88)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(600)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in near_duplicates.components(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
