@@ -206,7 +206,7 @@ def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("n"), F.desc("shingle")))
     placed = each.join(common, "shingle").select("set_id", "shingle", place.alias("place"))
     sized = sets.select("set_id", "root", F.size("hashes").alias("size"))
-    rare = materialize(placed.join(sized, "set_id").where(100 * F.col("place") >= percent * F.col("size")).drop("place"))
+    rare = materialize(placed.join(sized, "set_id").where(100 * F.col("place") >= percent * F.col("size")))
     # Members of a shingle's largest group are only compared with those outside it.
     groups = rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
     main = groups.agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
@@ -214,6 +214,9 @@ def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     one, other = met.where("root <> main").alias("one"), met.alias("other")
     least, most = F.least("one.size", "other.size"), F.greatest("one.size", "other.size")
     alike = (F.col("one.root") != F.col("other.root")) & (100 * least >= percent * most)
+    # At the rarest shingle that two sets share, neither may have fewer left than they must have in common.
+    left, sizes = F.least("one.place", "other.place"), F.col("one.size") + F.col("other.size")
+    alike &= (100 + percent) * left >= percent * sizes
     a, b = F.least("one.set_id", "other.set_id"), F.greatest("one.set_id", "other.set_id")
     pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & alike)
     return pairs.select(a.alias("a"), b.alias("b")).distinct()
