@@ -77,6 +77,51 @@ def test_reports_on_the_shop(layers):
     assert top == [1, 2]
 
 
+def test_source_profiles(layers):
+    raw = layers.raw("sales_raw")
+    assert tuple(M.order_grain_profile(raw).first()) == (10, 8, 7, 2)
+    assert {tuple(r) for r in M.duplicate_line_keys(raw).collect()} == {("SO1", 1, 2, 2), ("SO7", 1, 2, 2)}
+
+
+def test_category_performance(layers):
+    rows = {r.category_name: r for r in M.as_output(layers.category_performance).collect()}
+    assert {k: (r.revenue, r.gross_profit, r.units_sold) for k, r in rows.items()} == {
+        "Gear": (340.0, 144.0, 7),
+        None: (30.0, 24.0, 6),
+    }
+
+
+def test_return_by_category(layers):
+    rows = {tuple(r) for r in layers.return_by_category.collect()}
+    assert rows == {("Gear", "Bits", 7, 2, 28.57), (None, None, 6, 0, 0.0)}
+
+
+def test_product_scorecard(layers):
+    found = M.as_output(M.product_scorecard(layers.product_performance, layers.return_by_product))
+    assert {r.product_id: tuple(r)[3:] for r in found.collect()} == {
+        1: (3, 2, 300.0, 120.0, 0, 0.0, 40.0),
+        2: (4, 3, 40.0, 24.0, 2, 50.0, 60.0),
+        3: (6, 1, 30.0, 24.0, 0, 0.0, 80.0),
+    }
+
+
+def test_product_kpis(layers):
+    found = R.product_kpis(layers.product_performance, layers.product_dimension).first()
+    assert tuple(found) == (3, 4, 370.0, 168.0, 60.0)
+
+
+def test_reconciliation_passes_and_fails(layers):
+    monthly = layers.sales_by_month
+    assert tuple(M.reconcile_revenue(layers.sales_clean, layers.products_clean, monthly).first()) == (370.0, 370.0, 0.0, "PASS")
+    january = monthly.where("order_month = 1")
+    assert tuple(M.reconcile_revenue(layers.sales_clean, layers.products_clean, january).first()) == (370.0, 230.0, 140.0, "FAIL")
+
+
+def test_order_recency(layers):
+    days = {r.order_number: r.days_since_order for r in M.order_recency(layers.sales_clean, "2020-03-01").collect()}
+    assert days == {"SO1": 56, "SO2": 41, "SO3": 28, "SO4": 21, "SO5": 1}
+
+
 def _plan(df) -> str:
     import contextlib
     import io
