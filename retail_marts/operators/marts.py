@@ -338,9 +338,12 @@ def return_by_category(
     return g.select(*group_cols, "sold_units", "returned_units", rate)
 
 
-def product_scorecard(performance: DataFrame, returns_by_product: DataFrame) -> DataFrame:
-    """Per product sold: sales performance with returned units, return rate and margin."""
-    r = returns_by_product.select(F.col("product_id").alias("_r_product_id"), "returned_units")
+def product_scorecard(performance: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per product sold: sales performance with returned units, return rate and margin.
+
+    Units sold come with the performance mart, so only the returns are summed here.
+    """
+    r = returns.groupBy(F.col("product_id").alias("_r_product_id")).agg(F.sum("return_quantity").alias("returned_units"))
     joined = performance.join(r, performance["product_id"].eqNullSafe(F.col("_r_product_id")), "left")
     joined = fill_nulls(joined.drop("_r_product_id"), {"returned_units": 0})
     return joined.select(

@@ -89,8 +89,8 @@ def return_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product scorecard of sales performance and returns."""
-    layers = Layers(spark, folder, reuse=("sales_clean",))
-    return M.as_output(M.product_scorecard(layers.product_performance, layers.return_by_product))
+    layers = Layers(spark, folder)
+    return M.as_output(M.product_scorecard(layers.product_performance, layers.returns_clean))
 
 
 # Expected-result SQL over the raw tables, one statement per query, for tests.

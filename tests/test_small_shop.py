@@ -97,7 +97,7 @@ def test_return_by_category(layers):
 
 
 def test_product_scorecard(layers):
-    found = M.as_output(M.product_scorecard(layers.product_performance, layers.return_by_product))
+    found = M.as_output(M.product_scorecard(layers.product_performance, layers.returns_clean))
     assert {r.product_id: tuple(r)[3:] for r in found.collect()} == {
         1: (3, 2, 300.0, 120.0, 0, 0.0, 40.0),
         2: (4, 3, 40.0, 24.0, 2, 50.0, 60.0),
