@@ -4,11 +4,15 @@ Vectors are scaled to length 1, rotated at random, cut to a few dimensions and
 put in order along a Hilbert curve; other rotations and shifts give other orders.
 Neighbours in space are often near each other in some of them. Each order is
 range-partitioned and cut into equal blocks; a query is compared with its own
-block and the two beside it, and the best of all orders win.
+block and those beside it, and the best of all orders win. The blocks that a query
+meets hold a fixed share of the table, since a fixed number of rows would find
+fewer and fewer true neighbours as the table grows.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,8 +24,17 @@ from retail_marts.operators.relational import materialize
 CURVES = 32
 DIMENSIONS = 8
 BITS = 4
-#: Vectors in a block; a query meets three blocks on every curve.
-BLOCK_ROWS = 512
+#: Share of the table that a query meets on every curve, at least.
+SHARE = 0.03
+#: Vectors in a block, at least and at most; a task holds one block at a time.
+LEAST_ROWS = 512
+MOST_ROWS = 16384
+
+
+def window(n: int) -> tuple[int, int]:
+    """Rows in a block, and how many blocks on each side of its own a query meets, in a table of ``n`` vectors."""
+    rows = min(max(LEAST_ROWS, math.ceil(n * SHARE / 3)), MOST_ROWS)
+    return rows, max(1, math.ceil((n * SHARE / rows - 1) / 2))
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -119,6 +132,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     asking = queries.select(F.col("query_class").alias("class_id")).distinct().withColumn("asks", F.lit(True))
     classes = classed.groupBy("class_id").agg(F.min("embedding").alias("embedding")).join(asking, "class_id", "left")
     classes = materialize(classes.withColumn("asks", F.coalesce("asks", F.lit(False))))
+    block_rows, reach = window(classes.count())
 
     keyed = classes.select("class_id", "embedding").mapInArrow(_orders, "curve int, class_id long, key long")
     ordered = keyed.repartitionByRange("curve", "key", "class_id").sortWithinPartitions("curve", "key", "class_id")
@@ -129,8 +143,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     sizes = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     ranked = ordered.withColumn("part", part).join(F.broadcast(sizes), "part")  # a row per partition
     rank = F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)
-    blocks = ranked.select("class_id", F.floor(rank / BLOCK_ROWS).alias("block")).join(classes, "class_id")
-    beside = F.explode(F.array(*[F.col("block") + d for d in (-1, 0, 1)])).alias("block")
+    blocks = ranked.select("class_id", F.floor(rank / block_rows).alias("block")).join(classes, "class_id")
+    beside = F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach)).alias("block")
     meeting = blocks.where("asks").select("class_id", "embedding", "asks", beside)
     met = blocks.select("class_id", "embedding", F.lit(False).alias("asks"), "block").union(meeting)
     schema = "query_class long, class_id long"

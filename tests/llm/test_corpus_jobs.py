@@ -219,6 +219,23 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found[0] == [300, 301, 302, 303, 304] and found[300] == [0, 301, 302, 303, 304]
 
 
+def test_nearest_vectors_are_found_in_a_table_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LEAST_ROWS", 4)
+    monkeypatch.setattr(nearest_vectors, "MOST_ROWS", 32)
+    assert nearest_vectors.window(6000) == (32, 3)
+    unit = nearest_vectors.unit_length(np.random.default_rng(6).standard_normal((6000, 32)))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors.nearest(frame, "vec_id % 100 = 0").collect()}
+    near = {(q, int(i)) for q in range(0, 6000, 100) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(found & near) >= 0.9 * len(near)
+
+
+def test_neighbour_windows_grow_with_the_table():
+    for n in (0, 1, 600, 51_282, 3_000_000, 10**9):
+        rows, reach = nearest_vectors.window(n)
+        assert rows <= 16384 and (2 * reach + 1) * rows >= 0.03 * n
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(nearest_vectors.hilbert_keys(cells, bits=3))]
