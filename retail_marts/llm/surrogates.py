@@ -9,6 +9,8 @@ Built from SQL expressions alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +24,12 @@ MALE = r"(?:Mr|Sir|Herrn?|Señor|Sr|Monsieur|Signor|Господин|госпо
 LEAD = (
     rf"^(?:{FEMALE}\.?\s|{MALE}\.?\s|(?i:password|passwd|secret|token|api[_-]?key)\s{{0,3}}[=:]\s{{0,3}}[\"']?|\+\d{{1,3}}(?=[ .(-]))"
 )
-#: Patterns by kind, in the order in which they are tried. Repetitions are bounded, so that time stays linear.
+#: Patterns by kind, in the order in which they are tried. Repetitions are bounded or never
+#: give back what they took, so that time stays linear.
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"'<>,;]{6,512}"
-    r"|\b(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,255}|sk-[\w-]{20,200})\b",
+    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"'<>,;]{6,}+"
+    r"|\b(?:[0-9a-f]{32,}+\b|AKIA[0-9A-Z]{16}\b|gh[pousr]_\w{30,}+|sk-[\w-]{20,}+)",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
@@ -59,10 +62,13 @@ SOUNDS = {
 
 
 def _stream(key: str, *parts: Column) -> Column:
-    """A long keyed hexadecimal text: two digits for each character of the last part, and 64 at least."""
-    blocks = F.sequence(F.lit(0), F.floor(F.length(parts[-1]) / 32).cast("int"))
-    mixed = [F.lit(key), *(p.cast("string") for p in parts)]
-    return F.array_join(F.transform(blocks, lambda b: F.sha2(F.concat_ws("\n", *mixed, b.cast("string")), 256)), "")
+    """A keyed text of 64 hexadecimal digits."""
+    return F.sha2(F.concat_ws("\n", F.lit(key), *(p.cast("string") for p in parts)), 256)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _pick(stream: Column, place: Column, size: int | Column) -> Column:
@@ -71,9 +77,12 @@ def _pick(stream: Column, place: Column, size: int | Column) -> Column:
 
 
 def _same_format(value: Column, stream: Column, letters: int = 26) -> Column:
-    """Each digit becomes a digit, each letter a letter of its case and script; other signs stay."""
+    """Each digit becomes a digit, each letter a letter of its case and script; other signs stay.
 
-    def other(sign: Column, place: Column) -> Column:
+    Every 32 characters have a stream of their own, so that time stays linear in the length.
+    """
+
+    def other(sign: Column, place: Column, stream: Column) -> Column:
         def one_of(alphabet: str) -> Column:
             return F.substring(F.lit(alphabet), _pick(stream, place, len(alphabet)) + 1, F.lit(1))
 
@@ -84,7 +93,15 @@ def _same_format(value: Column, stream: Column, letters: int = 26) -> Column:
         result = result.when(sign.rlike(r"\p{IsGreek}"), one_of("βγδζθκλμνπρστφχψ"))
         return result.when(sign.rlike(r"\p{L}"), one_of("àáâäèéêëìíîïòóôöùúûü")).otherwise(sign)
 
-    return F.array_join(F.transform(F.split(value, ""), other), "")
+    def change(piece: Column, own: Column) -> Column:
+        return F.array_join(F.transform(F.split(piece, ""), lambda sign, place: other(sign, place, own)), "")
+
+    def all_pieces(first: Column) -> Column:
+        pieces = F.regexp_extract_all(value, F.lit("(?s).{1,32}"), F.lit(0))
+        own = lambda number: F.sha2(F.concat_ws("\n", first, number.cast("string")), 256)
+        return F.array_join(F.transform(pieces, lambda piece, i: _once(own(i), lambda s: change(piece, s))), "")
+
+    return _once(stream, all_pieces)
 
 
 def _check_sum(value: Column) -> Column:

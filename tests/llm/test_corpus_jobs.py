@@ -198,6 +198,19 @@ def test_surrogates_keep_type_identity_and_distinctness(spark):
     assert "hunter22xx" not in got[94] and "password = " in got[94]
 
 
+def test_surrogates_cover_secrets_of_any_length(spark):
+    draw = random.Random(8)
+    sign = lambda n, letters="abcdefghijkLMNOPQRS0123456789": "".join(draw.choices(letters, k=n))
+    # Made-up secrets: a signed token, a key in hexadecimal digits and two access tokens.
+    made = ["eyJ" + sign(6000), sign(4000, "0123456789abcdef"), "ghp_" + sign(900), "sk-" + sign(900)]
+    rows = [(i, f"{'token = ' * (i == 0)}{s} end") for i, s in enumerate(made)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "test key")
+    for row in found.collect():
+        before = rows[row.doc_id][1]
+        assert len(row.text) == len(before) and row.text.endswith(" end") and row.n_replaced == 1
+        assert not any(before[i : i + 12] in row.text for i in range(8, len(before) - 16))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = {i: v.tolist() for i, v in enumerate(draw.standard_normal((600, 16)))}
