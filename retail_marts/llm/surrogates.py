@@ -113,24 +113,36 @@ def _check_sum(value: Column) -> Column:
     return F.aggregate(F.transform(digits, worth), F.lit(0), lambda total, d: total + d)
 
 
-def _name(value: Column, gender: str, key: str, attempt: Column) -> Column:
-    """A name of the same gender, script and number of words; the surname depends on the surname alone."""
-    words = F.split(value, " ")
+def _by_script(value: Column, make: Callable[[str], Column]) -> Column:
+    cyrillic, greek = value.rlike(r"\p{IsCyrillic}"), value.rlike(r"\p{IsGreek}")
+    return F.when(cyrillic, make("cyrillic")).when(greek, make("greek")).otherwise(make("latin"))
+
+
+def _surname(value: Column, stream: Column, attempt: Column) -> Column:
+    """A made-up surname of the same script, longer at each attempt, so that there are always some left."""
 
     def in_script(script: str) -> Column:
-        names = FIRST_NAMES[gender][script].split()
-        first = F.element_at(F.array(*map(F.lit, names)), _pick(_stream(key, attempt, words[0]), F.lit(0), len(names)) + 1)
-        sounds, last = SOUNDS[script], F.element_at(words, -1)
-        stream = _stream(key, attempt, last)
-        # Longer surnames at each attempt, so that there are always some left.
         syllable = lambda i: F.concat(
-            *[F.substring(F.lit(s), _pick(stream, i * 2 + k, len(s)) + 1, F.lit(1)) for k, s in enumerate(sounds)]
+            *[
+                F.substring(F.lit(s), _pick(stream, i * 2 + k, len(s)) + 1, F.lit(1))
+                for k, s in enumerate(SOUNDS[script])
+            ]
         )
-        surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), F.least(attempt + 2, F.lit(15))), syllable), ""))
-        return F.when(F.size(words) > 1, F.concat(first, F.lit(" "), surname)).otherwise(surname)
+        return F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), F.least(attempt + 2, F.lit(15))), syllable), ""))
 
-    cyrillic, greek = value.rlike(r"\p{IsCyrillic}"), value.rlike(r"\p{IsGreek}")
-    return F.when(cyrillic, in_script("cyrillic")).when(greek, in_script("greek")).otherwise(in_script("latin"))
+    return _by_script(value, in_script)
+
+
+def _first_name(value: Column, gender: str, key: str, attempt: Column) -> Column:
+    """A first name of the same gender and script; each attempt joins one more name, so that there are always some left."""
+    stream = _stream(key, F.lit(gender), attempt, value)
+
+    def in_script(script: str) -> Column:
+        names = FIRST_NAMES[gender][script].split()
+        one = lambda i: F.element_at(F.array(*map(F.lit, names)), _pick(stream, i, len(names)) + 1)
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.least(attempt, F.lit(31))), one), "-")
+
+    return _by_script(value, in_script)
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
@@ -149,30 +161,52 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         .when(kind == "address", F.concat_ws(".", *octets))
         .when(kind == "card", card)
         .when(kind == "secret", secret)
-        .when(kind == "female", _name(value, "female", key, attempt))
-        .when(kind == "male", _name(value, "male", key, attempt))
+        .when(kind == "surname", _surname(value, stream, attempt))
         .otherwise(plain)
     )
 
 
-def assign(values: DataFrame, key: str) -> DataFrame:
-    """One ``surrogate`` for each distinct ``kind`` and ``value``.
+def _without_clashes(values: DataFrame, make: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``surrogate`` that ``make`` gives at the first attempt without a clash.
 
     No two values of a kind share a surrogate, and none is a value of the
     corpus. Of clashing values the one with fewer attempts, then the lesser,
     keeps its surrogate; the others try again until no clash is left.
     """
-    values = materialize(values.select("kind", "value").distinct())
     named = values.withColumn("attempt", F.lit(0))
     real = values.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
     claim = Window.partitionBy("kind", "surrogate").orderBy("attempt", "value")
     while True:
-        tried = named.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, F.col("attempt")))
+        tried = named.withColumn("surrogate", make(F.col("attempt")))
         clash = (F.row_number().over(claim) > 1) | F.coalesce("real", F.lit(False))
         tried = materialize(tried.join(real, ["kind", "surrogate"], "left").withColumn("clash", clash).drop("real"))
         if tried.where("clash").isEmpty():
             return tried.select("kind", "value", "surrogate")
-        named = tried.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+        named = tried.select(*values.columns, (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+
+
+def assign(values: DataFrame, key: str) -> DataFrame:
+    """One ``surrogate`` for each distinct ``kind`` and ``value``, none of them shared or real.
+
+    Each surname has one surrogate, whoever bears it. First names are chosen
+    for each full name, and only they change where two full names would clash.
+    """
+    values = materialize(values.select("kind", "value").distinct())
+    person, surname = F.col("kind").isin("female", "male"), F.substring_index("value", " ", -1)
+    people = values.where(person).withColumn("surname", surname)
+    alone = values.where(~person).union(people.select(F.lit("surname"), "surname").distinct())
+    alone = _without_clashes(alone, lambda attempt: surrogate(F.col("kind"), F.col("value"), key, attempt))
+    family = alone.where("kind = 'surname'").select(F.col("value").alias("surname"), F.col("surrogate").alias("family"))
+    people = materialize(people.join(family, "surname").select("kind", "value", "family"))
+    full = F.col("value").contains(" ")
+
+    def full_name(attempt: Column) -> Column:
+        first = F.substring_index("value", " ", 1)
+        female, male = (_first_name(first, gender, key, attempt) for gender in ("female", "male"))
+        return F.concat_ws(" ", F.when(F.col("kind") == "female", female).otherwise(male), "family")
+
+    bare = people.where(~full).select("kind", "value", F.col("family").alias("surrogate"))
+    return alone.where("kind <> 'surname'").union(bare).union(_without_clashes(people.where(full), full_name))
 
 
 def _found(text: Column) -> Column:

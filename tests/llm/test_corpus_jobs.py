@@ -211,6 +211,14 @@ def test_surrogates_cover_secrets_of_any_length(spark):
         assert not any(before[i : i + 12] in row.text for i in range(8, len(before) - 16))
 
 
+def test_surrogates_keep_one_surname_for_a_large_family(spark):
+    names = ["Mr Smith", "Mrs Smith", *[f"Mr {a}{b} Smith" for a in "BCDFGHKL" for b in ("ab", "ed", "il", "on", "um")]]
+    found = surrogates.replace_personal_data(spark.createDataFrame([(n,) for n in names], "text string"), "test key")
+    texts = [r.text for r in found.collect()]
+    assert len({t.split()[-1] for t in texts}) == 1 and "Smith" not in texts[0]
+    assert len(set(texts)) == len(names)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = {i: v.tolist() for i, v in enumerate(draw.standard_normal((600, 16)))}
