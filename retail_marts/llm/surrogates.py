@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from retail_marts.operators.relational import materialize
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_WORD = r"\p{Lu}[\p{L}\p{M}'’-]{1,40}"
+#: A capitalised word; an apostrophe or hyphen counts inside it, but not the ending of "Anna's".
+_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?!s\b)(?=\p{L}))++"
+#: The same anywhere in a text, with the next such word, if it follows, as group 1.
+_NAME = rf"(?<![\p{{L}}\p{{M}}\p{{N}}]){_WORD}(?=\s*+({_WORD}|))"
 FEMALE = r"(?:Mrs|Ms|Miss|Madam|Frau|Señora|Señorita|Sra|Madame|Mme|Mlle|Signora|Госпожа|госпожа|г-жа|Κυρία|κυρία)"
 MALE = r"(?:Mr|Sir|Herrn?|Señor|Sr|Monsieur|Signor|Господин|господин|г-н|Κύριος|κύριος)"
 #: What leads a match and stays: a title, the name of a secret, a country code.
@@ -219,9 +222,31 @@ def _found(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), describe)
 
 
+def _name_words(surrogate: str = "surrogate", value: str = "value") -> Column:
+    """The words that a person's name is known by in a text, each with its surrogate: the first name before its surname, and the surname."""
+    pair = lambda word, other: F.struct(word.alias("word"), other.alias("other"))
+    surname = pair(F.substring_index(value, " ", -1), F.substring_index(surrogate, " ", -1))
+    first = pair(F.col(value), F.substring_index(surrogate, " ", 1))
+    return F.when(F.col("kind").isin("female", "male"), F.array(first, surname))
+
+
+def _rename(piece: Column, words: Column, others: Column) -> Column:
+    """A piece of text with the known full names and surnames replaced, and their number."""
+    known = lambda name: F.get(others, F.array_position(words, name) - 1)
+    before_surname = lambda word, after: known(F.concat(word, F.lit(" "), after))
+    found, after = (F.regexp_extract_all(piece, F.lit(_NAME), F.lit(group)) for group in (0, 1))
+    changed = F.zip_with(found, after, lambda w, a: F.coalesce(before_surname(w, a), known(w), w))
+    ends = F.zip_with(found, after, lambda w, a: (before_surname(w, a).isNull() & known(w).isNotNull()).cast("int"))
+    woven = F.zip_with(F.split(piece, _NAME, -1), changed, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    count = F.aggregate(ends, F.lit(0), lambda total, n: total + n)
+    return F.struct(F.array_join(woven, "").alias("text"), count.alias("n"))
+
+
 def replace_personal_data(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace the personal data in every text; adds ``n_replaced``, the number of mentions.
 
+    People named with a title are also replaced where the same text repeats
+    their full name or surname without it; a first name alone stays.
     A null text stays null and one without personal data stays as it is.
     Repeated rows and other columns are kept. The same key gives the same
     surrogates for the same corpus.
@@ -233,7 +258,9 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     chosen = mentions.join(assign(mentions, key), ["kind", "value"])
     entry = F.struct(F.concat_ws("\n", "kind", "value"), "surrogate")
     # Written first, so that the join can split a text that a large part of the rows repeat.
-    tables = materialize(chosen.groupBy("_text_key").agg(F.map_from_entries(F.collect_list(entry)).alias("_table")))
+    known = F.array_sort(F.array_distinct(F.flatten(F.collect_list(_name_words()))))
+    tables = chosen.groupBy("_text_key").agg(F.map_from_entries(F.collect_list(entry)).alias("_table"), known.alias("_known"))
+    tables = materialize(tables.select("_text_key", "_table", F.col("_known.word").alias("_words"), F.col("_known.other").alias("_others")))
 
     joined = named.join(tables, "_text_key", "left")
     table, mentioned = F.col("_table"), _found(F.col(text))
@@ -241,8 +268,12 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         mentioned, lambda m: F.concat(m["lead"], F.element_at(table, F.concat_ws("\n", m["kind"], m["value"])))
     )
     # What stands between the matches is one piece more than there are matches.
-    woven = F.zip_with(F.split(text, ANY, -1), replaced, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    pieces, named_again = F.split(text, ANY, -1), F.size("_words") > 0
+    renamed = F.transform(pieces, lambda piece: _rename(piece, F.col("_words"), F.col("_others")))
+    between = F.when(named_again, renamed["text"]).otherwise(pieces)
+    woven = F.zip_with(between, replaced, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    again = F.when(named_again, F.aggregate(renamed["n"], F.lit(0), lambda total, n: total + n)).otherwise(0)
     changed = F.when(table.isNull(), F.col(text)).otherwise(F.array_join(woven, ""))
-    count = F.when(table.isNull(), 0).otherwise(F.size(mentioned)).cast("long")
+    count = F.when(table.isNull(), 0).otherwise(F.size(mentioned) + again).cast("long")
     columns = [changed.alias(c) if c == text else joined[c] for c in documents.columns]
     return joined.select(*columns, count.alias("n_replaced"))

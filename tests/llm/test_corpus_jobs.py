@@ -219,6 +219,17 @@ def test_surrogates_keep_one_surname_for_a_large_family(spark):
     assert len(set(texts)) == len(names)
 
 
+def test_surrogates_cover_names_repeated_without_a_title(spark):
+    rows = [(0, "Keller? Mrs Anna Keller called. Anna Keller said that Keller's car, not Kellerman's, was Mr Keller's."), (1, "Anna Keller")]
+    rows += [(2, "Mr Alex Keller and Mrs Alex Keller: Alex Keller")]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "test key")
+    got = {r.doc_id: r for r in found.collect()}
+    first, last = re.search(r"Mrs (\S+) (\w+) called", got[0].text).groups()
+    assert got[0].text == rows[0][1].replace("Keller ", f"{last} ").replace("Keller'", f"{last}'").replace("Keller?", f"{last}?").replace("Anna", first)
+    assert got[0].n_replaced == 5 and got[1].text == "Anna Keller"  # no title in that text tells that it is a person
+    assert "Alex" not in got[2].text and "Keller" not in got[2].text
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = {i: v.tolist() for i, v in enumerate(draw.standard_normal((600, 16)))}
