@@ -4,12 +4,13 @@ Every piece of text sits at the end of a path of tags from the page's root. The
 article's paths hold long text with punctuation; menus, notices and footers hold
 short text with little. Text and punctuation per path are added up, smoothed over
 the paths of the same container, and fused into one score; the container with most
-of the score is the article, and its paths give the text.
+of the score is the article, and all its blocks that are not noise give the text.
 """
 
 from __future__ import annotations
 
 import html
+import os.path
 import re
 from collections import defaultdict
 
@@ -63,8 +64,12 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidd
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？؟،]")
 
-#: Without an article element, paths count as content from this share of the best path's score.
+#: Elements that can hold a whole article.
+CONTAINERS = frozenset("html body main article section div td".split())
+#: Paths count as content from this share of the best path's score.
 THRESHOLD = 0.3
+#: An article's container holds at least this share of the content's score.
+MOST = 0.9
 
 
 def _noise(tag: str, attributes: str, path: tuple) -> bool:
@@ -154,6 +159,21 @@ def kind(path: tuple) -> tuple:
     return (*path[:-1], path[-1][0], None) if path else (None, None)
 
 
+def container(blocks: list[tuple[tuple, str]], score: dict[tuple, float]) -> tuple:
+    """The path of the innermost element that holds the content and, unless only the page's body holds both, its h1."""
+    least = THRESHOLD * max(score.values(), default=0)
+    held: dict[tuple, float] = defaultdict(float)
+    for path, _ in blocks:
+        if score[kind(path)] >= least:
+            for depth in range(len(path) + 1):
+                if not depth or path[depth - 1][0] in CONTAINERS:
+                    held[path[:depth]] += score[kind(path)]
+    root = max((path for path, share in held.items() if share >= MOST * held[()]), key=len, default=())
+    titles = [path for path, _ in blocks if path and path[-1][0] == "h1"]
+    shared = [os.path.commonprefix([root, path]) for path in titles]
+    return max((path for path in shared if path and path[-1][0] not in ("html", "body")), key=len, default=root)
+
+
 def main_text(page: bytes) -> str:
     """The article of one page: its blocks in page order, a line each."""
     blocks = text_blocks(page.decode("utf-8", "replace"))
@@ -167,8 +187,8 @@ def main_text(page: bytes) -> str:
         root = max(weight, key=lambda path: (weight[path], len(path)))
         chosen = [text for path, text in blocks if path[: len(root)] == root]
     else:
-        least = THRESHOLD * max(score.values(), default=0)
-        chosen = [text for path, text in blocks if score[kind(path)] >= least or path and path[-1][0] == "h1"]
+        root = container(blocks, score)
+        chosen = [text for path, text in blocks if path[: len(root)] == root or path[-1][0] == "h1"]
     return "\n".join(chosen)
 
 

@@ -292,6 +292,17 @@ def test_main_text_of_odd_pages(spark):
     assert found[4] == "cut off"
 
 
+PROSE = "<p>" + "Long text, with signs, and so on. " * 12 + "</p>"
+
+
+def test_main_text_keeps_short_parts_of_an_article_without_its_element():
+    short = "<h2>Part</h2><ul><li>one</li><li>two</li></ul><table><tr><td>3</td><td>4</td></tr></table>"
+    for body in (f"<h1>Title</h1>{PROSE * 5}{short}", f"<h1>Title</h1><div>{PROSE * 5}</div><div>{short}</div>"):
+        page = f"<body><div><a>Home</a></div><div>{body}</div><div><p>Imprint</p></div></body>"
+        lines = main_text.main_text(page.encode()).split("\n")
+        assert [x for x in lines if len(x) < 20] == ["Title", "Part", "one", "two", "3", "4"] and len(lines) == 11
+
+
 def test_classifier_finds_bad_passages(spark):
     draw = random.Random(1)
     words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(500)]
