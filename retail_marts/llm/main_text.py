@@ -68,6 +68,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?。、，！？؟،]")
 CONTAINERS = frozenset("html body main article section div td".split())
 #: Paths count as content from this share of the best path's score.
 THRESHOLD = 0.3
+#: How much more text counts inside an article or main element.
+NAMED = 3
 #: An article's container holds at least this share of the content's score.
 MOST = 0.9
 
@@ -150,10 +152,15 @@ def scores(blocks: list[tuple[tuple, str]]) -> dict[tuple, float]:
     for path, _ in blocks:
         (chars, marks, nodes), (all_chars, all_marks, all_nodes) = sums[kind(path)], sums[path[:-1]]
         text, punctuation = chars / nodes + all_chars / all_nodes, marks / nodes + all_marks / all_nodes
-        found[kind(path)] = text * (1 + punctuation)
+        found[kind(path)] = text * (1 + punctuation) * (NAMED if named(path) else 1)
     return found
 
 
+def named(path: tuple) -> tuple:
+    """The path of the outermost article or main element around a block; empty if there is none."""
+    return next((path[:depth] for depth, step in enumerate(path, 1) if step[0] in ("article", "main")), ())
+
+
 def kind(path: tuple) -> tuple:
     """A path without the number of its last element: alike for all paragraphs of one container."""
     return (*path[:-1], path[-1][0], None) if path else (None, None)
@@ -178,14 +185,12 @@ def main_text(page: bytes) -> str:
     """The article of one page: its blocks in page order, a line each."""
     blocks = text_blocks(page.decode("utf-8", "replace"))
     score = scores(blocks)
-    weight: dict[tuple, float] = defaultdict(float)
+    best: dict[tuple, float] = defaultdict(float)
     for path, _ in blocks:
-        for depth, step in enumerate(path, 1):
-            if step[0] in ("article", "main"):
-                weight[path[:depth]] += score[kind(path)]
-    if weight:  # the page names its article; of several, the heaviest and innermost counts
-        root = max(weight, key=lambda path: (weight[path], len(path)))
-        chosen = [text for path, text in blocks if path[: len(root)] == root]
+        best[named(path)] = max(best[named(path)], score[kind(path)])
+    top = max(best.values(), default=0)
+    if best[()] < top:  # the best text is in an element that the page names as an article; there may be several
+        chosen = [text for path, text in blocks if named(path) and best[named(path)] >= THRESHOLD * top]
     else:
         root = container(blocks, score)
         chosen = [text for path, text in blocks if path[: len(root)] == root or path[-1][0] == "h1"]

@@ -303,6 +303,14 @@ def test_main_text_keeps_short_parts_of_an_article_without_its_element():
         assert [x for x in lines if len(x) < 20] == ["Title", "Part", "one", "two", "3", "4"] and len(lines) == 11
 
 
+def test_main_text_weighs_article_elements_by_their_text():
+    article = f"<article><h2>Part</h2>{PROSE}</article>"
+    both = main_text.main_text(f"<body><div>{article}{article}<article>More</article></div></body>".encode())
+    assert [x[:4] for x in both.split("\n")] == ["Part", "Long"] * 2
+    teaser = main_text.main_text(f"<body><div><h1>Title</h1>{PROSE * 3}</div><article>More</article></body>".encode())
+    assert [x[:5] for x in teaser.split("\n")] == ["Title", *["Long "] * 3]
+
+
 def test_classifier_finds_bad_passages(spark):
     draw = random.Random(1)
     words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(500)]
