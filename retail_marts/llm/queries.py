@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm import (
     byte_pairs,
+    collocations,
     language_model,
+    language_profiles,
     main_text,
     mixing,
     near_duplicates,
@@ -17,6 +19,7 @@ from retail_marts.llm import (
     quality_classifier,
     repetition,
     surrogates,
+    token_alignment,
     token_counts,
 )
 
@@ -104,3 +107,25 @@ def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens that every context limit keeps of the whole corpus."""
     lengths = token_counts.token_lengths(_read(spark, folder, "documents").select("text"), byte_pairs.read_ranks())
     return token_counts.context_totals(token_counts.length_histogram(lengths))
+
+
+def collocation_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words stick together most."""
+    found = collocations.mine_collocations(_read(spark, folder, "documents").select("lang", "text"))
+    return collocations.top_collocations(found)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by its letters; one in three documents is held out of learning."""
+    documents = _read(spark, folder, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 3) == 1, F.lit(False)).alias("held_out")
+    profiles = language_profiles.learn_profiles(documents.where(~held_out))
+    return language_profiles.identify_language(documents.select("doc_id", held_out, "text"), profiles)
+
+
+def token_alignment_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    found = token_alignment.align_tokens(documents, token_alignment.Tokenizers.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
