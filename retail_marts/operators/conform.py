@@ -7,7 +7,7 @@ the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.scalar import (
@@ -29,17 +29,25 @@ from retail_marts.operators.relational import (
 PRICE = "decimal(18,2)"
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """The clean sales fact: the latest version of each order line, valid lines only.
+LINE_KEY = ["order_number", "order_line_item"]
 
-    Per line key (order number, line item; NULL equal to NULL) the row landed
-    last wins; ties go to the later stock date (NULL last), then the smaller
-    product, quantity, customer, territory and order-date text, which makes
-    the choice repeatable. Only then are lines dropped whose kept row has no
-    valid order date or a quantity below 1: an older row never stands in for
-    an invalid restatement, and a quantity of 0 withdraws the line.
-    """
-    typed = raw.select(
+
+def latest_line_first() -> list[Column]:
+    """Which of several :func:`typed_sales` rows of one order line counts."""
+    return [
+        F.col("_ingestion_timestamp").desc_nulls_last(),
+        F.col("stock_date").desc_nulls_last(),
+        F.col("product_id").asc_nulls_last(),
+        F.col("order_quantity").asc_nulls_last(),
+        F.col("customer_id").asc_nulls_last(),
+        F.col("territory_id").asc_nulls_last(),
+        F.col("_order_date_text").asc_nulls_last(),
+    ]
+
+
+def typed_sales(raw: DataFrame) -> DataFrame:
+    """Every delivered sales row with conformed names and types, its landing time and its order date as text."""
+    return raw.select(
         F.col("OrderNumber").alias("order_number"),
         F.col("OrderLineItem").cast("long").alias("order_line_item"),
         parse_date("OrderDate").alias("order_date"),
@@ -51,19 +59,19 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         F.col("_ingestion_timestamp"),
         F.col("OrderDate").alias("_order_date_text"),
     )
-    latest = latest_per_key(
-        typed,
-        ["order_number", "order_line_item"],
-        [
-            F.col("_ingestion_timestamp").desc_nulls_last(),
-            F.col("stock_date").desc_nulls_last(),
-            F.col("product_id").asc_nulls_last(),
-            F.col("order_quantity").asc_nulls_last(),
-            F.col("customer_id").asc_nulls_last(),
-            F.col("territory_id").asc_nulls_last(),
-            F.col("_order_date_text").asc_nulls_last(),
-        ],
-    )
+
+
+def clean_sales(raw: DataFrame) -> DataFrame:
+    """The clean sales fact: the latest version of each order line, valid lines only.
+
+    Per line key (order number, line item; NULL equal to NULL) the row landed
+    last wins; ties go to the later stock date (NULL last), then the smaller
+    product, quantity, customer, territory and order-date text, which makes
+    the choice repeatable. Only then are lines dropped whose kept row has no
+    valid order date or a quantity below 1: an older row never stands in for
+    an invalid restatement, and a quantity of 0 withdraws the line.
+    """
+    latest = latest_per_key(typed_sales(raw), LINE_KEY, latest_line_first())
     valid = filter_valid_rows(latest, "order_date", "order_quantity")
     return valid.select(
         "order_number",

@@ -226,14 +226,19 @@ def customer_totals(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_value_exact(lines: DataFrame, customers: DataFrame, p: float = 0.75) -> DataFrame:
-    """Per buying customer: orders, units, lifetime value, last order, segment and rank.
+    """Per buying customer: orders, units, lifetime value, last order, segment and rank."""
+    return ranked_customers(customer_totals(lines, customers), p)
+
+
+def ranked_customers(totals: DataFrame, p: float = 0.75) -> DataFrame:
+    """Segment and rank for every row of :func:`customer_totals`.
 
     The High Value cutoff is the exact nearest-rank ``p`` percentile of the
     lifetime values (the smallest value with at least ``p`` of the values at
-    or below it). The customer aggregate is materialised once, because the
-    cutoff and the rank each read it.
+    or below it). The totals are materialised once, because the cutoff and the
+    rank each read them.
     """
-    g = materialize(customer_totals(lines, customers))
+    g = materialize(totals)
     # One ordering of the distinct lifetime values serves the cutoff and the rank.
     ordered, d, n = ordered_values(value_counts(g, "lifetime_value"))
     cutoff = values_at(ordered, [nearest_rank(p, n)])[0] if n else None

@@ -12,7 +12,7 @@ import re
 import duckdb
 import pytest
 
-from retail_marts.plans import bronze, checks, gold, reports, silver
+from retail_marts.plans import analysis, bronze, checks, gold, reports, silver, upkeep
 
 CASES = {
     "ingest_sales": (bronze.ingest_sales, bronze.INGEST_SALES_SQL),
@@ -66,6 +66,13 @@ CASES = {
     "monthly_category_trend": (reports.monthly_category_trend, reports.MONTHLY_CATEGORY_TREND_SQL),
     "customer_cohort_activity": (reports.customer_cohort_activity, reports.CUSTOMER_COHORT_ACTIVITY_SQL),
     "territory_monthly_returns": (reports.territory_monthly_returns, reports.TERRITORY_MONTHLY_RETURNS_SQL),
+    "dropped_sales_rows": (analysis.dropped_sales_rows, analysis.DROPPED_SALES_ROWS_SQL),
+    "revenue_restatements": (analysis.revenue_restatements, analysis.REVENUE_RESTATEMENTS_SQL),
+    "linked_customers": (analysis.linked_customers, analysis.LINKED_CUSTOMERS_SQL),
+    "products_bought_together": (analysis.products_bought_together, analysis.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "stock_holding": (analysis.stock_holding, analysis.STOCK_HOLDING_SQL),
+    "customer_value_incremental": (upkeep.customer_value_incremental, upkeep.CUSTOMER_VALUE_MERGED_SQL),
+    "expire_customer_data": (upkeep.expire_customer_data, upkeep.EXPIRE_CUSTOMER_DATA_SQL),
 }
 
 
@@ -154,6 +161,12 @@ ODD_CASES = [
     "orders_by_income_band",
     "customer_cohort_activity",
     "territory_monthly_returns",
+    "dropped_sales_rows",
+    "revenue_restatements",
+    "linked_customers",
+    "products_bought_together",
+    "stock_holding",
+    "expire_customer_data",
 ]
 
 
