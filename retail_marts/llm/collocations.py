@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -44,9 +45,15 @@ _MIX = 0x9E3779B97F4A7C15
 _BUCKET = 32768
 
 
-def _numbered(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
-    """Each word's number in ``index``, which grows by the new ones."""
-    return np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in the order they come, and each key's place among them."""
+    places, distinct = pd.factorize(keys)
+    return distinct, places
+
+
+def _listed(values: pa.Array, sign: bytes) -> list[bytes]:
+    """Texts without ``sign`` as a list of bytes; joining and splitting them is quicker than asking for each."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), sign)[0].as_py().split(sign)[: len(values)]
 
 
 def cut_chunks(texts: list[bytes], overlap: int, period: int) -> Iterator[tuple[int, bytes, bool]]:
@@ -56,10 +63,10 @@ def cut_chunks(texts: list[bytes], overlap: int, period: int) -> Iterator[tuple[
         words += text.translate(_FOLD).replace(b"\n", b" \xff ").split()
         words.append(_BREAK)
         ends.append(len(words))
-    index = {_BREAK: 0}
-    codes = _numbered(words, index)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, index), np.uint64, len(index))[codes]
-    breaks = codes == 0
+    numbered = pa.array(words, pa.binary()).dictionary_encode()
+    distinct, codes = _listed(numbered.dictionary, b"\n"), numbered.indices.to_numpy()
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
+    breaks = codes == codes[ends[0] - 1]
     window, whole = hashed.copy(), ~breaks
     for ahead in range(1, overlap):  # the hash of the words that two chunks would share, all in one piece
         window[:-ahead] = window[:-ahead] * np.uint64(_MIX) + hashed[ahead:]
@@ -95,43 +102,38 @@ def chunk_dictionary(documents: DataFrame, text: str, group: str, longest: int,
 
 def _passes(filter_bits: np.ndarray, owners: pa.Array, phrases: pa.Array) -> np.ndarray:
     """Whether the filter lets each phrase through."""
-    keys = pc.binary_join_element_wise(owners, phrases, b" ").to_pylist()
+    keys = _listed(pc.binary_join_element_wise(owners, phrases, b" "), _BREAK)
     place = np.fromiter(map(zlib.crc32, keys), np.int64, len(keys)) % (len(filter_bits) * 8)
     return (filter_bits[place >> 3] >> (place & 7)) & 1 == 1
 
 
 def _count_batch(table: pa.Table, filters: list[np.ndarray], overlap: int) -> pa.RecordBatch:
     """Weighted counts of the phrases one word longer than the filters' last, in some distinct chunks."""
-    words: list[bytes] = []
-    sizes = []
-    for chunk in utf8(table["chunk"].combine_chunks()):
-        own = chunk.split(b" ")
-        words += own
-        sizes.append(len(own))
-    index: dict[bytes, int] = {}
-    codes, sizes = _numbered(words, index), np.array(sizes)
-    vocabulary = pa.array(index, pa.binary())
+    lists = pc.split_pattern(table["chunk"].combine_chunks(), " ")
+    sizes = pc.list_value_length(lists).to_numpy()
+    words = lists.flatten().dictionary_encode()
+    codes, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary.cast(pa.binary())
     ends = np.repeat(np.cumsum(sizes), sizes)
-    place = np.arange(len(words))
+    place = np.arange(len(codes))
     # A phrase counts where its first word stands before the words shared with the next chunk.
     counted = place < ends - np.where(np.repeat(table["last"].to_numpy(), sizes), 0, overlap)
     owners = table["owner"].combine_chunks().cast(pa.binary()).dictionary_encode()
     owner = np.repeat(owners.indices.to_numpy().astype(np.int64), sizes)
     weight = np.repeat(table["n"].to_numpy(), sizes)
 
-    ids = np.zeros(len(words), np.int64)
-    distinct, ids = np.unique(owner * len(index) + codes, return_inverse=True)
-    named, phrases = owners.dictionary.take(pa.array(distinct // len(index))), vocabulary.take(pa.array(distinct % len(index)))
-    alive = np.ones(len(words), bool)
+    width = len(vocabulary)
+    distinct, ids = _distinct(owner * width + codes)
+    named, phrases = owners.dictionary.take(pa.array(distinct // width)), vocabulary.take(pa.array(distinct % width))
+    alive = np.ones(len(codes), bool)
     for length, filter_bits in enumerate(filters, 2):
         alive &= _passes(filter_bits, named, phrases)[ids]
         alive[:-1] &= alive[1:]
         alive &= place + length <= ends
         at = np.flatnonzero(alive)
-        distinct, found = np.unique(ids[at] * len(index) + codes[at + length - 1], return_inverse=True)
-        before = pa.array(distinct // len(index))
+        distinct, found = _distinct(ids[at] * width + codes[at + length - 1])
+        before = pa.array(distinct // width)
         named = named.take(before)
-        phrases = pc.binary_join_element_wise(phrases.take(before), vocabulary.take(pa.array(distinct % len(index))), b" ")
+        phrases = pc.binary_join_element_wise(phrases.take(before), vocabulary.take(pa.array(distinct % width)), b" ")
         ids[:] = 0
         ids[at] = found
         if not len(at):
