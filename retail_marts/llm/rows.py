@@ -17,6 +17,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(start, SLICE_ROWS)
+    pa.default_memory_pool().release_unused()  # Python workers outlive their task
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -24,12 +25,19 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
-def map_documents(df: DataFrame, text: str, measure: Callable[[bytes], tuple], schema: str) -> DataFrame:
+def map_documents(
+    df: DataFrame,
+    text: str,
+    measure: Callable[..., tuple],
+    schema: str,
+    prepare: Callable[[list[bytes]], list] | None = None,
+) -> DataFrame:
     """Replace the text column by the columns that ``measure`` derives from each whole text.
 
     ``schema`` names and types those columns; they take the place of columns
     that already have such a name. All others stay, and rows neither move
-    between tasks nor change their order.
+    between tasks nor change their order. With ``prepare``, a few texts at a time
+    are first turned into what ``measure`` takes of each.
     """
     made = {field.split()[0] for field in schema.split(",")}
     kept = [name for name in df.columns if name != text and name not in made]
@@ -40,7 +48,8 @@ def map_documents(df: DataFrame, text: str, measure: Callable[[bytes], tuple], s
 
     def run(batches):
         for batch in slices(batches):
-            found = list(zip(*map(measure, utf8(batch.column(len(kept)))), strict=True))
+            texts = utf8(batch.column(len(kept)))
+            found = list(zip(*map(measure, prepare(texts) if prepare else texts), strict=True))
             columns = [batch.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
             derived = [pa.array(v, arrow.field(len(kept) + i).type) for i, v in enumerate(found)]
             yield pa.RecordBatch.from_arrays(columns + derived, schema=arrow)

@@ -20,9 +20,11 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -42,7 +44,7 @@ RANGE_CHARS = 1 << 16
 #: Neighbouring fragments joined at a time.
 FAN = 16
 #: Distinct words that a task remembers.
-MEMORY_WORDS = 150_000
+MEMORY_WORDS = 400_000
 
 #: What every document gets.
 MEASURES = "groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
@@ -81,8 +83,7 @@ class Tokenizers:
         return {bytes(map(letters.get, t)): i for t, i in held["model"]["vocab"].items() if i not in special}
 
 
-@dataclass(frozen=True, slots=True)
-class Aligned:
+class Aligned(NamedTuple):
     """The groups of some whole words: as text, counted, and the linked id pairs as 64-bit numbers."""
 
     groups: bytes = b""
@@ -92,15 +93,9 @@ class Aligned:
     faithful: bool = True
     links: bytes = b""
 
-    def __add__(self, other: Aligned) -> Aligned:
-        return Aligned(
-            b";".join(filter(None, (self.groups, other.groups))),
-            self.n_a + other.n_a,
-            self.n_b + other.n_b,
-            self.n_links + other.n_links,
-            self.faithful and other.faithful,
-            self.links + other.links,
-        )
+
+def _joined(values: pa.Array) -> bytes:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0].as_py()
 
 
 @dataclass
@@ -108,15 +103,14 @@ class Aligner:
     """Encodes words with both tokenizers and remembers their groups."""
 
     tokenizers: Tokenizers
+    #: Whether groups are also wanted as text.
+    writes: bool = True
     known: dict[str, Aligned] = field(default_factory=dict)
-
-    @cached_property
-    def bytes_a(self) -> dict[int, bytes]:
-        return {i: token for token, i in self.tokenizers.byte_ranks().items()}
+    unfaithful: set[str] = field(default_factory=set)
 
     @cached_property
     def encoding_a(self) -> tiktoken.Encoding:
-        ranks = {token: i for i, token in self.bytes_a.items()}
+        ranks = self.tokenizers.byte_ranks()
         return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
@@ -124,36 +118,80 @@ class Aligner:
         return sentencepiece.SentencePieceProcessor(model_proto=self.tokenizers.piece_file)
 
     @cached_property
-    def bytes_b(self) -> list[bytes]:
+    def token_bytes(self) -> tuple[pa.Array, pa.Array]:
+        """What each id of either tokenizer stands for."""
+        by_id = {i: token for token, i in self.tokenizers.byte_ranks().items()}
         b = self.encoding_b
         pieces = ((i, b.id_to_piece(i)) for i in range(b.get_piece_size()))
-        return [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-
-    def _word(self, word: str, a: list[int], b: list[int]) -> Aligned:
-        """Group one word's tokens at the bytes where both tokenizers end one."""
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != word.encode() or b"".join(parts_b) != word.encode():
-            return Aligned(faithful=False)
-        groups, links = [], []
-        i = j = first_a = first_b = end_a = end_b = 0
-        while i < len(a):
-            end_a += len(parts_a[i])
-            i += 1
-            while end_b < end_a:
-                end_b += len(parts_b[j])
-                j += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                links.append(a[i - 1] << 32 | b[j - 1])
-                first_a, first_b = i, j
-        return Aligned(";".join(groups).encode(), len(a), len(b), len(links), True, np.array(links, np.int64).tobytes())
+        return (
+            pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.binary()),
+            pa.array([bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces], pa.binary()),
+        )
+
+    @cached_property
+    def token_sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(pc.binary_length(tokens).to_numpy() for tokens in self.token_bytes)
+
+    @cached_property
+    def written(self) -> pa.Array:
+        """Each id of either tokenizer in decimals, with the sign after it inside and at the end of its side of a group."""
+        sides = zip(self.token_bytes, "|;", strict=True)
+        return pa.array([f"{i}{sign}".encode() for tokens, end in sides for i in range(len(tokens)) for sign in ("," + end)], pa.binary())
+
+    def _align(self, words: list[str]) -> list[Aligned]:
+        """Encode some words in one go and group their tokens at the bytes where both tokenizers end one."""
+        text = f" {' '.join(words)}"
+        ids = np.array(self.encoding_a.encode_ordinary(text)), np.array(self.encoding_b.encode(text[1:]))
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        ends_a, ends_b = (np.cumsum(sizes[own]) for sizes, own in zip(self.token_sizes, ids, strict=True))
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        last = np.searchsorted(common, word_ends)  # each word's last group
+        same = all(_joined(t.take(pa.array(own))) == text.encode() for t, own in zip(self.token_bytes, ids, strict=True))
+        if not same or not np.array_equal(common[last], word_ends):
+            half = len(words) // 2
+            return self._align(words[:half]) + self._align(words[half:]) if half else [Aligned(faithful=False)]
+
+        (a, b), stop_a, stop_b = ids, np.searchsorted(ends_a, common) + 1, np.searchsorted(ends_b, common) + 1
+        links = a[stop_a - 1] << 32 | b[stop_b - 1]
+        stops = stop_a[last], stop_b[last], last + 1
+        written = self._write(ids, common, (ends_a, ends_b), (stop_a, stop_b), stops) if self.writes else [b""] * len(words)
+        counts = [np.diff(stop, prepend=0).tolist() for stop in stops]
+        link_ends, raw = (8 * stops[2]).tolist(), links.tobytes()
+        return [
+            Aligned(groups, n_a, n_b, n_links, True, raw[link_end - 8 * n_links : link_end])
+            for groups, n_a, n_b, n_links, link_end in zip(written, *counts, link_ends, strict=True)
+        ]
+
+    def _write(self, ids: tuple, common: np.ndarray, ends: tuple, group_stops: tuple, word_stops: tuple) -> list[bytes]:
+        """Each word's groups as text. A group's tokens of the first tokenizer come before those of the second."""
+        (a, b), (stop_a, stop_b) = ids, group_stops
+        place_a = np.arange(len(a)) + np.concatenate([[0], stop_b])[np.searchsorted(common, ends[0])]
+        place_b = np.arange(len(b)) + stop_a[np.searchsorted(common, ends[1])]
+        signs = np.empty(len(a) + len(b), np.int64)
+        signs[place_a], signs[place_b] = 2 * a, 2 * (b + len(self.token_bytes[0]))
+        signs[place_a[stop_a - 1]] += 1
+        signs[place_b[stop_b - 1]] += 1
+        pieces = self.written.take(pa.array(signs))
+        text = _joined(pieces)
+        text_ends = np.cumsum(pc.binary_length(pieces).to_numpy())[word_stops[0] + word_stops[1] - 1].tolist()
+        return [text[start : end - 1] for start, end in zip([0, *text_ends], text_ends, strict=False)]
 
     def words(self, words: list[str]) -> list[Aligned]:
         """The groups of each word, given without the space before it."""
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for word, b in zip(new, self.encoding_b.encode(new, num_threads=1) if new else [], strict=True):
-            self.known[word] = self._word(f" {word}", self.encoding_a.encode_ordinary(f" {word}"), b)
-        return [self.known[w] for w in words]
+        return self.texts([words])[0]
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encode all words of some texts that are new, in one go."""
+        new = list(set().union(*texts).difference(self.known))
+        if new:
+            found = self._align(new)
+            self.known.update(zip(new, found, strict=True))
+            self.unfaithful.update(w for w, aligned in zip(new, found, strict=True) if not aligned.faithful)
+
+    def texts(self, texts: list[list[str]]) -> list[list[Aligned]]:
+        """The groups of each word of some texts."""
+        self.learn(texts)
+        return [[self.known[w] for w in words] for words in texts]
 
     @classmethod
     def of_task(cls, held: list[Aligner], tokenizers: Tokenizers) -> Aligner:
@@ -167,18 +205,15 @@ class Aligner:
         """Make room once too many words are remembered."""
         if len(self.known) > MEMORY_WORDS:
             self.known.clear()
+            self.unfaithful.clear()
 
 
 def join_words(words: list[Aligned]) -> Aligned:
-    """The groups of several words in a row."""
-    return Aligned(
-        b";".join(w.groups for w in words if w.groups),
-        sum(w.n_a for w in words),
-        sum(w.n_b for w in words),
-        sum(w.n_links for w in words),
-        all(w.faithful for w in words),
-        b"".join(w.links for w in words),
-    )
+    """The groups of several stretches of words in a row."""
+    if not words:
+        return Aligned()
+    groups, n_a, n_b, n_links, faithful, links = zip(*words, strict=True)
+    return Aligned(b";".join(filter(None, groups)), sum(n_a), sum(n_b), sum(n_links), all(faithful), b"".join(links))
 
 
 @dataclass(frozen=True)
@@ -201,13 +236,18 @@ class Fragment:
         words = [*([] if self.suffix is None else [self.prefix]), *seam, *([] if after.suffix is None else [after.suffix])]
         if len(words) == 1:
             return Fragment(words[0])
-        closed = self.closed + join_words(aligner.words(words[1:-1])) + after.closed
+        closed = join_words([self.closed, *aligner.words(words[1:-1]), after.closed])
         return Fragment(words[0], closed, words[-1])
 
     def close(self, aligner: Aligner) -> Aligned:
         """The groups of a whole text."""
         first, *last = aligner.words([self.prefix] if self.suffix is None else [self.prefix, self.suffix])
-        return whole(reduce(Aligned.__add__, last, first + self.closed))
+        return whole(join_words([first, self.closed, *last]))
+
+
+def words_of(text: bytes) -> list[str]:
+    """What both tokenizers encode apart; nothing of an empty text."""
+    return _WORD_BREAK.split(text.decode()) if text else []
 
 
 def whole(text: Aligned) -> Aligned:
@@ -293,7 +333,7 @@ def _pair_rows(counts: Counter) -> Iterator[pa.RecordBatch]:
 
 
 def _count_short(tokenizers: Tokenizers, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    aligner, seen = Aligner(tokenizers), Counter()
+    aligner, seen = Aligner(tokenizers, writes=False), Counter()
 
     def counted():
         pairs = Counter()
@@ -304,13 +344,14 @@ def _count_short(tokenizers: Tokenizers, batches: Iterator[pa.RecordBatch]) -> I
         yield from _pair_rows(pairs)
 
     for batch in slices(batches):
-        for value in utf8(batch.column(0)):
-            words = _WORD_BREAK.split(value.decode())
-            if value and all(w.faithful for w in aligner.words(words)):
+        texts = list(map(words_of, utf8(batch.column(0))))
+        aligner.learn(texts)
+        for words in texts:
+            if aligner.unfaithful.isdisjoint(words):
                 seen.update(words)
-            if len(aligner.known) > MEMORY_WORDS:
-                yield from counted()
-                aligner.forget()
+        if len(aligner.known) > MEMORY_WORDS:
+            yield from counted()
+            aligner.forget()
     yield from counted()
 
 
@@ -371,12 +412,14 @@ def align_tokens(documents: DataFrame, tokenizers: Tokenizers, text: str = "text
 
     held: list[Aligner] = []
 
-    def measure(value: bytes) -> tuple:
-        aligner = Aligner.of_task(held, tokenizers)
-        found = whole(join_words(aligner.words(_WORD_BREAK.split(value.decode())))) if value else Aligned()
+    def align(texts: list[bytes]) -> list[list[Aligned]]:
+        return Aligner.of_task(held, tokenizers).texts(list(map(words_of, texts)))
+
+    def measure(words: list[Aligned]) -> tuple:
+        found = whole(join_words(words))
         return found.groups.decode(), found.n_a, found.n_b, found.n_links, found.n_links, *worth(found.links)
 
-    aligned = map_documents(short, text, measure, MEASURES)
+    aligned = map_documents(short, text, measure, MEASURES, prepare=align)
     valued = map_documents(long.drop("faithful"), "links", worth, "n_best long, count_sum long")
     more = valued.select(
         *[F.col(f"kept.`{c}`") for c in aligned.columns if c not in made],

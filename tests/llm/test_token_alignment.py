@@ -85,7 +85,7 @@ def expected(texts):
     return brute_force(texts)
 
 
-@pytest.mark.parametrize(("range_chars", "memory"), [(1 << 16, 150_000), (97, 40)])
+@pytest.mark.parametrize(("range_chars", "memory"), [(1 << 16, 400_000), (97, 40)])
 def test_groups_equal_whole_encodings_however_texts_are_cut(spark, texts, expected, monkeypatch, range_chars, memory):
     monkeypatch.setattr(T, "RANGE_CHARS", range_chars)
     monkeypatch.setattr(T, "MEMORY_WORDS", memory)
