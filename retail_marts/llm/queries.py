@@ -71,7 +71,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out")
     documents = _read(spark, folder, "documents").select("doc_id", held_out, "text")
     labels = _read(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    model = quality_classifier.learn(documents.where("NOT held_out").join(labels, "doc_id"))
+    # The sample is picked by id, so that only its texts are joined and none are shuffled.
+    labels = labels.join(documents.where("NOT held_out").select("doc_id"), "doc_id", "left_semi").where("label IS NOT NULL")
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality_classifier.SAMPLE_DOCUMENTS)
+    model = quality_classifier.learn(documents.join(F.broadcast(sample), "doc_id"))
     return quality_classifier.classify(documents, model)
 
 
