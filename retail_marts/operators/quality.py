@@ -38,15 +38,24 @@ def missing_check(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([(name, None)], CHECK_SCHEMA)
 
 
-def row_checks(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def row_checks(df: DataFrame, rules: dict[str, Column], nonempty: str | None = None) -> DataFrame:
     """Row-level rules on one table, fused into one aggregation.
 
     Each rule is a condition that is true for an offending row; NULL counts
-    as passing. Returns one check row per rule, from a single scan.
+    as passing. ``nonempty`` names one more check, that the table has a row.
+    Returns one check row per rule, from a single scan.
     """
-    names = list(rules)
-    counts = df.agg(*[F.count_if(F.coalesce(rules[n], F.lit(False))).alias(f"_c{i}") for i, n in enumerate(names)])
-    stacked = counts.select(
+    counted = {n: F.count_if(F.coalesce(rule, F.lit(False))) for n, rule in rules.items()}
+    if nonempty:
+        counted[nonempty] = F.when(F.count(F.lit(1)) > 0, 0).otherwise(1)
+    return _one_row_per_check(df, counted)
+
+
+def _one_row_per_check(df: DataFrame, counted: dict[str, Column]) -> DataFrame:
+    """Several aggregates of one table, each as a check row of its own."""
+    names = list(counted)
+    counts = df.agg(*[counted[n].alias(f"_c{i}") for i, n in enumerate(names)])
+    return counts.select(
         F.explode(
             F.array(
                 *[
@@ -56,7 +65,6 @@ def row_checks(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
             )
         ).alias("c")
     ).select("c.check_name", "c.violations")
-    return stacked
 
 
 def check_row_count(df: DataFrame | None, name: str, spark: SparkSession, min_rows: int = 1) -> DataFrame:
@@ -126,15 +134,21 @@ def check_unique(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
 
-def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, name: str) -> DataFrame:
-    """Distinct child keys without a parent row; a NULL child key is an orphan."""
-    from retail_marts.operators.relational import orphan_keys
+def check_foreign_keys(child: DataFrame, parents: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Distinct child keys without a parent row, for several parents in one scan of the child.
 
-    return (
-        orphan_keys(child, parent, child_key, parent_key)
-        .agg(F.count(F.lit(1)).cast("long").alias("violations"))
-        .select(F.lit(name).alias("check_name"), "violations")
+    ``parents`` maps a check's name to the key column, named alike on both sides,
+    and the parent table; all keys have one type. A NULL child key is an orphan.
+    Keys of all checks are made distinct together, on each task before the shuffle.
+    """
+    used = [F.struct(F.lit(name).alias("check"), F.col(key).alias("key")) for name, (key, _) in parents.items()]
+    keys = child.select(F.explode(F.array(*used)).alias("k")).select("k.check", "k.key").distinct()
+    known = reduce(
+        DataFrame.unionAll,
+        [parent.select(F.lit(name).alias("check"), F.col(key).alias("key")) for name, (key, parent) in parents.items()],
     )
+    orphans = keys.join(known, ["check", "key"], "left_anti")
+    return _one_row_per_check(orphans, {name: F.count_if(F.col("check") == name) for name in parents})
 
 
 def check_reconciles(difference: DataFrame, name: str, tolerance: float = 0.01) -> DataFrame:

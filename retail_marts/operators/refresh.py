@@ -31,6 +31,10 @@ def refresh_customer_value(store: TableStore, landed: DataFrame, products: DataF
     published figures. Segments and ranks follow the merged mart for everyone.
     With nothing landed nothing is written, and a clean line without a customer
     fails the run before anything is.
+
+    The mart is written before the sales it rests on. A run that stops between
+    the two can simply be repeated: the old sales still tell which customers had
+    the replaced lines.
     """
     if landed.isEmpty():
         return store.read(*MART)
@@ -40,7 +44,7 @@ def refresh_customer_value(store: TableStore, landed: DataFrame, products: DataF
     changed = landed.select(F.col("OrderNumber").alias("_order"), F.col("OrderLineItem").cast("long").alias("_line")).distinct()
     same_line = F.col(LINE_KEY[0]).eqNullSafe(F.col("_order")) & F.col(LINE_KEY[1]).eqNullSafe(F.col("_line"))
     replaced = published.join(changed, same_line, "left_semi")
-    sales = materialize(published.join(changed, same_line, "left_anti").unionByName(new))
+    sales = published.join(changed, same_line, "left_anti").unionByName(new)
 
     affected = materialize(replaced.select("customer_id").unionAll(new.select("customer_id")).distinct())
     lines = M.sales_line_values(sales.join(affected, "customer_id", "left_semi"), products)
@@ -48,6 +52,6 @@ def refresh_customer_value(store: TableStore, landed: DataFrame, products: DataF
     kept = store.read(*MART).join(affected, "customer_id", "left_anti")
     kept = kept.withColumn("lifetime_value", F.col("lifetime_value").cast(M.MONEY)).select(*totals.columns)
     # The ranks are worked out from a copy of the totals, so the mart can be replaced while they are read.
-    mart = M.as_output(M.ranked_customers(kept.unionAll(totals)))
-    store.overwrite(sales, *SALES)
-    return store.overwrite(mart, *MART)
+    mart = store.overwrite(M.as_output(M.ranked_customers(kept.unionAll(totals))), *MART)
+    store.overwrite_from_itself(sales, *SALES)
+    return mart

@@ -148,10 +148,12 @@ def gate_checks(
 ) -> list[DataFrame]:
     """The 23 checks over silver and (staged) gold; a missing table fails its checks."""
     checks: list[DataFrame] = []
+    exists = "table_exists_and_nonempty"
     for name in SILVER_TABLES:
-        checks.append(Q.check_row_count(silver.get(name), f"table_exists_and_nonempty:silver.{name}", spark))
+        if name != "sales_clean":  # counted below, together with its row rules
+            checks.append(Q.check_row_count(silver.get(name), f"{exists}:silver.{name}", spark))
     for name in GOLD_TABLES:
-        checks.append(Q.check_row_count(gold.get(name), f"table_exists_and_nonempty:gold.{name}", spark))
+        checks.append(Q.check_row_count(gold.get(name), f"{exists}:gold.{name}", spark))
 
     customers, sales = silver.get("customers_clean"), silver.get("sales_clean")
     dims, territories = silver.get("product_dimension"), silver.get("territories_clean")
@@ -170,23 +172,26 @@ def gate_checks(
         "sales_no_null_keys": Q.not_null_rule(["product_id", "customer_id", "territory_id"]),
         "sales_positive_quantity": Q.range_rule("order_quantity", lo=0, strict=True),
     }
+    sales_exist = f"{exists}:silver.sales_clean"
     checks.append(
-        Q.row_checks(sales, sales_rules) if sales is not None else _missing_all(spark, list(sales_rules))
+        Q.row_checks(sales, sales_rules, nonempty=sales_exist)
+        if sales is not None
+        else _missing_all(spark, [*sales_rules, sales_exist])
     )
     checks.append(
         Q.row_checks(returns, {"returns_positive_quantity": Q.range_rule("return_quantity", lo=0, strict=True)})
         if returns is not None
         else Q.missing_check(spark, "returns_positive_quantity")
     )
-    for name, parent, key in (
-        ("sales_products_join", dims, "product_id"),
-        ("sales_customers_join", customers, "customer_id"),
-        ("sales_territories_join", territories, "territory_id"),
-    ):
-        if sales is None or parent is None:
-            checks.append(Q.missing_check(spark, name))
-        else:
-            checks.append(Q.check_foreign_key(sales, parent, key, key, name))
+    relations = {
+        "sales_products_join": ("product_id", dims),
+        "sales_customers_join": ("customer_id", customers),
+        "sales_territories_join": ("territory_id", territories),
+    }
+    present = {name: (key, parent) for name, (key, parent) in relations.items() if sales is not None and parent is not None}
+    if present:
+        checks.append(Q.check_foreign_keys(sales, present))
+    checks += [Q.missing_check(spark, name) for name in relations if name not in present]
 
     monthly, by_product = gold.get("sales_by_month"), gold.get("return_by_product")
     checks.append(

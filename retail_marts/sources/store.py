@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retail_marts.operators.relational import materialize
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -131,6 +133,15 @@ class TableStore:
         # The schema is known: reading it back needs no footer scan.
         return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
 
+    def overwrite_from_itself(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace the table's rows by ones worked out from its present rows.
+
+        With a catalog the new version is written beside the one being read.
+        Without one the files are replaced in place, so the rows are first
+        written to a copy below the checkpoint folder.
+        """
+        return self.overwrite(df if self.register_in_catalog else materialize(df), layer, name)
+
     def overwrite_all(self, tables: dict[str, DataFrame], layer: str, run: Callable[[dict], dict]) -> None:
         """Replace several tables of a layer; ``run`` executes the named writes.
 

@@ -88,6 +88,28 @@ def test_merged_values_equal_a_full_run_and_reruns_change_nothing(spark, publish
     assert rows_of(store.read("gold", "customer_value")) == merged
 
 
+def test_a_refresh_that_stopped_halfway_can_be_repeated(spark, published, scratch, monkeypatch):
+    store, products, customers = published
+    # SO2 moves from customer 2, who has another order, to customer 1.
+    new = sales_raw(spark, [("SO2", 1, "1/20/2020", 2, 1, 1, 2, 1)]).withColumn("_ingestion_timestamp", F.lit(dt.datetime(2020, 5, 1)))
+    write = TableStore.overwrite
+    written = []
+
+    def stop_at_second_table(self, df, *table):
+        if written:
+            raise ConnectionError("made-up loss of the cluster between two writes")
+        written.append(table)
+        return write(self, df, *table)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(TableStore, "overwrite", stop_at_second_table)
+        refresh.refresh_customer_value(store, new, products, customers)
+    repeated = rows_of(refresh.refresh_customer_value(store, new, products, customers))
+    full = TableStore(spark, f"{scratch}/full")
+    everything = clean_sales(sales_raw(spark).unionAll(new))
+    assert repeated == rows_of(refresh.publish_customer_value(full, everything, products, customers))
+
+
 def test_expired_customers_lose_contact_data_everywhere(spark, published):
     store, _, customers = published
     raw = raw_tables(spark)
