@@ -53,5 +53,5 @@ def refresh_customer_value(store: TableStore, landed: DataFrame, products: DataF
     kept = kept.withColumn("lifetime_value", F.col("lifetime_value").cast(M.MONEY)).select(*totals.columns)
     # The ranks are worked out from a copy of the totals, so the mart can be replaced while they are read.
     mart = store.overwrite(M.as_output(M.ranked_customers(kept.unionAll(totals))), *MART)
-    store.overwrite_from_itself(sales, *SALES)
+    store.overwrite_staged(sales, *SALES)
     return mart

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.operators import baskets, forecasts, history, links, stock
+from retail_marts.operators import alerts, baskets, classes, forecasts, history, links, stock
 from retail_marts.operators import quality as Q
 from retail_marts.plans.context import Layers, publish, work_store
 from retail_marts.plans.sql_common import over, strict_date
@@ -67,6 +67,28 @@ def reorder_probability(spark: SparkSession, folder: str, first_month: dt.date |
     return forecasts.reorder_probability(layers.sales_clean, first_month or forecasts.next_month(layers.sales_clean))
 
 
+def product_revenue_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products sold in classes A, B and C by their place in the revenue."""
+    layers = Layers(spark, folder)
+    return classes.product_revenue_classes(layers.lines, layers.product_dimension)
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and value scores of each customer, and their group."""
+    return classes.customer_rfm_scores(Layers(spark, folder).lines)
+
+
+def rising_returns(spark: SparkSession, folder: str, first: dt.date | None = None, months: int = 6) -> DataFrame:
+    """Products returned more often than before, beyond chance, in the ``months`` from ``first`` on.
+
+    By default these are the last months with sales.
+    """
+    layers = Layers(spark, folder, reuse=("sales_clean",))
+    start = F.lit(first) if first else F.add_months(F.max("order_month_start"), 1 - months)
+    first, until = layers.sales_clean.agg(start, F.add_months(start, months)).first()
+    return alerts.rising_returns(layers.sales_clean, layers.returns_clean, layers.products_clean, first, until)
+
+
 # Expected-result SQL over the raw tables, one statement per query, for tests.
 
 DROPPED_SALES_ROWS_SQL = f"""
@@ -149,3 +171,63 @@ SELECT product_id, product_name, units_sold, dated_units, median_days, average_d
        CAST(unit_days * cost_d AS DOUBLE) AS cost_days
 FROM held LEFT JOIN products_clean USING (product_id)"""
 )
+
+PRODUCT_REVENUE_CLASSES_SQL = (
+    over("lines", "product_dimension")
+    + """, totals AS (SELECT product_id, CAST(sum(order_quantity) AS BIGINT) AS units_sold, sum(revenue) AS revenue
+FROM lines WHERE product_id IS NOT NULL GROUP BY product_id),
+placed AS (
+  SELECT *, CASE WHEN revenue > 0 THEN
+      CAST((SELECT coalesce(sum(o.revenue), 0) FROM totals o WHERE o.revenue > t.revenue) AS DOUBLE)
+      / CAST((SELECT sum(revenue) FROM totals WHERE revenue > 0) AS DOUBLE) END AS share_ahead
+  FROM totals t)
+SELECT product_id, product_name, category_name, units_sold, CAST(revenue AS DOUBLE) AS revenue, share_ahead,
+       CASE WHEN share_ahead < 0.8 THEN 'A' WHEN share_ahead < 0.95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM placed LEFT JOIN product_dimension USING (product_id)"""
+)
+
+CUSTOMER_RFM_SCORES_SQL = (
+    over("lines")
+    + """, totals AS (
+  SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_number) AS order_count, sum(revenue) AS value
+  FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id),
+reached AS (
+  SELECT *, count(*) OVER (ORDER BY last_order_date) AS r, count(*) OVER (ORDER BY order_count) AS f,
+         count(value) OVER (ORDER BY value NULLS FIRST) AS v, count(*) OVER () AS n, count(value) OVER () AS valued
+  FROM totals),
+scored AS (
+  SELECT *, CAST((5 * r + n - 1) // n AS INTEGER) AS recency_score, CAST((5 * f + n - 1) // n AS INTEGER) AS frequency_score,
+         CASE WHEN value IS NULL THEN 1 ELSE CAST((5 * v + valued - 1) // valued AS INTEGER) END AS value_score
+  FROM reached)
+SELECT customer_id, last_order_date, order_count, CAST(value AS DOUBLE) AS lifetime_value, recency_score, frequency_score,
+       value_score,
+       CASE WHEN least(recency_score, frequency_score, value_score) >= 4 THEN 'champion'
+            WHEN recency_score >= 3 AND frequency_score >= 3 THEN 'loyal'
+            WHEN recency_score >= 4 THEN 'new'
+            WHEN recency_score <= 2 AND greatest(frequency_score, value_score) >= 4 THEN 'at_risk'
+            WHEN recency_score = 1 THEN 'lost' ELSE 'occasional' END AS customer_group
+FROM scored"""
+)
+
+RISING_RETURNS_SQL = (
+    over("sales_clean", "returns_clean", "products_clean")
+    + """, period AS (
+  SELECT max(order_month_start) - INTERVAL 5 MONTH AS first, max(order_month_start) + INTERVAL 1 MONTH AS until FROM sales_clean),
+units AS (
+  SELECT product_id, order_date >= first AS recent, order_quantity AS sold, 0 AS returned FROM sales_clean, period WHERE order_date < until
+  UNION ALL
+  SELECT product_id, return_date >= first, 0, return_quantity FROM returns_clean, period WHERE return_date < until),
+totals AS (
+  SELECT product_id, CAST(coalesce(sum(sold) FILTER (recent), 0) AS BIGINT) AS recent_sold,
+         CAST(coalesce(sum(returned) FILTER (recent), 0) AS BIGINT) AS recent_returned,
+         CAST(coalesce(sum(sold) FILTER (NOT recent), 0) AS BIGINT) AS earlier_sold,
+         CAST(coalesce(sum(returned) FILTER (NOT recent), 0) AS BIGINT) AS earlier_returned
+  FROM units WHERE product_id IS NOT NULL GROUP BY product_id),
+compared AS (
+  SELECT *, recent_sold / (recent_sold + earlier_sold) AS share, recent_returned + earlier_returned AS n
+  FROM totals WHERE recent_sold > 0 AND earlier_sold > 0 AND recent_returned >= 5)
+SELECT product_id, product_name, recent_sold, recent_returned, earlier_sold, earlier_returned,
+       (recent_returned - n * share) / sqrt(n * share * (1 - share)) AS z_score
+FROM compared LEFT JOIN products_clean USING (product_id)
+WHERE (recent_returned - n * share) / sqrt(n * share * (1 - share)) >= 3"""
+)

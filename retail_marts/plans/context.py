@@ -57,18 +57,18 @@ def publish(
 ) -> DataFrame:
     """Check a table's rows, then write it; nothing is written when a check fails.
 
-    With ``stage`` the rows are materialised once below the checkpoint
-    folder, so the checks and the write both read that copy instead of
-    recomputing the plan. Tables that are plain projections or filters of
-    their input pass ``stage=False``: reading the input twice is cheaper than
-    writing a copy.
+    With ``stage`` the rows are written before they are checked, so the checks
+    do not compute the plan again (see :meth:`TableStore.overwrite_staged`).
+    Tables that are plain projections or filters of their input pass
+    ``stage=False``: reading the input twice is cheaper than writing a copy.
     """
-    staged = materialize(df) if stage else df
-    if checks:
-        Q.require(checks(staged))
     if keep_schema:
-        return store.overwrite_keep_schema(staged, layer, name)
-    return store.overwrite(staged, layer, name)
+        store.check_schema(df, layer, name)
+    if stage:
+        return store.overwrite_staged(df, layer, name, lambda rows: Q.require(checks(rows)) if checks else None)
+    if checks:
+        Q.require(checks(df))
+    return store.overwrite(df, layer, name)
 
 
 class Layers:

@@ -133,14 +133,27 @@ class TableStore:
         # The schema is known: reading it back needs no footer scan.
         return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
 
-    def overwrite_from_itself(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace the table's rows by ones worked out from its present rows.
-
-        With a catalog the new version is written beside the one being read.
-        Without one the files are replaced in place, so the rows are first
+    def overwrite_staged(
+        self, df: DataFrame, layer: str, name: str, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Replace the table's rows once the new ones are written in full and ``check`` has let them pass.
+
+        The new rows may be worked out from the present ones. If ``check``
+        raises, the table stays as it is. With a catalog the checked files become
+        the table, so the rows are written once. Without one they are first
         written to a copy below the checkpoint folder.
         """
-        return self.overwrite(df if self.register_in_catalog else materialize(df), layer, name)
+        if not self.register_in_catalog:
+            staged = materialize(df)
+            if check:
+                check(staged)
+            return self.overwrite(staged, layer, name)
+        version = self._new_version(layer, name)
+        df.write.parquet(version)
+        if check:
+            check(self.spark.read.schema(df.schema).parquet(version))
+        self._point(layer, name, version, df.schema)
+        return self.read(layer, name)
 
     def overwrite_all(self, tables: dict[str, DataFrame], layer: str, run: Callable[[dict], dict]) -> None:
         """Replace several tables of a layer; ``run`` executes the named writes.

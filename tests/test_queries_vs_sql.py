@@ -71,6 +71,9 @@ CASES = {
     "linked_customers": (analysis.linked_customers, analysis.LINKED_CUSTOMERS_SQL),
     "products_bought_together": (analysis.products_bought_together, analysis.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "stock_holding": (analysis.stock_holding, analysis.STOCK_HOLDING_SQL),
+    "product_revenue_classes": (analysis.product_revenue_classes, analysis.PRODUCT_REVENUE_CLASSES_SQL),
+    "customer_rfm_scores": (analysis.customer_rfm_scores, analysis.CUSTOMER_RFM_SCORES_SQL),
+    "rising_returns": (analysis.rising_returns, analysis.RISING_RETURNS_SQL),
     "customer_value_incremental": (upkeep.customer_value_incremental, upkeep.CUSTOMER_VALUE_MERGED_SQL),
     "expire_customer_data": (upkeep.expire_customer_data, upkeep.EXPIRE_CUSTOMER_DATA_SQL),
 }
@@ -166,6 +169,9 @@ ODD_CASES = [
     "linked_customers",
     "products_bought_together",
     "stock_holding",
+    "product_revenue_classes",
+    "customer_rfm_scores",
+    "rising_returns",
     "expire_customer_data",
 ]
 

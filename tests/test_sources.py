@@ -153,6 +153,24 @@ def test_catalog_registration(spark, scratch):
     spark.sql("DROP TABLE silver.reg_test")
 
 
+@pytest.mark.parametrize("catalog", [False, True])
+def test_staged_overwrite_reads_its_own_table_and_can_be_refused(spark, scratch, catalog):
+    store = TableStore(spark, f"{scratch}/store", register_in_catalog=catalog)
+    table = ("silver", f"staged_test_{catalog}")
+    store.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), *table)
+    store.overwrite_staged(store.read(*table).withColumn("k", F.col("k") + 10), *table)
+    assert sorted(r.k for r in store.read(*table).collect()) == [11, 12]
+
+    def refuse(rows):
+        raise DataQualityError([("rows", str(rows.count()))])
+
+    with pytest.raises(DataQualityError, match="rows .1."):
+        store.overwrite_staged(store.read(*table).where("k = 11"), *table, check=refuse)
+    assert sorted(r.k for r in store.read(*table).collect()) == [11, 12]
+    if catalog:
+        spark.sql(f"DROP TABLE {'.'.join(table)}")
+
+
 def test_catalog_overwrite_is_all_or_nothing(spark, scratch):
     store = TableStore(spark, f"{scratch}/store", register_in_catalog=True)
     store.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), "gold", "swap_test")
