@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.operators import growth
 from retail_marts.operators import marts as M
 from retail_marts.operators import reports as R
 from retail_marts.plans.context import Layers
@@ -105,6 +106,18 @@ def territory_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return out.orderBy(F.col("territory_id").asc_nulls_last(), "month")
 
 
+def new_and_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly customers and revenue, new against returning."""
+    return growth.new_and_returning_revenue(Layers(spark, folder).lines).orderBy("order_month_start")
+
+
+def territory_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per territory beside that of a year earlier."""
+    layers = Layers(spark, folder)
+    out = growth.territory_yearly_growth(layers.lines, layers.territories_clean)
+    return out.orderBy(F.col("territory_id").asc_nulls_last(), "month_start")
+
+
 def headline_ratios(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder, reuse=("sales_clean",))
     return R.headline_ratios(layers.sales_by_month, layers.return_by_product)
@@ -287,3 +300,34 @@ SELECT CASE WHEN s.month IS NOT NULL THEN s.territory_id ELSE r.territory_id END
 FROM sold s FULL OUTER JOIN ret r ON s.territory_id IS NOT DISTINCT FROM r.territory_id AND s.month = r.month
 ORDER BY territory_id NULLS LAST, month"""
 )
+
+NEW_AND_RETURNING_REVENUE_SQL = (
+    over("lines")
+    + f""", firsts AS (SELECT customer_id, min(order_month_start) AS first_month FROM lines GROUP BY customer_id),
+marked AS (SELECT l.*, order_month_start = first_month AS is_new FROM lines l JOIN firsts USING (customer_id)),
+monthly AS (
+  SELECT order_month_start, count(DISTINCT customer_id) FILTER (is_new) AS new_customers,
+         count(DISTINCT customer_id) FILTER (NOT is_new) AS returning_customers,
+         sum(revenue) FILTER (is_new) AS n, sum(revenue) FILTER (NOT is_new) AS r
+  FROM marked GROUP BY order_month_start)
+SELECT order_month_start, new_customers, returning_customers, CAST(n AS DOUBLE) AS new_revenue,
+       CAST(r AS DOUBLE) AS returning_revenue,
+       {pct('coalesce(r, 0)', '(coalesce(n, 0) + coalesce(r, 0))')} AS returning_revenue_pct
+FROM monthly ORDER BY order_month_start"""
+)
+
+TERRITORY_YEARLY_GROWTH_SQL = (
+    over("lines", "territories_clean")
+    + f""", monthly AS (SELECT territory_id, order_month_start AS month, sum(revenue) AS revenue FROM lines GROUP BY ALL),
+compared AS (
+  SELECT coalesce(now.territory_id, before.territory_id) AS territory_id,
+         coalesce(now.month, CAST(before.month + INTERVAL 1 YEAR AS DATE)) AS month_start,
+         coalesce(now.revenue, 0) AS revenue, coalesce(before.revenue, 0) AS year_before
+  FROM monthly now FULL JOIN monthly before
+    ON now.territory_id IS NOT DISTINCT FROM before.territory_id AND now.month = before.month + INTERVAL 1 YEAR)
+SELECT territory_id, region, month_start, CAST(revenue AS DOUBLE) AS revenue, CAST(year_before AS DOUBLE) AS revenue_year_before,
+       {pct('revenue - year_before', 'year_before')} AS change_pct
+FROM compared LEFT JOIN territories_clean USING (territory_id)
+WHERE month_start <= (SELECT max(month) FROM monthly)
+ORDER BY territory_id NULLS LAST, month_start"""
+)

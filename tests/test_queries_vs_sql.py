@@ -66,6 +66,8 @@ CASES = {
     "monthly_category_trend": (reports.monthly_category_trend, reports.MONTHLY_CATEGORY_TREND_SQL),
     "customer_cohort_activity": (reports.customer_cohort_activity, reports.CUSTOMER_COHORT_ACTIVITY_SQL),
     "territory_monthly_returns": (reports.territory_monthly_returns, reports.TERRITORY_MONTHLY_RETURNS_SQL),
+    "new_and_returning_revenue": (reports.new_and_returning_revenue, reports.NEW_AND_RETURNING_REVENUE_SQL),
+    "territory_yearly_growth": (reports.territory_yearly_growth, reports.TERRITORY_YEARLY_GROWTH_SQL),
     "dropped_sales_rows": (analysis.dropped_sales_rows, analysis.DROPPED_SALES_ROWS_SQL),
     "revenue_restatements": (analysis.revenue_restatements, analysis.REVENUE_RESTATEMENTS_SQL),
     "linked_customers": (analysis.linked_customers, analysis.LINKED_CUSTOMERS_SQL),
@@ -164,6 +166,8 @@ ODD_CASES = [
     "orders_by_income_band",
     "customer_cohort_activity",
     "territory_monthly_returns",
+    "new_and_returning_revenue",
+    "territory_yearly_growth",
     "dropped_sales_rows",
     "revenue_restatements",
     "linked_customers",
