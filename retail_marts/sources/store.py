@@ -85,9 +85,21 @@ class TableStore:
         if self.register_in_catalog:
             return self.spark.catalog.tableExists(f"{layer}.{name}")
         # A folder without readable files exists too: a broken table is an error, not a missing one.
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        return self._path_exists(self.path(layer, name))
+
+    def _path_exists(self, location: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
+    def is_whole(self, layer: str, name: str) -> bool:
+        """Whether the table exists and its last overwrite ran to its end.
+
+        Spark marks a finished write with a ``_SUCCESS`` file, and an overwrite
+        removes the old one first. Where such marks are switched off no table
+        counts as whole.
+        """
+        return self.exists(layer, name) and self._path_exists(f"{self.location(layer, name)}/_SUCCESS")
+
     def read(self, layer: str, name: str) -> DataFrame:
         """A table by layer and name (the Spark equivalent of ``spark.table``)."""
         if self.register_in_catalog:
