@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from retail_marts.operators import marts as M
 from retail_marts.operators.conform import clean_sales
-from retail_marts.operators.refresh import publish_customer_value, refresh_customer_value
+from retail_marts.operators.refresh import CUSTOMERS, MONTHS, publish_sales_marts, refresh_sales_marts
 from retail_marts.operators.retention import expire_customer_data as expire
 from retail_marts.plans.context import Layers, work_store
 from retail_marts.plans.sql_common import over, strict_date
+from retail_marts.sources.store import TableStore
 
 
-def customer_value_incremental(spark: SparkSession, folder: str, last_run: dt.datetime | None = None) -> DataFrame:
-    """Publish customer values as of ``last_run``, then merge the sales rows that landed since.
+def _marts_after_landing(spark: SparkSession, folder: str, last_run: dt.datetime | None) -> TableStore:
+    """Publish the sales marts as of ``last_run``, then merge the sales rows that landed since.
 
     By default the rows of the latest landing are the new ones.
     """
@@ -27,9 +28,20 @@ def customer_value_incremental(spark: SparkSession, folder: str, last_run: dt.da
         seen = landed_at <= F.timestamp_micros(F.lit(latest[1].t)) if len(latest) > 1 else F.lit(False)
     else:
         seen = landed_at <= F.lit(last_run)
-    store = work_store(spark, "customer_value_incremental")
-    publish_customer_value(store, clean_sales(raw.where(seen)), layers.products_clean, layers.customers_clean)
-    return refresh_customer_value(store, raw.where(~seen), layers.products_clean, layers.customers_clean)
+    store = work_store(spark, "marts_after_landing")
+    publish_sales_marts(store, clean_sales(raw.where(seen)), layers.products_clean, layers.customers_clean)
+    refresh_sales_marts(store, raw.where(~seen), layers.products_clean, layers.customers_clean)
+    return store
+
+
+def customer_value_incremental(spark: SparkSession, folder: str, last_run: dt.datetime | None = None) -> DataFrame:
+    """Customer values published as of ``last_run`` (default: before the latest landing) and merged with what landed since."""
+    return _marts_after_landing(spark, folder, last_run).read(*CUSTOMERS)
+
+
+def sales_by_month_incremental(spark: SparkSession, folder: str, last_run: dt.datetime | None = None) -> DataFrame:
+    """Monthly sales published as of ``last_run`` (default: before the latest landing), with the months that changed since added up again."""
+    return _marts_after_landing(spark, folder, last_run).read(*MONTHS)
 
 
 def expire_customer_data(spark: SparkSession, folder: str, cutoff: str = "2023-01-01") -> DataFrame:

@@ -61,7 +61,7 @@ def published(spark, scratch):
     raw = raw_tables(spark)
     store = TableStore(spark, scratch)
     products, customers = clean_products(raw["products_raw"]), clean_customers(raw["customers_raw"])
-    refresh.publish_customer_value(store, clean_sales(sales_raw(spark)), products, customers)
+    refresh.publish_sales_marts(store, clean_sales(sales_raw(spark)), products, customers)
     return store, products, customers
 
 
@@ -69,23 +69,46 @@ def rows_of(frame):
     return sorted(map(tuple, frame.collect()))
 
 
+def marts(store):
+    return rows_of(store.read(*refresh.CUSTOMERS)), rows_of(store.read(*refresh.MONTHS))
+
+
+def after(job, store, *tables):
+    """Both marts once ``job`` has run."""
+    job(store, *tables)
+    return marts(store)
+
+
 def test_merged_values_equal_a_full_run_and_reruns_change_nothing(spark, published, scratch):
     store, products, customers = published
     later = dt.datetime(2020, 5, 1)
     # SO2 moves from customer 2 to 1, SO5 is withdrawn (its customer 4 had no other line), SO8 is new.
     landed = [("SO2", 1, "1/20/2020", 2, 1, 1, 2, 1), ("SO5", 1, "2/29/2020", 3, 4, 2, 0, 1), ("SO8", 1, "4/1/2020", 1, 3, 1, 3, 1)]
     new = sales_raw(spark, landed).withColumn("_ingestion_timestamp", F.lit(later))
-    merged = rows_of(refresh.refresh_customer_value(store, new, products, customers))
+    merged = after(refresh.refresh_sales_marts, store, new, products, customers)
     full = TableStore(spark, f"{scratch}/full")
     everything = clean_sales(sales_raw(spark).unionAll(new))
-    assert merged == rows_of(refresh.publish_customer_value(full, everything, products, customers))
-    assert {r[0] for r in merged} == {1, 2, 3}
+    assert merged == after(refresh.publish_sales_marts, full, everything, products, customers)
+    assert {r[0] for r in merged[0]} == {1, 2, 3}
+    assert [r[:2] for r in merged[1]] == [(2020, 1), (2020, 2), (2020, 4)]
     for rerun in (new, new.limit(0)):
-        assert rows_of(refresh.refresh_customer_value(store, rerun, products, customers)) == merged
+        assert after(refresh.refresh_sales_marts, store, rerun, products, customers) == merged
     nobody = sales_raw(spark, [("SO9", 1, "4/1/2020", 1, None, 1, 3, 1)])
     with pytest.raises(DataQualityError):
-        refresh.refresh_customer_value(store, nobody, products, customers)
-    assert rows_of(store.read("gold", "customer_value")) == merged
+        refresh.refresh_sales_marts(store, nobody, products, customers)
+    assert marts(store) == merged
+
+
+def test_new_lines_are_appended_to_the_clean_sales(spark, published, scratch):
+    store, products, customers = published
+    files = set(store.read(*refresh.SALES).inputFiles())
+    # SO2 gets a second line in a published month; SO8 opens a new one.
+    landed = [("SO2", 2, "1/20/2020", 1, 2, 1, 1, 1), ("SO8", 1, "4/1/2020", 1, 3, 1, 3, 1)]
+    new = sales_raw(spark, landed).withColumn("_ingestion_timestamp", F.lit(dt.datetime(2020, 5, 1)))
+    merged = after(refresh.refresh_sales_marts, store, new, products, customers)
+    assert files < set(store.read(*refresh.SALES).inputFiles())
+    everything = clean_sales(sales_raw(spark).unionAll(new))
+    assert merged == after(refresh.publish_sales_marts, TableStore(spark, f"{scratch}/full"), everything, products, customers)
 
 
 def test_a_refresh_that_stopped_halfway_can_be_repeated(spark, published, scratch, monkeypatch):
@@ -103,11 +126,11 @@ def test_a_refresh_that_stopped_halfway_can_be_repeated(spark, published, scratc
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(TableStore, "overwrite", stop_at_second_table)
-        refresh.refresh_customer_value(store, new, products, customers)
-    repeated = rows_of(refresh.refresh_customer_value(store, new, products, customers))
+        refresh.refresh_sales_marts(store, new, products, customers)
+    repeated = after(refresh.refresh_sales_marts, store, new, products, customers)
     full = TableStore(spark, f"{scratch}/full")
     everything = clean_sales(sales_raw(spark).unionAll(new))
-    assert repeated == rows_of(refresh.publish_customer_value(full, everything, products, customers))
+    assert repeated == after(refresh.publish_sales_marts, full, everything, products, customers)
 
 
 def test_expired_customers_lose_contact_data_everywhere(spark, published):

@@ -77,6 +77,7 @@ CASES = {
     "customer_rfm_scores": (analysis.customer_rfm_scores, analysis.CUSTOMER_RFM_SCORES_SQL),
     "rising_returns": (analysis.rising_returns, analysis.RISING_RETURNS_SQL),
     "customer_value_incremental": (upkeep.customer_value_incremental, upkeep.CUSTOMER_VALUE_MERGED_SQL),
+    "sales_by_month_incremental": (upkeep.sales_by_month_incremental, gold.SALES_BY_MONTH_SQL),
     "expire_customer_data": (upkeep.expire_customer_data, upkeep.EXPIRE_CUSTOMER_DATA_SQL),
 }
 
