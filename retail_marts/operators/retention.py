@@ -14,6 +14,7 @@ PERSONAL_COLUMNS = {
     ("bronze", "customers_raw"): ("CustomerKey", ["FirstName", "LastName", "EmailAddress"]),
     ("silver", "customers_clean"): ("customer_id", ["full_name", "first_name", "last_name", "email_address"]),
     ("gold", "customer_value"): ("customer_id", ["full_name"]),
+    ("gold_staging", "customer_value"): ("customer_id", ["full_name"]),  # what the last refresh published from
 }
 PHONES = ("bronze", "customer_phones_raw")
 
@@ -41,7 +42,8 @@ def expire_customer_data(store: TableStore, sales: DataFrame, cutoff) -> DataFra
 
     Sales stay as they are. Every new version is computed before the first table
     is replaced; a second run with the same cutoff changes nothing. Returns the
-    bronze customer table.
+    bronze customer table. With a catalog the replaced files stay on storage until
+    the folders that :meth:`TableStore.replaced_versions` lists are deleted.
     """
     expired = materialize(expired_customers(sales, cutoff))
     changed = {

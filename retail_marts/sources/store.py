@@ -116,6 +116,20 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(layer, name)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
+    def replaced_versions(self, layer: str, name: str) -> list[str]:
+        """Folders with earlier rows of a catalog table, which no longer belong to it.
+
+        The store deletes none, since a reader may still be at work in them. Rows
+        removed for legal reasons are gone only once these folders are.
+        """
+        if not self.register_in_catalog or not self.exists(layer, name):
+            return []
+        base = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        files = base.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        current = self.location(layer, name).rsplit("/", 1)[-1]
+        found = [status.getPath() for status in files.listStatus(base) if status.isDirectory()]
+        return sorted(path.toString() for path in found if path.getName().startswith("v-") and path.getName() != current)
+
     def _point(self, layer: str, name: str, folder: str, schema) -> None:
         """Make the catalog table read ``folder``: one catalog update."""
         qualified = self._qualified(layer, name)

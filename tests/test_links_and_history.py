@@ -140,11 +140,13 @@ def test_expired_customers_lose_contact_data_everywhere(spark, published):
     store.overwrite(customers, "silver", "customers_clean")
     phones = spark.createDataFrame([(1, "555-0101"), (3, "555-0103"), (3, None), (99, "555-0199")], "CustomerKey long, Phone string")
     store.overwrite(phones, "bronze", "customer_phones_raw")
+    store.overwrite(store.read("gold", "customer_value"), "gold_staging", "customer_value")
     # Customer 3 last ordered on 9 February; customer 1 before, but customer 4 has an unreadable date.
     for _ in range(2):
         found = retention.expire_customer_data(store, raw["sales_raw"], "2020-02-10")
         assert {r.CustomerKey: r.EmailAddress is None for r in found.collect()} == {1: True, 2: True, 3: True, 4: False}
-        assert {r.customer_id: r.full_name is None for r in store.read("gold", "customer_value").collect()} == {1: True, 2: True, 3: True, 4: False}
+        for layer in ("gold", "gold_staging"):
+            assert {r.customer_id: r.full_name is None for r in store.read(layer, "customer_value").collect()} == {1: True, 2: True, 3: True, 4: False}
         assert {r.customer_id for r in store.read("silver", "customers_clean").where("email_address IS NULL").collect()} == {1, 2, 3}
         assert [r.CustomerKey for r in store.read("bronze", "customer_phones_raw").collect()] == [99]
 

@@ -80,6 +80,9 @@ def test_new_messages_are_added_without_rewriting_the_tables(spark, scratch, cat
         [(1, early, body(1, 1)), (3, late, body(3, 1))],
         [(2, early, body(1, 0)), (4, late, body(3, 0))],
     )
+    if catalog:
+        for table in (RETURNS, QUARANTINE):
+            spark.sql(f"DROP TABLE {'.'.join(table)}")
 
 
 def test_a_table_whose_replacement_was_cut_short_is_worked_out_anew(spark, scratch, monkeypatch):

@@ -184,6 +184,8 @@ def test_catalog_overwrite_is_all_or_nothing(spark, scratch):
     store.overwrite(spark.createDataFrame([(5, "e")], "k long, v string"), "gold", "swap_test")
     assert store.location("gold", "swap_test") != first
     assert [r.k for r in spark.table("gold.swap_test").collect()] == [5]
+    replaced = store.replaced_versions("gold", "swap_test")
+    assert first in replaced and store.location("gold", "swap_test") not in replaced
     spark.sql("DROP TABLE gold.swap_test")
 
 
