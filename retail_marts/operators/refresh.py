@@ -49,7 +49,8 @@ def refresh_sales_marts(store: TableStore, landed: DataFrame, products: DataFram
     groups = ["customer_id", "order_month_start"]
     replaced = materialize(published.join(changed, same_line, "left_semi").select(*groups))
     only_new_lines = replaced.isEmpty()
-    kept_sales = published if only_new_lines else published.join(changed, same_line, "left_anti")
+    # Read by both marts and by the new clean sales, so the join runs once.
+    kept_sales = published if only_new_lines else materialize(published.join(changed, same_line, "left_anti"))
     sales = kept_sales.unionByName(new)
     touched = replaced.unionAll(new.select(*groups))
 
@@ -58,7 +59,7 @@ def refresh_sales_marts(store: TableStore, landed: DataFrame, products: DataFram
     if only_new_lines:
         store.append_rows(new, *SALES)
     else:
-        store.overwrite_staged(sales, *SALES)
+        store.overwrite(sales, *SALES)
 
 
 def _merge_customers(store: TableStore, sales: DataFrame, affected: DataFrame, products: DataFrame, customers: DataFrame) -> None:

@@ -166,3 +166,22 @@ def test_each_message_lands_once_however_it_arrives(spark, scratch):
     want = [(1, day(3), "1/2/2024", 1, 9, 2), (4, day(2), "1/2/2024", 1, 9, None)]
     assert landed == again == want
     assert sorted(r.message_id for r in store.read(*QUARANTINE).collect()) == [2, 3]
+
+
+def test_a_landing_reads_the_published_sales_twice_at_most(spark, published):
+    store, products, customers = published
+    before, read = store.read(*refresh.SALES).count(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    class Counting(TableStore):
+        def read(self, layer, name):
+            table = super().read(layer, name)
+            return table.mapInArrow(counting, table.schema) if (layer, name) == refresh.SALES else table
+
+    restated = sales_raw(spark, [("SO1", 2, "1/5/2020", 2, 1, 1, 7, 2)])
+    refresh.refresh_sales_marts(Counting(spark, store.root), restated, products, customers)
+    assert 0 < read.value <= 2 * before
