@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +16,6 @@ _RAW_KEY = ["OrderNumber", "OrderLineItem"]
 _LANDING = ["_source_file", "_ingestion_timestamp"]
 
 
-def _same(left: str, right: str, columns: list[str]):
-    """Whether two rows agree in the given columns, NULL equal to NULL."""
-    same = F.lit(True)
-    for c in columns:
-        same &= F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return same
-
-
 def dropped_sales_rows(raw: DataFrame) -> DataFrame:
     """Every delivered row that is not in the clean sales fact, with its ``reason``.
 
@@ -31,34 +25,30 @@ def dropped_sales_rows(raw: DataFrame) -> DataFrame:
     else ``superseded``. A chosen row is listed where its ``order_date`` does not
     parse, else where its ``quantity`` is NULL or below 1.
 
-    Equal rows are counted before anything moves, so a row delivered a million
-    times is one row in the join and is repeated again at the end.
+    Every row is compared with the first of its line key in one window, so the
+    rows are shuffled and sorted once.
     """
-    columns = raw.columns
-    rows = raw.groupBy(*columns).agg(F.count("*").alias("_copies"))
     order = [
         F.col("_ingestion_timestamp").desc_nulls_last(),
         parse_date("StockDate").desc_nulls_last(),
         *(F.col(c).asc_nulls_last() for c in ("ProductKey", "OrderQuantity", "CustomerKey", "TerritoryKey", "OrderDate")),
         *(F.col(c).asc_nulls_last() for c in ("StockDate", "_source_file")),
     ]
-    chosen = latest_per_key(raw, _RAW_KEY, order)
-    joined = rows.alias("r").join(chosen.alias("c"), _same("r", "c", _RAW_KEY))
-    is_chosen = _same("r", "c", columns)
-    invalid = F.when(parse_date("r.OrderDate").isNull(), "order_date").when(
-        F.coalesce(F.col("r.OrderQuantity") < 1, F.lit(True)), "quantity"
+    compared = [c for c in raw.columns if c not in _RAW_KEY + _LANDING]
+    versions = Window.partitionBy(*_RAW_KEY).orderBy(*order)
+    first = versions.rowsBetween(Window.unboundedPreceding, 0)
+    placed = raw.select(
+        "*",
+        F.row_number().over(versions).alias("_place"),
+        *[F.first(c).over(first).alias(f"_chosen_{c}") for c in compared],
     )
-    others = F.when(_same("r", "c", [c for c in columns if c not in _LANDING]), "repeat").otherwise("superseded")
-    reasons = joined.select(
-        "r.*",
-        F.when(is_chosen, invalid).alias("_own"),
-        others.alias("_other"),
-        (F.col("_copies") - is_chosen.cast("long")).alias("_others"),
+    invalid = F.when(parse_date("OrderDate").isNull(), "order_date").when(
+        F.coalesce(F.col("OrderQuantity") < 1, F.lit(True)), "quantity"
     )
-    # One reason for the chosen row, if it is dropped, and one for each other copy.
-    repeated = F.when(F.col("_others") > 0, F.expr("transform(sequence(1L, _others), i -> _other)")).otherwise(F.array())
-    listed = F.concat(F.when(F.col("_own").isNotNull(), F.array("_own")).otherwise(F.array()), repeated)
-    return reasons.select(*columns, F.explode(listed).alias("reason"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_chosen_{c}")) for c in compared])
+    other = F.when(same, "repeat").otherwise("superseded")
+    reason = F.when(F.col("_place") == 1, invalid).otherwise(other)
+    return placed.select(*raw.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def _after(column: str, order: Window):
