@@ -222,7 +222,8 @@ class TableStore:
         else:
             target_keys = self.read(layer, name).select(*[F.col(k).alias(f"_t_{k}") for k in keys])
             cond = [df[k].eqNullSafe(target_keys[f"_t_{k}"]) for k in keys]
-            rows = df.join(target_keys, cond, "left_anti")
+            # Looking for a first row and writing them all would each run the join.
+            rows = materialize(df.join(target_keys, cond, "left_anti"))
         return self.append_rows(rows, layer, name)
 
     def append_rows(self, df: DataFrame, layer: str, name: str) -> int:

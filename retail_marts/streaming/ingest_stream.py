@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retail_marts.operators.relational import materialize
 from retail_marts.sources.schemas import AUDIT_FIELDS, SALES, SALES_LINE_KEY
 from retail_marts.sources.store import TableStore
 
@@ -81,7 +82,7 @@ def append_first_landings(batch: DataFrame, store: TableStore, keys: list[str])
     table lacks. Within the batch, a key's earliest landing wins. A batch that
     runs again after a crash finds its own keys in the table and adds nothing.
     """
-    return store.append_new_keys(first_landing_per_key(batch, keys), BRONZE_LAYER, BRONZE_SALES, keys)
+    return store.append_new_keys(materialize(first_landing_per_key(batch, keys)), BRONZE_LAYER, BRONZE_SALES, keys)
 
 
 def append_batch(store: TableStore, keys: list[str]):

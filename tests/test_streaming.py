@@ -97,3 +97,17 @@ def test_rerun_of_a_finished_batch_appends_nothing(spark, scratch):
     keys = ["OrderNumber", "OrderLineItem"]
     assert append_first_landings(batch, store, keys) == 4
     assert append_first_landings(batch, store, keys) == 0
+
+
+def test_each_batch_is_worked_out_once(spark, scratch):
+    store, read = TableStore(spark, scratch), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("id AS k", "timestamp_seconds(id) AS _ingestion_timestamp")
+    batch = rows.mapInArrow(counting, rows.schema)
+    assert append_first_landings(batch, store, ["k"]) == 100
+    assert read.value <= 200  # once for the earliest landings, once for their rows
