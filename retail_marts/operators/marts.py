@@ -28,6 +28,7 @@ from retail_marts.operators.ranking import (
     values_at,
 )
 from retail_marts.operators.relational import (
+    dealt_by_key,
     enrich,
     fill_nulls,
     materialize,
@@ -370,7 +371,8 @@ def product_scorecard(performance: DataFrame, returns: DataFrame) -> DataFrame:
 
 def order_grain_profile(raw: DataFrame) -> DataFrame:
     """One row: rows, distinct line keys (NULL a value), orders, most lines in one order."""
-    per_key = raw.groupBy("OrderNumber", "OrderLineItem").agg(F.count(F.lit(1)).alias("_rows"))
+    keys = dealt_by_key(raw.select("OrderNumber", "OrderLineItem"), ["OrderNumber"])
+    per_key = keys.groupBy("OrderNumber", "OrderLineItem").agg(F.count(F.lit(1)).alias("_rows"))
     per_order = per_key.groupBy("OrderNumber").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("_rows").alias("_rows")
     )
@@ -384,7 +386,8 @@ def order_grain_profile(raw: DataFrame) -> DataFrame:
 
 def duplicate_line_keys(raw: DataFrame) -> DataFrame:
     """Line keys (NULL a value) held by more than one row, with row and file counts."""
-    g = raw.groupBy("OrderNumber", "OrderLineItem").agg(
+    key = ["OrderNumber", "OrderLineItem"]
+    g = dealt_by_key(raw.select(*key, "_source_file"), key).groupBy(*key).agg(
         F.count(F.lit(1)).alias("row_count"), F.countDistinct("_source_file").alias("file_count")
     )
     return g.where(F.col("row_count") > 1).select(

@@ -36,6 +36,21 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+#: How many rows :func:`dealt_by_key` gives to one task.
+ROWS_PER_TASK = 500_000
+
+
+def dealt_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows dealt over tasks by key, with as many tasks as their number asks for.
+
+    For aggregations whose keys hardly repeat: combining rows before a shuffle
+    would only fill the memory of tasks that scan many rows. After this, later
+    aggregations by these keys, or by more columns, need no further shuffle.
+    The rows are counted first, so ``df`` should be cheap to scan.
+    """
+    return df.repartition(max(1, -(-df.count() // ROWS_PER_TASK)), *keys)
+
+
 def dedup_by_key(df: DataFrame, keys: list[str], first: list[Column] | None = None) -> DataFrame:
     """One row per key: the smallest by ``first``, then by every other column.
 

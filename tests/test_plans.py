@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from retail_marts.operators import history
 from retail_marts.operators import marts as M
+from retail_marts.operators import relational
 from retail_marts.operators import reports as R
 from retail_marts.plans.context import Layers
 
@@ -49,3 +52,31 @@ def test_monthly_mart_aggregates_partially_before_shuffles(layers):
 def test_top_k_is_planned_per_task(layers):
     p = plan(R.top_customers(M.as_output(layers.customer_value), k=10))
     assert "TakeOrderedAndProject" in p
+
+
+def steps(df, name: str) -> int:
+    """How many steps of a plan have this name."""
+    return len(re.findall(rf"^\(\d+\) {name}\b", plan(df), re.MULTILINE))
+
+
+def shuffles_by_key(df) -> int:
+    return len(re.findall(r"^Arguments: hashpartitioning", plan(df), re.MULTILINE))
+
+
+def test_duplicate_keys_are_counted_after_one_shuffle(layers, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    assert shuffles_by_key(M.duplicate_line_keys(layers.raw("sales_raw"))) == 1
+
+
+def test_grain_profile_shuffles_keys_once(layers, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    assert shuffles_by_key(M.order_grain_profile(layers.raw("sales_raw"))) == 1
+
+
+def test_dropped_rows_are_found_in_one_shuffle_without_a_join(layers):
+    dropped = history.dropped_sales_rows(layers.raw("sales_raw"))
+    assert shuffles_by_key(dropped) == 1 and "Join" not in plan(dropped)
+
+
+def test_clean_sales_are_sorted_once(layers):
+    assert steps(layers.sales_clean, "Sort") == 1
