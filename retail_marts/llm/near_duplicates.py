@@ -187,6 +187,35 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(found.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b"))
 
 
+def between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose ends have different roots, with these as ``root_a`` and ``root_b``."""
+    placed = pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a")
+    placed = placed.join(roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b")
+    return placed.where("root_a <> root_b")
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` once groups with a link between them are one; ``roots`` names every node."""
+    ends = between_groups(links, roots).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    tops = components(ends).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return materialize(roots.join(tops, "root", "left").select("node", F.coalesce("top", "root").alias("root")))
+
+
+def grouped(pairs: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``roots`` after all links among the pairs have joined their groups.
+
+    A group needs few of its links to hold together. So each set is first compared with one other, the
+    one of most pairs, and then only pairs that still lie between two groups are.
+    """
+    ends = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("set_id", "other")
+    weight = ends.groupBy(F.col("set_id").alias("other")).agg(F.count("*").alias("n"))
+    most = ends.join(weight, "other").groupBy("set_id").agg(F.max(F.struct("n", "other"))["other"].alias("other"))
+    first = most.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+    roots = merged(roots, confirmed(first, sets, percent))
+    rest = materialize(between_groups(pairs, roots).select("a", "b"))
+    return merged(roots, confirmed(rest, sets, percent))
+
+
 def unjoined(shared: DataFrame, roots: DataFrame) -> DataFrame:
     """``set_id`` and ``root`` of the shingle sets that share a bucket with a set of another group."""
     root = F.coalesce("root", "set_id").alias("root")
@@ -244,11 +273,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     one_row = [texts["text_key"] == sources["of.text_key"], texts["doc_id"].eqNullSafe(sources["of.doc_id"])]
     found = texts.join(sources, one_row).select("set_id", "text")
     sets = materialize(found.mapInArrow(_sets, "set_id long, hashes array<long>").dropDuplicates(["set_id"]))
-    links = confirmed(pairs, sets, percent)
-    roots = components(links)
-    more = confirmed(rare_pairs(materialize(sets.join(unjoined(shared, roots), "set_id")), percent), sets, percent)
+    alone = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root"))
+    roots = grouped(pairs, sets, alone, percent)
+    more = materialize(rare_pairs(materialize(sets.join(unjoined(shared, roots), "set_id")), percent))
     if not more.isEmpty():
-        roots = components(links.union(more))
+        roots = grouped(more, sets, roots, percent)
 
     classes = worded.groupBy("set_id").agg(F.min("doc_id").alias("least"))
     classes = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")

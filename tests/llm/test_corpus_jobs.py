@@ -135,6 +135,20 @@ def test_near_duplicates_among_many_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(600)}
 
 
+def test_members_of_one_large_group_are_compared_about_once(spark, monkeypatch):
+    texts = [" ".join(f"word{k}" if k != 3 * i else f"own{i}" for k in range(240)) for i in range(80)]
+    compared, confirmed = [], near_duplicates.confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in near_duplicates.components(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
