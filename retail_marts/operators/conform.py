@@ -71,8 +71,9 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     valid order date or a quantity below 1: an older row never stands in for
     an invalid restatement, and a quantity of 0 withdraws the line.
     """
-    # Few lines have several versions, so sorting them before the shuffle would only spill.
-    latest = latest_per_key(typed_sales(raw).repartition(*LINE_KEY), LINE_KEY, latest_line_first())
+    # Few lines have several versions, so sorting them before the shuffle would only spill. Whole orders
+    # stay together, also in tables written from this, so that sums per order shuffle one row an order.
+    latest = latest_per_key(typed_sales(raw).repartition("order_number"), LINE_KEY, latest_line_first())
     valid = filter_valid_rows(latest, "order_date", "order_quantity")
     return valid.select(
         "order_number",

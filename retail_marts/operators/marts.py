@@ -119,18 +119,11 @@ def matched_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
 def sales_by_month_exact(lines: DataFrame) -> DataFrame:
     """Monthly sales: one row per calendar month with a line; empty months are absent.
 
-    Lines are first summed per month, order and customer. The two distinct
-    counts then run over order-level rows, so Spark's expansion of the rows
-    for its distinct aggregation starts from the smaller table.
+    With two distinct counts Spark sums the money apart from them, per month on
+    each task, so only the orders and customers of a month are shuffled.
     """
     month = ["order_year", "order_month", "order_month_start"]
-    per_order = lines.groupBy(*month, "order_number", "customer_id").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("cost").alias("cost"),
-        F.sum("gross_profit").alias("gross_profit"),
-        F.sum("order_quantity").alias("order_quantity"),
-    )
-    g = per_order.groupBy(*month).agg(
+    g = lines.groupBy(*month).agg(
         _money_sum("revenue"),
         _money_sum("cost"),
         _money_sum("gross_profit"),

@@ -166,9 +166,12 @@ class TableStore:
 
         The new rows may be worked out from the present ones. If ``check``
         raises, the table stays as it is. With a catalog the checked files become
-        the table, so the rows are written once. Without one they are first
-        written to a copy below the checkpoint folder.
+        the table, so the rows are written once; so do those of a table that does
+        not exist yet. Otherwise they are first written to a copy below the
+        checkpoint folder.
         """
+        if not self.register_in_catalog and not self.exists(layer, name):
+            return self._first_rows(df, layer, name, check)
         if not self.register_in_catalog:
             staged = materialize(df)
             if check:
@@ -181,6 +184,17 @@ class TableStore:
         self._point(layer, name, version, df.schema)
         return self.read(layer, name)
 
+    def _first_rows(self, df: DataFrame, layer: str, name: str, check: Callable[[DataFrame], None] | None) -> DataFrame:
+        """Write a new table beside its place, and move it there once ``check`` has let it pass."""
+        staged = f"{self.root}/{layer}/_{name}-{uuid.uuid4().hex}"  # readers of the layer skip such a name
+        df.write.parquet(staged)
+        if check:
+            check(self.spark.read.schema(df.schema).parquet(staged))
+        source, target = (self.spark._jvm.org.apache.hadoop.fs.Path(p) for p in (staged, self.path(layer, name)))
+        if self.exists(layer, name) or not source.getFileSystem(self.spark._jsc.hadoopConfiguration()).rename(source, target):
+            return self.overwrite(self.spark.read.schema(df.schema).parquet(staged), layer, name)
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
+
     def overwrite_all(self, tables: dict[str, DataFrame], layer: str, run: Callable[[dict], dict]) -> None:
         """Replace several tables of a layer; ``run`` executes the named writes.
 

@@ -200,3 +200,19 @@ def test_inferred_scan_and_source_dispatch(spark, scratch):
     assert sorted(r.SubcategoryName for r in landed.collect()) == ["Road", "Trail"]
     with pytest.raises(ValueError):
         I.ingest_source(spark, "suppliers", path, store)
+
+
+def test_a_new_table_is_written_once_and_only_if_its_check_passes(spark, scratch):
+    store = TableStore(spark, scratch)
+
+    def refuse(rows):
+        raise ValueError(rows.count())
+
+    with pytest.raises(ValueError, match="3"):
+        store.overwrite_staged(spark.range(3), "silver", "numbers", refuse)
+    assert not store.exists("silver", "numbers")
+    seen = []
+    written = store.overwrite_staged(spark.range(4), "silver", "numbers", lambda rows: seen.extend(rows.inputFiles()))
+    names = lambda files: sorted(f.rsplit("/", 1)[-1] for f in files)
+    assert written.count() == 4 and names(written.inputFiles()) == names(seen)
+    assert store.is_whole("silver", "numbers")
