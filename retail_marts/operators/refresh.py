@@ -45,6 +45,8 @@ def refresh_sales_marts(store: TableStore, landed: DataFrame, products: DataFram
     new = materialize(clean_sales(landed))
     Q.require([Q.check_not_null(new, ["customer_id"], "sales_customer_not_null")])
     changed = landed.select(F.col("OrderNumber").alias("_order"), F.col("OrderLineItem").cast("long").alias("_line")).distinct()
+    # As a table of known size a small landing is sent to the published sales, which then need no shuffle.
+    changed = materialize(changed)
     same_line = F.col(LINE_KEY[0]).eqNullSafe(F.col("_order")) & F.col(LINE_KEY[1]).eqNullSafe(F.col("_line"))
     groups = ["customer_id", "order_month_start"]
     replaced = materialize(published.join(changed, same_line, "left_semi").select(*groups))
