refresh_marts: sort versions of a sales line or customer only once dealt by key

Symptom: tasks that read large sales files hold all their rows in memory to sort them, and spill.
Evidence: on 4.9 million sales rows in 128 MB splits the sort before the shuffle took 688 MB in one task and dropped under 1% of the rows.
Fix: deal rows by key, about 500,000 to a task, and sort them there. Only keys with a large share of the rows are still limited on every split first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2589 -> 2357 s, shuffle 10.25 -> 8.98 GB, spill 0.61 -> 0.00 GB, read 6.66 -> 8.14 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 917 -> 302 MB; at 6 GB of input CPU 13189 -> 10175 s, shuffle 60.13 -> 57.76 GB, spill 9.10 -> 0.31 GB, read 41.23 -> 50.74 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 917 -> 906 MB.

@@ -1,6 +1,7 @@
 """Silver layer: typed, renamed, deduplicated and masked tables.
 
-Each ``clean_*`` function is a lazy transform of the raw (bronze) rows; the
+Each ``clean_*`` function is a lazy transform of the raw (bronze) rows, but for
+sales and customers it counts how their keys are spread at once; the
 ``*_checks`` companions list the assertions a job must pass before it writes
 the result.
 """
@@ -22,7 +23,7 @@ from retail_marts.operators import quality as Q
 from retail_marts.operators.relational import (
     dedup_by_key,
     filter_valid_rows,
-    latest_per_key,
+    latest_per_rare_key,
 )
 
 # Unit prices and costs are held to the cent as exact decimals.
@@ -71,7 +72,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     valid order date or a quantity below 1: an older row never stands in for
     an invalid restatement, and a quantity of 0 withdraws the line.
     """
-    latest = latest_per_key(typed_sales(raw), LINE_KEY, latest_line_first())
+    latest = latest_per_rare_key(typed_sales(raw), LINE_KEY, latest_line_first())
     valid = filter_valid_rows(latest, "order_date", "order_quantity")
     return valid.select(
         "order_number",
@@ -119,7 +120,7 @@ def latest_customer_rows(raw: DataFrame) -> DataFrame:
     """One raw row per CustomerKey: smallest email (binary order, NULL last), then
     the smallest other source columns in file order."""
     order = [F.col("EmailAddress").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in _CUSTOMER_SOURCE_ORDER]
-    return latest_per_key(raw, ["CustomerKey"], order)
+    return latest_per_rare_key(raw, ["CustomerKey"], order)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:

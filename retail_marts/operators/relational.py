@@ -51,6 +51,39 @@ def dealt_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(max(1, -(-df.count() // ROWS_PER_TASK)), *keys)
 
 
+#: How many buckets :func:`key_spread` counts rows in.
+KEY_BUCKETS = 10_000
+
+
+def key_spread(df: DataFrame, keys: list[str]) -> tuple[int, Column | None]:
+    """How many tasks the rows ask for, and a condition for rows of crowded keys, if there are any.
+
+    A key is crowded if it holds more than a hundredth of the rows or more than
+    one task should get. Rows are counted by a hash of their key, so the count
+    takes the same small memory for any number of keys; a few other keys that
+    share the hash of a crowded one count as crowded too.
+    """
+    bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
+    sizes = {r.bucket: r.size for r in df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("size")).collect()}
+    rows = sum(sizes.values())
+    crowded = [b for b, size in sizes.items() if size > min(rows / 100, ROWS_PER_TASK)]
+    return max(1, -(-rows // ROWS_PER_TASK)), bucket.isin(crowded) if crowded else None
+
+
+def latest_per_rare_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """:func:`latest_per_key` for keys that hardly repeat, which sorts rows after the shuffle only.
+
+    Sorting them before it would drop few rows and hold all rows of a scan task
+    in memory. Only rows of crowded keys are still limited on every split first,
+    so no task gets such a key whole. ``df`` is scanned once more, for its keys.
+    """
+    tasks, crowded = key_spread(df, keys)
+    if crowded is None:
+        return latest_per_key(df.repartition(tasks, *keys), keys, order)
+    rare = latest_per_key(df.where(~crowded).repartition(tasks, *keys), keys, order)
+    return rare.unionAll(latest_per_key(df.where(crowded), keys, order))
+
+
 def dedup_by_key(df: DataFrame, keys: list[str], first: list[Column] | None = None) -> DataFrame:
     """One row per key: the smallest by ``first``, then by every other column.
 

@@ -12,6 +12,7 @@ from retail_marts.operators import history
 from retail_marts.operators import marts as M
 from retail_marts.operators import relational
 from retail_marts.operators import reports as R
+from retail_marts.operators.conform import clean_sales
 from retail_marts.plans.context import Layers
 
 
@@ -80,3 +81,11 @@ def test_dropped_rows_are_found_in_one_shuffle_without_a_join(layers):
 
 def test_clean_sales_are_sorted_once(layers):
     assert steps(layers.sales_clean, "Sort") == 1
+
+
+def test_rows_of_a_crowded_line_alone_are_sorted_before_the_shuffle(layers):
+    raw = layers.raw("sales_raw")
+    copies = raw.limit(1).crossJoin(raw.sparkSession.range(500)).drop("id")
+    cleaned = clean_sales(raw.unionAll(copies))
+    assert steps(cleaned, "Sort") == 3  # the other lines after it, the crowded one before and after
+    assert "Partial" in plan(cleaned)

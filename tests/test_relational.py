@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from retail_marts.operators import quality as Q
+from retail_marts.operators import relational
 from retail_marts.operators.relational import (
     attach_scalar,
     conform_columns,
@@ -57,3 +60,20 @@ def test_check_columns_ordered_and_subset(spark):
     subset_ok = Q.check_columns(df, ["c", "a"], "subset", spark, ordered=False)
     report = {r.check_name: r.status for r in Q.evaluate([ordered_ok, ordered_bad, subset_ok]).collect()}
     assert report == {"ordered": "PASS", "swapped": "FAIL", "subset": "PASS"}
+
+
+def test_latest_per_rare_key_keeps_the_same_rows_with_and_without_crowded_keys(spark):
+    order = [F.col("at").desc_nulls_last(), F.col("text").asc_nulls_last()]
+    rare = [(k % 900, None if k % 7 == 0 else k, f"row {k}") for k in range(1000)] + [(None, 1, "a"), (None, 2, None), (5, 5, "row 5")]
+    crowded = [(3, k % 50, None) for k in range(400)] + [(None, None, "b")] * 300
+    for rows in ([], rare, rare + crowded):
+        df = spark.createDataFrame(rows, "key int, at int, text string")
+        found = relational.latest_per_rare_key(df, ["key"], order)
+        expected = relational.latest_per_key(df, ["key"], order)
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_crowded_keys_are_not_dealt_to_one_task(spark):
+    keys = spark.range(1000).selectExpr("id", "if(id < 200, -1, id) AS hot")
+    assert relational.key_spread(keys, ["id"])[1] is None
+    assert keys.where(relational.key_spread(keys, ["hot"])[1]).where("hot = -1").count() == 200
