customer_value_incremental: bring the lines of an order together before counting orders

Symptom: tasks that read the published sales hold nearly a row per line in memory to count orders and customers, and spill.
Evidence: on 4.9 million sales rows in 128 MB splits the monthly counts took 890 MB in one task, once for publishing and once for merging; the customer values took 387 MB.
Fix: deal clean sales by order before valuing them, unless one order holds a large share of them, and count the customers of a month apart from its orders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2993 -> 2315 s, shuffle 8.22 -> 9.02 GB, spill 1.04 -> 0.00 GB, read 6.61 -> 7.64 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 1544 -> 268 MB; at 6 GB of input CPU 14761 -> 12343 s, shuffle 66.49 -> 73.28 GB, spill 8.00 -> 0.00 GB, read 40.82 -> 46.90 GB, longest task 57 -> 24 s, peak JVM execution memory of a task 2584 -> 705 MB; with hot keys, at 1 GB of input CPU 3434 -> 2867 s, shuffle 8.19 -> 8.90 GB, spill 0.95 -> 0.00 GB, read 6.42 -> 7.53 GB, longest task 53 -> 23 s, peak JVM execution memory of a task 1175 -> 268 MB.

@@ -29,6 +29,7 @@ from retail_marts.operators.ranking import (
 )
 from retail_marts.operators.relational import (
     dealt_by_key,
+    dealt_by_rare_key,
     enrich,
     fill_nulls,
     materialize,
@@ -88,6 +89,16 @@ def sales_line_values(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def order_line_values(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`sales_line_values` of a written sales table, with the lines of an order in one task.
+
+    For marts that count orders. Orders have few lines, so a task that counts
+    them while it reads sales holds nearly a row per line in memory. Sales are
+    dealt before they are valued, when their rows are still small.
+    """
+    return sales_line_values(dealt_by_rare_key(sales, ["order_number"]), products)
+
+
 LINE_VALUE_COLUMNS = [
     "order_number",
     "order_line_item",
@@ -116,24 +127,31 @@ def matched_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
 # --- monthly sales --------------------------------------------------------------
 
 
-def sales_by_month_exact(lines: DataFrame) -> DataFrame:
+def sales_by_month_exact(lines: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """Monthly sales: one row per calendar month with a line; empty months are absent.
 
     With two distinct counts Spark sums the money apart from them, per month on
-    each task, so only the orders and customers of a month are shuffled.
+    each task, so only the orders and customers of a month are shuffled. Where the
+    clean sales behind the lines are a written table, pass them as ``sales``:
+    customers are then counted from there, which avoids holding every line three
+    times for the two counts.
     """
-    month = ["order_year", "order_month", "order_month_start"]
-    g = lines.groupBy(*month).agg(
+    month = "order_month_start"
+    totals = [
         _money_sum("revenue"),
         _money_sum("cost"),
         _money_sum("gross_profit"),
         F.sum("order_quantity").cast("long").alias("units_sold"),
         F.countDistinct("order_number").alias("order_count"),
-        F.countDistinct("customer_id").alias("active_customers"),
-    )
+    ]
+    active = F.countDistinct("customer_id").alias("active_customers")
+    if sales is None:
+        g = lines.groupBy(month).agg(*totals, active)
+    else:
+        g = enrich(lines.groupBy(month).agg(*totals), sales.groupBy(month).agg(active), month, ["active_customers"])
     return g.select(
-        "order_year",
-        "order_month",
+        F.year(month).alias("order_year"),
+        F.month(month).alias("order_month"),
         "order_month_start",
         "revenue",
         "cost",

@@ -18,11 +18,12 @@ MONTHS = ("gold", "sales_by_month")
 
 def publish_sales_marts(store: TableStore, sales: DataFrame, products: DataFrame, customers: DataFrame) -> None:
     """Build both marts from all clean sales and publish them with the sales they rest on."""
-    lines = M.sales_line_values(store.overwrite(sales, *SALES), products)
+    written = store.overwrite(sales, *SALES)
+    lines = M.order_line_values(written, products)
     by_customer = M.as_output(M.customer_value_exact(lines, customers))
     Q.require(M.customer_value_checks(by_customer))
     store.overwrite(by_customer, *CUSTOMERS)
-    store.overwrite(M.as_output(M.sales_by_month_exact(lines)), *MONTHS)
+    store.overwrite(M.as_output(M.sales_by_month_exact(lines, written)), *MONTHS)
 
 
 def refresh_sales_marts(store: TableStore, landed: DataFrame, products: DataFrame, customers: DataFrame) -> None:
@@ -76,5 +77,6 @@ def _merge_customers(store: TableStore, sales: DataFrame, affected: DataFrame, p
 def _merge_months(store: TableStore, sales: DataFrame, months: list, products: DataFrame) -> None:
     """``months`` are calendar months, so the list stays short; as a filter it reaches the scan of the sales."""
     affected = F.col("order_month_start").isin(months)
-    merged = M.as_output(M.sales_by_month_exact(M.sales_line_values(sales.where(affected), products)))
+    again = sales.where(affected)
+    merged = M.as_output(M.sales_by_month_exact(M.order_line_values(again, products), again))
     store.overwrite_staged(store.read(*MONTHS).where(~affected).unionByName(merged), *MONTHS)

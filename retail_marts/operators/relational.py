@@ -70,6 +70,16 @@ def key_spread(df: DataFrame, keys: list[str]) -> tuple[int, Column | None]:
     return max(1, -(-rows // ROWS_PER_TASK)), bucket.isin(crowded) if crowded else None
 
 
+def dealt_by_rare_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`dealt_by_key` for rows that may have a crowded key; then they stay as they are.
+
+    A crowded key is better combined on each task before the shuffle, as Spark
+    does by itself, than gathered whole in one task.
+    """
+    tasks, crowded = key_spread(df, keys)
+    return df.repartition(tasks, *keys) if crowded is None else df
+
+
 def latest_per_rare_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """:func:`latest_per_key` for keys that hardly repeat, which sorts rows after the shuffle only.
 

@@ -7,6 +7,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_marts.operators import history
 from retail_marts.operators import marts as M
@@ -89,3 +90,12 @@ def test_rows_of_a_crowded_line_alone_are_sorted_before_the_shuffle(layers):
     cleaned = clean_sales(raw.unionAll(copies))
     assert steps(cleaned, "Sort") == 3  # the other lines after it, the crowded one before and after
     assert "Partial" in plan(cleaned)
+
+
+def test_lines_of_an_order_meet_before_orders_are_counted(layers, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    sales = relational.materialize(layers.sales_clean)
+    lines = M.order_line_values(sales, layers.products_clean)
+    by_territory = lines.groupBy("territory_id").agg(F.countDistinct("order_number"))
+    assert shuffles_by_key(by_territory) == 2
+    assert not re.search(r"hashpartitioning\(territory_id#\d+L?, order_number", plan(by_territory))

@@ -77,3 +77,4 @@ def test_crowded_keys_are_not_dealt_to_one_task(spark):
     keys = spark.range(1000).selectExpr("id", "if(id < 200, -1, id) AS hot")
     assert relational.key_spread(keys, ["id"])[1] is None
     assert keys.where(relational.key_spread(keys, ["hot"])[1]).where("hot = -1").count() == 200
+    assert relational.dealt_by_rare_key(keys, ["hot"]) is keys

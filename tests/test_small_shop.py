@@ -117,6 +117,13 @@ def test_reconciliation_passes_and_fails(layers):
     assert tuple(M.reconcile_revenue(layers.sales_clean, layers.products_clean, january).first()) == (370.0, 230.0, 140.0, "FAIL")
 
 
+def test_monthly_sales_are_the_same_with_customers_counted_apart(layers):
+    lines = M.order_line_values(layers.sales_clean, layers.products_clean)
+    apart = M.sales_by_month_exact(lines, layers.sales_clean)
+    assert apart.dtypes == layers.sales_by_month.dtypes
+    assert sorted(apart.collect()) == sorted(layers.sales_by_month.collect())
+
+
 def test_order_recency(layers):
     days = {r.order_number: r.days_since_order for r in M.order_recency(layers.sales_clean, "2020-03-01").collect()}
     assert days == {"SO1": 56, "SO2": 41, "SO3": 28, "SO4": 21, "SO5": 1}
