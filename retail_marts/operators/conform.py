quality_gate: check line keys and build marts from sales dealt by order

Symptom: the checks and marts read the written sales in large tasks and spill.
Evidence: on 4.9 million sales rows in 128 MB splits the four marts that count orders spilled 220 MB to disk, and each check for repeated line keys took 621 MB in one task.
Fix: deal line keys over tasks before counting them, and build these marts from sales whose orders are in one task each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2275 -> 2010 s, shuffle 10.25 -> 8.98 GB, spill 0.61 -> 0.00 GB, read 5.22 -> 6.55 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 1085 -> 302 MB; at 6 GB of input CPU 12508 -> 9520 s, shuffle 60.13 -> 57.76 GB, spill 8.87 -> 0.00 GB, read 32.63 -> 41.27 GB, longest task 54 -> 22 s, peak JVM execution memory of a task 1222 -> 705 MB.

@@ -21,6 +21,7 @@ from retail_marts.functions.scalar import (
 )
 from retail_marts.operators import quality as Q
 from retail_marts.operators.relational import (
+    dealt_by_rare_key,
     dedup_by_key,
     filter_valid_rows,
     latest_per_rare_key,
@@ -97,10 +98,15 @@ def sales_clean_checks(sales: DataFrame) -> list[DataFrame]:
                 "sales_positive_quantity": Q.range_rule("order_quantity", lo=0, strict=True),
             },
         ),
-        Q.check_unique(sales, ["order_number", "order_line_item"], "sales_unique_order_line"),
+        unique_line_check(sales),
     ]
 
 
+def unique_line_check(sales: DataFrame) -> DataFrame:
+    """One row per line key. The keys hardly repeat, so they are counted only once dealt over tasks."""
+    return Q.check_unique(dealt_by_rare_key(sales.select(*LINE_KEY), LINE_KEY), LINE_KEY, "sales_unique_order_line")
+
+
 _CUSTOMER_SOURCE_ORDER = [
     "Prefix",
     "FirstName",

@@ -104,6 +104,7 @@ def silver_layers(spark: SparkSession, silver: dict[str, DataFrame]) -> Layers:
     layers = Layers(spark)
     for name, df in silver.items():
         layers.__dict__[name] = df
+    layers.__dict__["lines"] = M.order_line_values(layers.sales_clean, layers.products_clean)
     return layers
 
 
@@ -119,8 +120,9 @@ def stage_gold(layers: Layers, store: TableStore) -> dict[str, DataFrame]:
     def write(name, df):
         return store.overwrite(df, STAGING, name)
 
+    by_month = M.sales_by_month_exact(layers.lines, layers.sales_clean)
     steps = {
-        "sales_by_month": lambda: {"sales_by_month": write("sales_by_month", M.as_output(layers.sales_by_month))},
+        "sales_by_month": lambda: {"sales_by_month": write("sales_by_month", M.as_output(by_month))},
         "products": lambda: {
             "product_performance": write("product_performance", M.as_output(layers.product_performance)),
             "category_performance": write("category_performance", M.as_output(layers.category_performance)),
@@ -166,7 +168,7 @@ def gate_checks(
         unique(customers, ["customer_id"], "customers_unique_key"),
         unique(dims, ["product_id"], "products_unique_key"),
         unique(territories, ["territory_id"], "territories_unique_key"),
-        unique(sales, ["order_number", "order_line_item"], "sales_unique_order_line"),
+        Q.missing_check(spark, "sales_unique_order_line") if sales is None else C.unique_line_check(sales),
     ]
     sales_rules = {
         "sales_no_null_keys": Q.not_null_rule(["product_id", "customer_id", "territory_id"]),

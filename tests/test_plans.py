@@ -13,7 +13,7 @@ from retail_marts.operators import history
 from retail_marts.operators import marts as M
 from retail_marts.operators import relational
 from retail_marts.operators import reports as R
-from retail_marts.operators.conform import clean_sales
+from retail_marts.operators.conform import clean_sales, unique_line_check
 from retail_marts.plans.context import Layers
 
 
@@ -99,3 +99,9 @@ def test_lines_of_an_order_meet_before_orders_are_counted(layers, monkeypatch):
     by_territory = lines.groupBy("territory_id").agg(F.countDistinct("order_number"))
     assert shuffles_by_key(by_territory) == 2
     assert not re.search(r"hashpartitioning\(territory_id#\d+L?, order_number", plan(by_territory))
+
+
+def test_line_keys_are_checked_without_combining_them_on_each_scan_task(layers, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000)
+    check = unique_line_check(relational.materialize(layers.sales_clean))
+    assert "REPARTITION_BY_NUM" in plan(check) and shuffles_by_key(check) == 1
